@@ -51,10 +51,11 @@ def top_per_class_vector_order(
 
     Vectors (rounded to 6 decimals) compare element by element from label 0,
     largest first, so in effect every class is ranked by the probability of
-    label 0.  Needs the ``probabilities`` array column.
+    label 0.  Remaining ties go by id, then true label.  Needs the
+    ``probabilities`` array column.
     """
     rounded = F.transform(F.col("probabilities"), lambda p: F.round(p, 6))
-    order = Window.partitionBy(class_col).orderBy(F.desc(rounded), F.asc(id_col))
+    order = Window.partitionBy(class_col).orderBy(F.desc(rounded), F.asc(id_col), F.asc("sentiment"))
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(
         class_col,
