@@ -215,8 +215,19 @@ def class_window_counts(
     watermark: str = "1 minute",
 ) -> DataFrame:
     """Predicted classes per arrival window (sliding when ``slide`` < ``size``)."""
-    scored = scored_lines(lines.withWatermark("arrived_at", watermark), model)
-    windowed = with_window(scored, "arrived_at", size, slide)
+    scored = scored_lines(lines, model)
+    return window_class_counts(scored, "arrived_at", size, slide, watermark)
+
+
+def window_class_counts(
+    scored: DataFrame,
+    ts_col: str = "arrived_at",
+    size: str = WINDOW,
+    slide: str | None = SLIDE,
+    watermark: str = "1 minute",
+) -> DataFrame:
+    """Rows per (window, predicted class) of already classified rows."""
+    windowed = with_window(scored.withWatermark(ts_col, watermark), ts_col, size, slide)
     return windowed.groupBy("window", "predicted_sentiment").agg(
         F.count(F.lit(1)).alias("n")
     ).select(*_window_cols(), "predicted_sentiment", "n")
