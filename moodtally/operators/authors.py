@@ -4,8 +4,9 @@ The directory keeps, per author, the latest non-null screen name with the
 (created_at, status_id) it came from, the first and last posting times and
 the number of posts.  Two directories built from disjoint sets of statuses
 merge with min/max/sum and a max-by on the name stamp, so upserts can be
-applied in any batch order or grouping.  Feed statuses are de-duplicated by
-status id before they reach the directory.
+applied in any batch order or grouping.  Batches fed to upserts must hold
+distinct statuses (the output of the status de-duplication job), since a
+status seen in two batches would otherwise count twice.
 """
 
 from __future__ import annotations
@@ -17,7 +18,11 @@ DIRECTORY_COLUMNS = ["user_id", "screen_name", "name_at", "first_seen", "last_se
 
 
 def directory_rows(statuses: DataFrame) -> DataFrame:
-    """Per-author directory of a set of distinct statuses (one row each)."""
+    """Per-author directory of a set of statuses (re-deliveries allowed).
+
+    ``n_posts`` counts distinct status ids, planned as an aggregation by
+    (author, status) first, so a dominant author is spread over tasks.
+    """
     name = F.col("user.screen_name")
     stamp = F.when(name.isNotNull(), F.struct(F.col("created_at"), F.col("status_id")))
     return statuses.groupBy(F.col("user.id").alias("user_id")).agg(
@@ -25,7 +30,7 @@ def directory_rows(statuses: DataFrame) -> DataFrame:
         F.max(stamp).alias("name_at"),
         F.min("created_at").alias("first_seen"),
         F.max("created_at").alias("last_seen"),
-        F.count(F.lit(1)).alias("n_posts"),
+        F.countDistinct("status_id").alias("n_posts"),
     )
 
 

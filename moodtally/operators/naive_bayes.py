@@ -169,6 +169,13 @@ def score(
     return out.select(*base, *extra)
 
 
+def decode(prediction, model: PipelineModel):
+    """Column: the class name of a label index (null outside the label list)."""
+    col = F.col(prediction) if isinstance(prediction, str) else prediction
+    names = F.array(*[F.lit(x) for x in model_labels(model)])
+    return F.try_element_at(names, col + 1)
+
+
 def save(model: PipelineModel, path: str, overwrite: bool = False) -> None:
     """Write the whole pipeline to ``path``; an existing model is kept
     (and an error raised) unless ``overwrite`` is asked for."""

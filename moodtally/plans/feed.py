@@ -1,9 +1,11 @@
 """Batch jobs over the status feed, subscriptions and stored tallies.
 
 Every function takes ``(spark, data_dir)`` and returns a DataFrame.  Posts
-are de-duplicated by status id (one shuffle), scored once with the saved
-model (map-only), routed to keys with a broadcast join of subscription terms
-(map-side), and aggregated with partial aggregation before each shuffle.
+are routed to keys with a size-checked broadcast join of subscription terms
+and scored with the saved model, both map-side on each delivery; per-status
+results keep the values of a status's first delivery (smallest received_at)
+through narrow aggregations, and every aggregation is partial before its
+shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from moodtally.operators import naive_bayes as NB
 from moodtally.operators import posts as P
 from moodtally.operators import sketches as SK
 from moodtally.operators import tally as TL
-from moodtally.operators.joins import broadcast_if_small
+from moodtally.operators.joins import is_small
 from moodtally.plans import training
 from moodtally.session import run_dir
 from moodtally.sources.tables import read_table
@@ -38,6 +40,11 @@ def tally_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- posts
+#
+# Every delivery of a status carries the same text, so token work, routing
+# and scoring run map-side on each delivery and only narrow keys (status id,
+# key, class index) are shuffled to count each status once.  Post text is
+# never shuffled, except where a per-status token count needs it.
 
 
 def flatten_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +57,9 @@ def status_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.status_problems(statuses(spark, data_dir))
 
 
-def distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First delivery of each status, flattened, with the numeric author id."""
-    firsts = P.first_deliveries(statuses(spark, data_dir))
-    return P.flatten_statuses(firsts).withColumn("author_id", F.col("user_id").cast("bigint"))
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery flattened, with the numeric author id."""
+    return flatten_statuses(spark, data_dir).withColumn("author_id", F.col("user_id").cast("bigint"))
 
 
 def subscription_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,20 +75,27 @@ def _routed(spark: SparkSession, data_dir: str, posts: DataFrame) -> DataFrame:
     return P.track_keywords(posts, subscription_terms(spark, data_dir))
 
 
+def _routed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts = deliveries(spark, data_dir).select("status_id", "created_at", "author_id", "content")
+    return _routed(spark, data_dir, posts)
+
+
 def track_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (status, key) pairs whose key terms occur among the tokens."""
-    return _routed(spark, data_dir, distinct_posts(spark, data_dir)).select("status_id", "key")
+    return _routed_deliveries(spark, data_dir).select("status_id", "key").distinct()
 
 
 def matched_posts_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posts and authors per subscription key (0 for no match)."""
-    pairs = _routed(spark, data_dir, distinct_posts(spark, data_dir))
+    pairs = _routed_deliveries(spark, data_dir).select("key", "status_id", "author_id").distinct()
     per_key = pairs.groupBy("key").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.countDistinct("author_id").alias("n_authors"),
     )
-    keys = broadcast_if_small(subscriptions(spark, data_dir).select("key").distinct())
-    return keys.join(per_key, "key", "left").select(
+    keys = subscriptions(spark, data_dir).select("key").distinct()
+    # One row per matched key at most, so per_key is bounded by the checked key count.
+    counts = F.broadcast(per_key) if is_small(keys) else per_key
+    return keys.join(counts, "key", "left").select(
         "key",
         F.coalesce("n_posts", F.lit(0)).cast("bigint").alias("n_posts"),
         F.coalesce("n_authors", F.lit(0)).cast("bigint").alias("n_authors"),
@@ -90,9 +103,9 @@ def matched_posts_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_hourly_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = _routed(spark, data_dir, distinct_posts(spark, data_dir))
+    pairs = _routed_deliveries(spark, data_dir)
     return pairs.groupBy("key", P.utc_floor("created_at", 3600).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("n_posts")
+        F.countDistinct("status_id").alias("n_posts")
     )
 
 
@@ -100,8 +113,7 @@ def key_hourly_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _author_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    firsts = P.first_deliveries(statuses(spark, data_dir))
-    return A.directory_rows(firsts)
+    return A.directory_rows(statuses(spark, data_dir).select("status_id", "created_at", "user"))
 
 
 def user_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,36 +146,50 @@ def late_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
-def _scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = training.load_or_train(spark, data_dir)
-    return NB.score(model, distinct_posts(spark, data_dir), "content")
-
+def scored_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per status: the class of its first delivery's text.
 
-def scored_statuses_table(spark: SparkSession, data_dir: str) -> str:
-    """Score every distinct status once and write the result; returns its path."""
-    path = run_dir(spark, "scored_statuses")
-    _scored_posts(spark, data_dir).select(
-        "status_id", "created_at", "author_id", "content", "predicted_sentiment", "confidence"
-    ).write.parquet(path)
-    return path
+    Deliveries are scored where they are read; the per-status reduction
+    keeps the values of the earliest delivery and shuffles only (status_id,
+    author, received_at, class index, confidence).
+    """
+    model = training.load_or_train(spark, data_dir)
+    posts = deliveries(spark, data_dir).select("status_id", "received_at", "author_id", "content")
+    scored = NB.score(model, posts, "content")
+    first = F.col("received_at")
+    per_status = scored.groupBy("status_id").agg(
+        F.min_by("prediction", first).alias("prediction"),
+        F.min_by("confidence", first).alias("confidence"),
+        F.min_by("author_id", first).alias("author_id"),
+    )
+    return per_status.select(
+        "status_id",
+        "author_id",
+        "prediction",
+        NB.decode("prediction", model).alias("predicted_sentiment"),
+        "confidence",
+    )
 
 
 def score_all_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill: every distinct status classified once, written to a table."""
-    path = scored_statuses_table(spark, data_dir)
+    path = run_dir(spark, "scored_statuses")
+    scored_statuses(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path).select("status_id", "predicted_sentiment", "confidence")
 
 
 def predicted_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery counted under its predicted class."""
     model = training.load_or_train(spark, data_dir)
-    scored = NB.score(model, P.flatten_statuses(statuses(spark, data_dir)), "content")
-    return scored.groupBy("predicted_sentiment").agg(F.count(F.lit(1)).alias("n"))
+    scored = NB.score(model, deliveries(spark, data_dir).select("content"), "content")
+    counts = scored.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(NB.decode("prediction", model).alias("predicted_sentiment"), "n")
 
 
 def per_user_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author and class: distinct statuses and their share of the author's."""
     counts = (
-        _scored_posts(spark, data_dir)
+        scored_statuses(spark, data_dir)
         .groupBy(F.col("author_id").alias("user_id"), "predicted_sentiment")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -172,27 +198,52 @@ def per_user_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = _routed(spark, data_dir, _scored_posts(spark, data_dir))
-    return pairs.groupBy(
-        "key", P.utc_date("created_at").alias("post_date"), "predicted_sentiment"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    """Per key, posting day and class: distinct matched statuses.
+
+    Routed (status, key, day) pairs and per-status classes are both narrow;
+    they meet in one join on status id.
+    """
+    pairs = (
+        _routed_deliveries(spark, data_dir)
+        .select("status_id", "key", P.utc_date("created_at").alias("post_date"))
+        .distinct()
+    )
+    classes = scored_statuses(spark, data_dir).select("status_id", "predicted_sentiment")
+    return pairs.join(classes, "status_id").groupBy("key", "post_date", "predicted_sentiment").agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
 
 def oov_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per posting day: posts, tokens, tokens in the vocabulary, posts with none.
 
-    Posts are already partitioned by status id after de-duplication; the
-    per-post count after the broadcast vocabulary join reuses that
-    partitioning, so the only other shuffle is the small per-day one.
+    Counted on each status's first delivery.  Tokens are marked known or not
+    with a broadcast join of the vocabulary (bounded by its size parameter)
+    and counted per delivery; partial aggregation reduces them to one narrow
+    row per delivery before the shuffle, so no text moves.  Exact copies of a
+    delivery (same status and arrival time) multiply both counts alike, and
+    the known count is recovered from the token count of one copy.
     """
     vocab = training.fit_vocabulary(spark, data_dir).select(F.col("term").alias("known"))
-    posts = distinct_posts(spark, data_dir).select(
-        "status_id", P.utc_date("created_at").alias("post_date"), tokenize("content").alias("tokens")
+    posts = deliveries(spark, data_dir).select(
+        "status_id", "received_at", P.utc_date("created_at").alias("post_date"), tokenize("content").alias("tokens")
+    )
+    tokens = posts.select(
+        "status_id", "received_at", "post_date",
+        F.size("tokens").alias("n_tokens"), F.explode_outer("tokens").alias("token"),
     )
-    tokens = posts.select("status_id", "post_date", F.explode_outer("tokens").alias("token"))
     marked = tokens.join(F.broadcast(vocab), F.col("token") == F.col("known"), "left")
-    per_post = marked.groupBy("status_id", "post_date").agg(
-        F.count("token").alias("n_tokens"), F.count("known").alias("n_known")
+    per_delivery = marked.groupBy("status_id", "received_at", "post_date").agg(
+        F.max("n_tokens").alias("n_tokens"),
+        F.count("token").alias("all_tokens"),
+        F.count("known").alias("all_known"),
+    )
+    n_known = F.when(
+        F.col("all_tokens") > 0, (F.col("all_known") * F.col("n_tokens") / F.col("all_tokens")).cast("bigint")
+    ).otherwise(F.lit(0).cast("bigint"))
+    first = F.col("received_at")
+    per_post = per_delivery.withColumn("n_known", n_known).groupBy("status_id", "post_date").agg(
+        F.min_by("n_tokens", first).alias("n_tokens"), F.min_by("n_known", first).alias("n_known")
     )
     return per_post.groupBy("post_date").agg(
         F.count(F.lit(1)).alias("n_posts"),
@@ -207,17 +258,20 @@ def oov_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_authors_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = _routed(spark, data_dir, distinct_posts(spark, data_dir))
-    sketches = SK.distinct_sketch(pairs, ["key"], "author_id")
+    """HLL sketch of authors per key; re-deliveries add the same author."""
+    sketches = SK.distinct_sketch(_routed_deliveries(spark, data_dir), ["key"], "author_id")
     return SK.sketch_estimate(sketches, ["key"], "n_authors_est")
 
 
 def approx_content_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = distinct_posts(spark, data_dir).where(F.col("content").isNotNull())
-    lengths = posts.select(
-        P.utc_date("created_at").alias("post_date"), F.char_length("content").alias("len")
+    """Length quantiles per posting day of the statuses whose first delivery
+    has text; lengths are computed map-side and de-duplicated narrowly."""
+    lengths = deliveries(spark, data_dir).select(
+        "status_id", "received_at", P.utc_date("created_at").alias("post_date"),
+        F.char_length("content").alias("len"),
     )
-    q = SK.length_quantiles(lengths, "post_date", "len")
+    first = lengths.groupBy("status_id", "post_date").agg(F.min_by("len", "received_at").alias("len"))
+    q = SK.length_quantiles(first.where(F.col("len").isNotNull()), "post_date", "len")
     return q.select(
         "post_date",
         "n_posts",
@@ -228,7 +282,10 @@ def approx_content_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    tokens = distinct_posts(spark, data_dir).select(F.explode(tokenize("content")).alias("term"))
+    """Heavy-hitter tokens of the distinct statuses (each status once)."""
+    posts = deliveries(spark, data_dir).select("status_id", "received_at", "content")
+    firsts = posts.groupBy("status_id").agg(F.min_by("content", "received_at").alias("content"))
+    tokens = firsts.select(F.explode(tokenize("content")).alias("term"))
     return SK.top_terms(tokens, "term", 20)
 
 

@@ -13,6 +13,11 @@ sub_terms AS (
 ),
 key_terms AS (SELECT key, unnest(terms) AS term FROM sub_terms),
 pairs AS (
+    SELECT DISTINCT p.status_id, k.key
+    FROM (SELECT status_id, unnest(regexp_extract_all(lower(coalesce(content, '')), '[a-z0-9_]+')) AS term FROM posts) p
+    JOIN key_terms k ON k.term = p.term
+),
+first_pairs AS (
     SELECT DISTINCT p.status_id, k.key
     FROM (SELECT status_id, unnest(regexp_extract_all(lower(coalesce(content, '')), '[a-z0-9_]+')) AS term FROM first_posts) p
     JOIN key_terms k ON k.term = p.term

@@ -1,3 +1,3 @@
 WITH
--- @include feed_scored
-SELECT s.predicted_sentiment, count(*) AS n FROM posts p JOIN scored s ON s.rid = p.status_id GROUP BY 1
+-- @include deliveries
+SELECT predicted_sentiment, count(*) AS n FROM scored GROUP BY 1
