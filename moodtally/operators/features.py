@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def term_stats(df: DataFrame, words_col: str = "words") -> DataFrame:
-    """Per term: ``total_count`` occurrences and ``doc_count`` rows holding it."""
+def term_stats(df: DataFrame, words_col: str = "words", group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Per term (and ``group_cols``): ``total_count`` occurrences and
+    ``doc_count`` rows holding it."""
     words = F.col(words_col)
     occurrences = F.transform(
         words,
@@ -24,8 +25,8 @@ def term_stats(df: DataFrame, words_col: str = "words") -> DataFrame:
         F.array_distinct(words),
         lambda w: F.struct(w.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc")),
     )
-    records = df.select(F.explode(F.concat(occurrences, documents)).alias("r"))
-    return records.groupBy(F.col("r.term").alias("term")).agg(
+    records = df.select(*group_cols, F.explode(F.concat(occurrences, documents)).alias("r"))
+    return records.groupBy(*group_cols, F.col("r.term").alias("term")).agg(
         F.sum("r.occ").cast("bigint").alias("total_count"),
         F.sum("r.doc").cast("bigint").alias("doc_count"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Rows a small side may have to be broadcast.  Subscription terms and the
 # vocabulary are far below this; beyond it the join falls back to a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:

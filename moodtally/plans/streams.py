@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtally.operators import posts as P
+from moodtally.operators.joins import broadcast_if_small
 from moodtally.operators import tally as TL
 from moodtally.plans import feed, training
 from moodtally.session import run_dir
@@ -31,6 +32,11 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream whose micro-batches use all task slots."""
+    return stream_table(spark, data_dir, name, partitions=spark.sparkContext.defaultParallelism)
+
+
 def _index(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.term_index(P.subscription_terms(read_table(spark, data_dir, "subscriptions")))
 
@@ -42,7 +48,7 @@ def run_monitor(spark: SparkSession, data_dir: str, statuses: DataFrame | None =
     """Start the keyed monitoring job and wait for the input to drain."""
     model = training.load_or_train(spark, data_dir)
     base = run_dir(spark, "monitor")
-    stream = statuses if statuses is not None else stream_table(spark, data_dir, "statuses")
+    stream = statuses if statuses is not None else _stream(spark, data_dir, "statuses")
     run = J.start_monitor(
         stream,
         index if index is not None else _index(spark, data_dir),
@@ -90,7 +96,7 @@ def start_monitoring(
     request = spark.createDataFrame([(key, query)], "key string, query string")
     index = P.term_index(P.subscription_terms(request), check_size=False)
     return J.start_monitor(
-        stream_table(spark, data_dir, "statuses"),
+        _stream(spark, data_dir, "statuses"),
         index,
         model,
         tally_path,
@@ -127,7 +133,7 @@ def start_monitoring_for_key(
 def stream_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "match-counts")
     run = J.start_match_counts(
-        stream_table(spark, data_dir, "statuses"),
+        _stream(spark, data_dir, "statuses"),
         _index(spark, data_dir),
         f"{base}/out",
         f"{base}/checkpoint",
@@ -146,7 +152,7 @@ def _update_run(spark: SparkSession, name: str, aggregated: DataFrame, keys, val
 
 
 def key_window_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    agg = J.key_window_matches(stream_table(spark, data_dir, "statuses"), _index(spark, data_dir))
+    agg = J.key_window_matches(_stream(spark, data_dir, "statuses"), _index(spark, data_dir))
     return _update_run(
         spark,
         "key-windows",
@@ -159,7 +165,7 @@ def key_window_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = training.load_or_train(spark, data_dir)
-    agg = J.event_time_counts(stream_table(spark, data_dir, "statuses"), _index(spark, data_dir), model)
+    agg = J.event_time_counts(_stream(spark, data_dir, "statuses"), _index(spark, data_dir), model)
     return _update_run(
         spark,
         "event-time",
@@ -225,7 +231,7 @@ _CLASS_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, predicted_
 
 def window_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = training.load_or_train(spark, data_dir)
-    agg = J.class_window_counts(stream_table(spark, data_dir, "relay_lines"), model, J.WINDOW, J.SLIDE)
+    agg = J.class_window_counts(_stream(spark, data_dir, "relay_lines"), model, J.WINDOW, J.SLIDE)
     return _update_run(
         spark,
         "class-windows",
@@ -238,7 +244,7 @@ def window_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumbling_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = training.load_or_train(spark, data_dir)
-    agg = J.class_window_counts(stream_table(spark, data_dir, "relay_lines"), model, J.SLIDE, None)
+    agg = J.class_window_counts(_stream(spark, data_dir, "relay_lines"), model, J.SLIDE, None)
     return _update_run(
         spark,
         "class-tumbling",
@@ -251,7 +257,7 @@ def tumbling_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     model = training.load_or_train(spark, data_dir)
-    agg = J.running_class_totals(stream_table(spark, data_dir, "relay_lines"), model)
+    agg = J.running_class_totals(_stream(spark, data_dir, "relay_lines"), model)
     return _update_run(
         spark, "running-totals", agg, ["predicted_sentiment"], ["n"], "predicted_sentiment string, n bigint"
     )
@@ -265,7 +271,7 @@ def running_totals_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     model = training.load_or_train(spark, data_dir)
-    scored = J.scored_lines(stream_table(spark, data_dir, "relay_lines"), model).select(
+    scored = J.scored_lines(_stream(spark, data_dir, "relay_lines"), model).select(
         "line_seq", "arrived_at", "predicted_sentiment", "confidence"
     )
     base = run_dir(spark, "scored-lines")
@@ -282,7 +288,7 @@ def bounded_micro_batch_run(
     run produced.
     """
     model = training.load_or_train(spark, data_dir)
-    agg = J.class_window_counts(stream_table(spark, data_dir, "relay_lines"), model, J.WINDOW, J.SLIDE)
+    agg = J.class_window_counts(_stream(spark, data_dir, "relay_lines"), model, J.WINDOW, J.SLIDE)
     base = run_dir(spark, "bounded-run")
     run = J.start_update_aggregation(
         agg, f"{base}/out", f"{base}/checkpoint", trigger={"processingTime": every}
@@ -313,7 +319,7 @@ def tally_lookup_json(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _store_root(spark, data_dir)
     requested = read_table(spark, data_dir, "subscriptions").select("key").distinct()
     store = TS.read_current(spark, root)
-    wanted = store.join(F.broadcast(requested), "key", "left_semi")
+    wanted = store.join(broadcast_if_small(requested), "key", "left_semi")
     rows = wanted.select("key", "sentiment", TL.parse_count("stored_count").alias("n"))
     return TL.tally_json(rows, requested)
 

@@ -376,56 +376,62 @@ def retrain_with_additions(
     return summary
 
 
-ROUNDS_SCHEMA = T.StructType(
-    [
-        T.StructField("round", T.IntegerType()),
-        T.StructField("through_date", T.DateType()),
-        T.StructField("n_train", T.LongType()),
-        T.StructField("vocabulary_size", T.IntegerType()),
-        T.StructField("weighted_f1", T.DoubleType()),
-    ]
-)
-
-
 def _utc_date(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
 def incremental_retrain_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit once per labelling day of the additions; evaluate each round on
-    the corpus's own test rows.
+    """Refit after each labelling day of the additions; evaluate every round
+    on the corpus's own test rows.
 
-    Each round is a full distributed fit; the loop runs over days (one round
-    per day of labelling), not over rows.
+    All rounds are fitted together from per-day sufficient statistics (see
+    ``operators.nested_fits``), so the job is a fixed set of distributed
+    aggregations whatever the number of days, with exactly the numbers a
+    separate fit per round would give.
     """
-    from pyspark import StorageLevel
+    from moodtally.operators import nested_fits as NF
 
-    base = split_corpus(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    base = split_corpus(spark, data_dir)
     added = C.assign_split(
         clean_corpus_additions(spark, data_dir).withColumn("day", _utc_date(F.col("labelled_at"))),
         "tweet_id",
         SPLIT_SEED,
         TRAIN_PERCENT,
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    test = base.where(F.col("split") == "test")
-    days = [r.day for r in added.select("day").distinct().orderBy("day").collect()]
-    rows = []
-    try:
-        for i, day in enumerate([None] + days):
-            if day is None:
-                data = base
-            else:
-                data = base.unionByName(
-                    added.where(F.col("day") <= F.lit(day)).drop("labelled_at", "day")
-                )
-            fitted = fit_model(data)
-            scored = NB.score(fitted.model, test, "content")
-            f1 = M.weighted_f1(scored).first().weighted_f1
-            n_train = data.where(F.col("split") == "train").count()
-            vocab = len(NB.model_vocabulary(fitted.model))
-            rows.append((i, day, n_train, vocab, f1))
-    finally:
-        base.unpersist()
-        added.unpersist()
-    return spark.createDataFrame(rows, ROUNDS_SCHEMA)
-
+    )
+    # One row per labelling day: bounded by the calendar span of the additions.
+    days = added.select("day").distinct().withColumn(
+        "first_round", F.row_number().over(Window.orderBy("day")).cast("int")
+    )
+    last_round = days.count()
+    train = base.where(F.col("split") == "train").select(
+        F.lit(0).alias("first_round"), "sentiment", tokenize("content").alias("words")
+    ).unionByName(
+        added.where(F.col("split") == "train")
+        .join(F.broadcast(days), "day")
+        .select("first_round", "sentiment", tokenize("content").alias("words"))
+    )
+    test = (
+        base.where(F.col("split") == "test")
+        .select("sentiment", tokenize("content").alias("words"))
+        .withColumn("rid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    vocabulary, labels, likelihoods = NF.fit_rounds(train, last_round, VOCAB_SIZE, MIN_DF, SMOOTHING)
+    f1 = NF.weighted_f1_by_round(NF.predict_rounds(test, labels, likelihoods, last_round))
+    n_train = NF.rows_per_round(train, last_round)
+    vocab_size = vocabulary.groupBy("round").agg(F.count(F.lit(1)).cast("int").alias("vocabulary_size"))
+    rounds = days.select(F.col("first_round").alias("round"), F.col("day").alias("through_date")).unionByName(
+        spark.createDataFrame([(0, None)], "round int, through_date date")
+    )
+    return (
+        rounds.join(n_train, "round", "left")
+        .join(vocab_size, "round", "left")
+        .join(f1, "round", "left")
+        .select(
+            F.col("round").cast("int").alias("round"),
+            "through_date",
+            F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"),
+            F.coalesce("vocabulary_size", F.lit(0)).cast("int").alias("vocabulary_size"),
+            "weighted_f1",
+        )
+    )

@@ -90,9 +90,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows feed CPU-heavy steps (tokenizing, routing, scoring).
+WIDE_TABLES = ("statuses", "emotion_corpus", "corpus_additions", "relay_lines")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one table of ``data_dir`` with its declared schema.
+
+    Text tables are spread over the session's parallelism when their files
+    give fewer splits than that (a table in one row group is one task); a
+    large table already has more splits and is left as it is.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in WIDE_TABLES else df
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``partitions`` (default: the session's
+    parallelism) only when it has fewer partitions than that."""
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def read_corpus_csv(spark: SparkSession, path: str, schema=CORPUS_SCHEMA) -> DataFrame:
@@ -115,13 +134,21 @@ def stream_table(
     data_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Read one table as a stream of Parquet files.
 
     ``data_dir`` may hold the table as a single ``<name>.parquet`` file beside
     other tables (the file is picked by name) or as a folder
-    ``<name>.parquet/`` that producers keep appending files to.
+    ``<name>.parquet/`` that producers keep appending files to.  With
+    ``partitions`` each micro-batch is spread round-robin over that many
+    tasks, for batches made of few files.
     """
+    df = _stream_table(spark, data_dir, name, max_files_per_trigger)
+    return df.repartition(partitions) if partitions else df
+
+
+def _stream_table(spark, data_dir, name, max_files_per_trigger):
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
