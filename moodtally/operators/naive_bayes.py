@@ -138,6 +138,12 @@ def fit(
     return FittedModel(model=model, vocabulary=vocabulary, label_index=label_index)
 
 
+def vectorize(df: DataFrame, vocabulary: list[str], words_col: str = "words", out: str = "features") -> DataFrame:
+    """Raw term-count vectors over ``vocabulary`` (unknown terms ignored)."""
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol=words_col, outputCol=out)
+    return counter.transform(df)
+
+
 def score(
     model: PipelineModel,
     df: DataFrame,

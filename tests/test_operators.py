@@ -324,3 +324,45 @@ def test_model_save_refuses_overwrite(spark, tiny_model, scratch):
 def test_scoring_plan_has_no_python_evaluation(spark, sf0001):
     plan = training.score_test_split(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_vectorize_counts_known_terms(spark):
+    df = spark.createDataFrame([(["a", "b", "a", "zz"],), ([],)], "words array<string>")
+    rows = NB.vectorize(df, ["a", "b"]).collect()
+    assert rows[0].features.toArray().tolist() == [2.0, 1.0]
+    assert rows[1].features.toArray().tolist() == [0.0, 0.0]
+
+
+def test_count_rows_json_round_trip(spark):
+    from moodtally.functions.json import counts_from_json, counts_to_json
+
+    rows = spark.createDataFrame(
+        [("k1", "love", 5), ('k"2', None, 0)], "key string, predicted_sentiment string, n long"
+    )
+    text = counts_to_json(rows)
+    assert text.first().json == '{"key":"k1","predicted_sentiment":"love","n":5}'
+    assert sorted(counts_from_json(text).collect()) == sorted(rows.collect())
+
+
+def test_text_lines_split_on_line_feed_only(spark, tmp_path):
+    from moodtally.sources.lines import read_lines, write_lines
+
+    # Made-up posts; the first holds a carriage return inside the text.
+    posts = spark.createDataFrame([("one\rtwo",), ("three",), ("",)], "content string")
+    out = str(tmp_path / "lines")
+    write_lines(posts, out)
+    back = read_lines(spark, out, stream=False)
+    assert sorted(r.content for r in back.collect()) == ["", "one\rtwo", "three"]
+
+
+def test_statuses_from_json_records(spark):
+    from moodtally.sources.lines import parse_statuses
+
+    # A made-up status record as a message queue would carry it.
+    record = (
+        '{"status_id": 7, "text": "cut...", "extended_tweet": {"full_text": "cut no more"},'
+        ' "user": {"id": 9007199254740993, "screen_name": "u2"}}'
+    )
+    parsed = parse_statuses(spark.createDataFrame([(record,)], "value string"))
+    flat = P.flatten_statuses(parsed).first()
+    assert (flat.status_id, flat.user_id, flat.content) == (7, "9007199254740993", "cut no more")
