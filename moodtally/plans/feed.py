@@ -154,17 +154,19 @@ def scored_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     author, received_at, class index, confidence).
     """
     model = training.load_or_train(spark, data_dir)
-    posts = deliveries(spark, data_dir).select("status_id", "received_at", "author_id", "content")
+    posts = deliveries(spark, data_dir).select("status_id", "created_at", "received_at", "author_id", "content")
     scored = NB.score(model, posts, "content")
     first = F.col("received_at")
     per_status = scored.groupBy("status_id").agg(
         F.min_by("prediction", first).alias("prediction"),
         F.min_by("confidence", first).alias("confidence"),
         F.min_by("author_id", first).alias("author_id"),
+        F.min("created_at").alias("created_at"),
     )
     return per_status.select(
         "status_id",
         "author_id",
+        "created_at",
         "prediction",
         NB.decode("prediction", model).alias("predicted_sentiment"),
         "confidence",
@@ -214,6 +216,34 @@ def key_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def class_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting day and predicted class: distinct statuses, their share of
+    the day, and the class's share of the cleaned training corpus.
+
+    A class whose daily share moves far from its corpus share points at
+    drift between the feed and the labelled data.
+    """
+    per_day = (
+        scored_statuses(spark, data_dir)
+        .groupBy(P.utc_date("created_at").alias("post_date"), "predicted_sentiment")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    corpus = training.corpus_class_distribution(spark, data_dir)
+    corpus_share = corpus.select(
+        F.col("sentiment").alias("predicted_sentiment"),
+        (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("corpus_share"),
+    )
+    day = Window.partitionBy("post_date")
+    # One row per allowed label at most: bounded by the allow-list.
+    return per_day.join(F.broadcast(corpus_share), "predicted_sentiment", "left").select(
+        "post_date",
+        "predicted_sentiment",
+        "n",
+        (F.col("n") / F.sum("n").over(day)).alias("share"),
+        "corpus_share",
+    )
+
+
 def oov_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per posting day: posts, tokens, tokens in the vocabulary, posts with none.
 

@@ -163,6 +163,21 @@ def key_window_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def key_window_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subscription key: predicted classes of matched deliveries in 20 s
+    arrival windows sliding by 10 s."""
+    model = training.load_or_train(spark, data_dir)
+    agg = J.key_class_windows(_stream(spark, data_dir, "statuses"), _index(spark, data_dir), model)
+    return _update_run(
+        spark,
+        "key-class-windows",
+        agg,
+        ["key", "window_start", "window_end", "predicted_sentiment"],
+        ["n"],
+        "key string, window_start timestamp, window_end timestamp, predicted_sentiment string, n bigint",
+    )
+
+
 def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = training.load_or_train(spark, data_dir)
     agg = J.event_time_counts(_stream(spark, data_dir, "statuses"), _index(spark, data_dir), model)

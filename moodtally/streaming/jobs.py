@@ -191,6 +191,18 @@ def key_window_matches(
     )
 
 
+def key_class_windows(
+    statuses: DataFrame, index: DataFrame, model: PipelineModel, watermark: str = "1 minute"
+) -> DataFrame:
+    """Per key and predicted class: matched deliveries in 20 s arrival
+    windows sliding by 10 s (the live view of one subscription)."""
+    scored = routed_scored(statuses.withWatermark("received_at", watermark), index, model)
+    windowed = with_window(scored, "received_at", WINDOW, SLIDE)
+    return windowed.groupBy("key", "window", "predicted_sentiment").agg(
+        F.count(F.lit(1)).alias("n")
+    ).select("key", *_window_cols(), "predicted_sentiment", "n")
+
+
 # ---------------------------------------------------------------- lines
 
 
