@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtally.operators import posts as P
-from moodtally.operators.joins import broadcast_if_small
 from moodtally.operators import tally as TL
 from moodtally.plans import feed, training
 from moodtally.session import run_dir
@@ -328,13 +327,12 @@ def _store_root(spark: SparkSession, data_dir: str) -> str:
 def tally_lookup_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested key's stored tally as one JSON object ({} if none).
 
-    The store is read through a join on the requested keys, so only their
-    key partitions are scanned (dynamic partition pruning).
+    The store is read through a join on the requested keys' buckets, so only
+    their partitions are scanned (dynamic partition pruning).
     """
     root = _store_root(spark, data_dir)
     requested = read_table(spark, data_dir, "subscriptions").select("key").distinct()
-    store = TS.read_current(spark, root)
-    wanted = store.join(broadcast_if_small(requested), "key", "left_semi")
+    wanted = TS.lookup_many(spark, root, requested)
     rows = wanted.select("key", "sentiment", TL.parse_count("stored_count").alias("n"))
     return TL.tally_json(rows, requested)
 

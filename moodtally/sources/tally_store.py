@@ -1,14 +1,20 @@
-"""A versioned, key-partitioned tally table on plain Parquet.
+"""A versioned, key-bucketed tally table on plain Parquet.
 
 Layout under ``root``::
 
-    v-<stamp>-<id>/key=<key>/part-*.parquet   one folder per published version
-    _published/v-<stamp>-<id>                  an empty marker per version
+    v-<stamp>-<id>-b<buckets>/bucket=<b>/part-*.parquet   one folder per version
+    _published/v-<stamp>-<id>-b<buckets>                    an empty marker per version
 
 A version's data is written completely before its marker is created, and
 readers use the newest marker, so a reader sees either the old or the new
-table, never half of a write.  Partitioning by key lets a lookup read only
-the requested key's folder (partition pruning on ``key``).
+table, never half of a write.
+
+Rows are partitioned by ``bucket = pmod(xxhash64(key), buckets)`` and sorted
+by key inside each file.  A key's rows therefore live in exactly one
+partition: a lookup reads only that folder (the bucket of a literal key is
+folded to a constant and pruned), and within it Parquet min/max statistics on
+``key`` skip unrelated row groups.  Hashing keeps the folder count fixed
+however many keys there are.
 """
 
 from __future__ import annotations
@@ -16,10 +22,17 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARKERS = "_published"
+DEFAULT_BUCKETS = 256
+
+
+def bucket_of(key, buckets: int) -> Column:
+    """The storage bucket of a key column or literal."""
+    col = F.col(key) if isinstance(key, str) and key == "key" else (key if isinstance(key, Column) else F.lit(key))
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,11 +41,17 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def publish(spark: SparkSession, df: DataFrame, root: str) -> str:
+def publish(spark: SparkSession, df: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> str:
     """Write ``df`` (with a ``key`` column) as a new version; return its path."""
-    version = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    version = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}-b{buckets}"
     path = f"{root}/{version}"
-    df.write.partitionBy("key").parquet(path)
+    (
+        df.withColumn("bucket", bucket_of("key", buckets))
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "key")
+        .write.partitionBy("bucket")
+        .parquet(path)
+    )
     marker, fs = _fs(spark, f"{root}/{MARKERS}/{version}")
     fs.create(marker, False).close()
     return path
@@ -47,17 +66,40 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{names[-1]}" if names else None
 
 
-def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """The newest published version of the table."""
+def buckets_of_version(path: str) -> int:
+    return int(path.rsplit("-b", 1)[1])
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The newest published version (with its ``bucket`` column)."""
     path = current_version(spark, root)
     if path is None:
         raise FileNotFoundError(f"no published version under {root}")
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    return spark.read.option("basePath", path).parquet(path)
 
 
 def lookup(spark: SparkSession, root: str, key: str) -> DataFrame:
-    """One key's rows; only that key's partition folder is read."""
-    return read_current(spark, root).where(F.col("key") == F.lit(key))
+    """One key's rows; only that key's bucket folder is read."""
+    path = current_version(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no published version under {root}")
+    buckets = buckets_of_version(path)
+    table = spark.read.option("basePath", path).parquet(path)
+    return table.where((F.col("bucket") == bucket_of(key, buckets)) & (F.col("key") == F.lit(key)))
+
+
+def lookup_many(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
+    """Rows of the keys in ``keys``; only the buckets holding requested keys
+    are read.  The list of those buckets is bounded by the bucket count, so
+    it is computed first and applied as a partition filter."""
+    path = current_version(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no published version under {root}")
+    buckets = buckets_of_version(path)
+    table = spark.read.option("basePath", path).parquet(path)
+    wanted = keys.select("key").distinct().withColumn("bucket", bucket_of("key", buckets))
+    needed = [r.bucket for r in wanted.select("bucket").distinct().collect()]
+    from moodtally.operators.joins import broadcast_if_small
+
+    pruned = table.where(F.col("bucket").isin(needed))
+    return pruned.join(broadcast_if_small(wanted), ["bucket", "key"], "left_semi")

@@ -366,3 +366,24 @@ def test_statuses_from_json_records(spark):
     parsed = parse_statuses(spark.createDataFrame([(record,)], "value string"))
     flat = P.flatten_statuses(parsed).first()
     assert (flat.status_id, flat.user_id, flat.content) == (7, "9007199254740993", "cut no more")
+
+
+def test_tally_store_lookup_reads_one_bucket(spark, scratch):
+    from moodtally.sources import tally_store as TS
+
+    rows = [(f"k{i}", c, i) for i in range(200) for c in ("love", "hate")]
+    table = spark.createDataFrame(rows, "key string, sentiment string, n long")
+    TS.publish(spark, table, scratch, buckets=16)
+    one = TS.lookup(spark, scratch, "k7")
+    assert sorted((r.sentiment, r.n) for r in one.collect()) == [("hate", 7), ("love", 7)]
+    scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "PartitionFilters: [isnotnull(bucket" in scan.toString() or "bucket#" in scan.toString()
+    assert scan.metrics().apply("numFiles").value() == 1
+    newer = table.where("key != 'k7'")
+    TS.publish(spark, newer, scratch, buckets=16)
+    assert TS.lookup(spark, scratch, "k7").count() == 0
+    many = TS.lookup_many(spark, scratch, spark.createDataFrame([("k1",), ("k2",), ("zz",)], "key string"))
+    assert sorted(r.key for r in many.collect()) == ["k1", "k1", "k2", "k2"]
+    leaves = many._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size()) if leaves.apply(i).nodeName().startswith("Scan parquet")]
+    assert scans and all("bucket" in scan.partitionFilters().toString() for scan in scans)
