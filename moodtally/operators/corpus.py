@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from moodtally.functions.hashing import split_bucket, split_name
 from moodtally.functions.text import code_point_prefix, tokenize
 
-# The 13 labels the training job accepts, spelt exactly as the original
-# service spelt them (note "enthusiam"; the correct spelling is not on it).
+# The 13 training labels the cleaning step accepts, compared exactly.  The
+# list spells one label "enthusiam"; the correct spelling is not on it.
 ALLOWED_LABELS = (
     "empty",
     "sadness",
