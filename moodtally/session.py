@@ -17,6 +17,29 @@ from pyspark.sql import SparkSession
 _CONF_KEY = "spark.checkpoint.dir"
 
 
+def large_cluster_settings(shuffle_partitions: int = 8000) -> dict[str, str]:
+    """Session settings suited to feeds of many terabytes.
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed
+    ones at run time; RocksDB keeps streaming state (de-duplication keys,
+    open windows) off the JVM heap; UTC makes day and hour buckets stable.
+    Set them when building the session, before a stream's first checkpoint
+    (the state partition count is fixed by it).
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables.
 
@@ -72,4 +95,4 @@ def local_path(path: str) -> str:
     return path
 
 
-__all__ = ["work_dir", "run_dir", "stable_dir", "path_exists", "local_path"]
+__all__ = ["large_cluster_settings", "work_dir", "run_dir", "stable_dir", "path_exists", "local_path"]
