@@ -43,7 +43,12 @@ ODD_NAMES = [
     "latest_subscription_query", "track_keywords", "matched_posts_per_key", "user_directory_upsert",
     "late_status_report", "tally_store_totals", "stale_tally_keys", "tally_lookup_json",
     "monitor_subscriptions", "dedup_relay_lines", "line_window_counts", "running_totals",
-    "dedup_status_stream", "results_after_monitoring",
+    "dedup_status_stream", "results_after_monitoring", "score_all_statuses", "predicted_class_counts",
+    "per_user_sentiment_profile", "key_daily_sentiment", "oov_rate_by_day", "approx_content_length_quantiles",
+    "approx_top_terms", "approx_distinct_authors_per_key", "event_time_window_counts", "key_window_match_counts",
+    "stream_match_counts", "top_posting_users", "key_hourly_matches", "class_drift_by_day",
+    "top_confident_per_class", "top_per_class_vector_order", "predictions_for_class", "fit_vocabulary",
+    "nb_term_likelihoods", "relay_status_lines", "window_sentiment_counts", "merge_session_into_store",
 ]
 
 
