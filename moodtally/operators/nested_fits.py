@@ -81,7 +81,8 @@ def fit_rounds(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     counts = _to_rounds(occurrences, last_round, ["sentiment", "term"], ["n"])
-    grid = vocabulary.join(labels.select("round", "sentiment", "label_index"), "round")
+    # Labels: one row per round and class, bounded by rounds x allowed labels.
+    grid = vocabulary.join(F.broadcast(labels.select("round", "sentiment", "label_index")), "round")
     full = grid.join(counts, ["round", "sentiment", "term"], "left").withColumn(
         "n", F.coalesce("n", F.lit(0)).cast("bigint")
     )
@@ -111,13 +112,20 @@ def predict_rounds(test: DataFrame, labels: DataFrame, likelihoods: DataFrame, l
     A row with no known term in a round gets that round's most frequent
     label (the prior's arg-max, label index 0).
     """
+    from moodtally.operators.joins import is_small
+
     term_counts = (
         test.select("rid", F.explode(words_col).alias("term"))
         .groupBy("rid", "term")
         .agg(F.count(F.lit(1)).alias("x"))
     )
+    # The likelihood table is model-sized (rounds x labels x vocabulary).  When
+    # its checked size allows, it is broadcast, so a frequent term never piles
+    # up on one reducer; beyond that the shuffle join relies on adaptive skew
+    # splitting.
+    side = F.broadcast(likelihoods) if is_small(likelihoods) else likelihoods
     sums = (
-        term_counts.join(likelihoods, "term")
+        term_counts.join(side, "term")
         .groupBy("rid", "round", "sentiment", "label_index")
         .agg(F.sum(F.col("x") * F.col("log_likelihood")).alias("s"))
     )

@@ -390,7 +390,9 @@ def incremental_retrain_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     separate fit per round would give.
     """
     from moodtally.operators import nested_fits as NF
+    from moodtally.session import work_dir
 
+    work_dir(spark)  # checkpoints below go to the shared work folder
     base = split_corpus(spark, data_dir)
     added = C.assign_split(
         clean_corpus_additions(spark, data_dir).withColumn("day", _utc_date(F.col("labelled_at"))),
@@ -416,14 +418,19 @@ def incremental_retrain_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("rid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    from pyspark import StorageLevel
+
     vocabulary, labels, likelihoods = NF.fit_rounds(train, last_round, VOCAB_SIZE, MIN_DF, SMOOTHING)
+    # Model-sized tables, reused by scoring and the summary.
+    labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
+    likelihoods = likelihoods.persist(StorageLevel.MEMORY_AND_DISK)
     f1 = NF.weighted_f1_by_round(NF.predict_rounds(test, labels, likelihoods, last_round))
     n_train = NF.rows_per_round(train, last_round)
     vocab_size = vocabulary.groupBy("round").agg(F.count(F.lit(1)).cast("int").alias("vocabulary_size"))
     rounds = days.select(F.col("first_round").alias("round"), F.col("day").alias("through_date")).unionByName(
         spark.createDataFrame([(0, None)], "round int, through_date date")
     )
-    return (
+    result = (
         rounds.join(n_train, "round", "left")
         .join(vocab_size, "round", "left")
         .join(f1, "round", "left")
@@ -434,4 +441,8 @@ def incremental_retrain_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("vocabulary_size", F.lit(0)).cast("int").alias("vocabulary_size"),
             "weighted_f1",
         )
+        .checkpoint(eager=True)
     )
+    labels.unpersist()
+    likelihoods.unpersist()
+    return result

@@ -48,10 +48,13 @@ def work_dir(spark: SparkSession) -> str:
     registered as the checkpoint dir; on a cluster an unset value is an error.
     """
     path = spark.conf.get(_CONF_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
     if path:
+        if not context_dir:
+            spark.sparkContext.setCheckpointDir(path)
         return path.rstrip("/")
+    if context_dir:
+        return context_dir.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
