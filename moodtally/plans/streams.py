@@ -36,7 +36,8 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, data_dir, name, partitions=spark.sparkContext.defaultParallelism)
 
 
-def _index(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploded, size-checked subscription terms for routing."""
     return P.term_index(P.subscription_terms(read_table(spark, data_dir, "subscriptions")))
 
 
@@ -50,7 +51,7 @@ def run_monitor(spark: SparkSession, data_dir: str, statuses: DataFrame | None =
     stream = statuses if statuses is not None else _stream(spark, data_dir, "statuses")
     run = J.start_monitor(
         stream,
-        index if index is not None else _index(spark, data_dir),
+        index if index is not None else subscription_index(spark, data_dir),
         model,
         f"{base}/tally",
         f"{base}/checkpoint",
@@ -133,7 +134,7 @@ def stream_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "match-counts")
     run = J.start_match_counts(
         _stream(spark, data_dir, "statuses"),
-        _index(spark, data_dir),
+        subscription_index(spark, data_dir),
         f"{base}/out",
         f"{base}/checkpoint",
         uuid.uuid4().hex,
@@ -151,7 +152,7 @@ def _update_run(spark: SparkSession, name: str, aggregated: DataFrame, keys, val
 
 
 def key_window_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    agg = J.key_window_matches(_stream(spark, data_dir, "statuses"), _index(spark, data_dir))
+    agg = J.key_window_matches(_stream(spark, data_dir, "statuses"), subscription_index(spark, data_dir))
     return _update_run(
         spark,
         "key-windows",
@@ -166,7 +167,7 @@ def key_window_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Per subscription key: predicted classes of matched deliveries in 20 s
     arrival windows sliding by 10 s."""
     model = training.load_or_train(spark, data_dir)
-    agg = J.key_class_windows(_stream(spark, data_dir, "statuses"), _index(spark, data_dir), model)
+    agg = J.key_class_windows(_stream(spark, data_dir, "statuses"), subscription_index(spark, data_dir), model)
     return _update_run(
         spark,
         "key-class-windows",
@@ -179,7 +180,7 @@ def key_window_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = training.load_or_train(spark, data_dir)
-    agg = J.event_time_counts(_stream(spark, data_dir, "statuses"), _index(spark, data_dir), model)
+    agg = J.event_time_counts(_stream(spark, data_dir, "statuses"), subscription_index(spark, data_dir), model)
     return _update_run(
         spark,
         "event-time",

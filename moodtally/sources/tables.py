@@ -109,7 +109,7 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over ``partitions`` (default: the session's
     parallelism) only when it has fewer partitions than that."""
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
 
