@@ -85,10 +85,15 @@ def start_update_aggregation(
     checkpoint: str,
     session_id: str | None = None,
     trigger: dict | None = None,
+    after_write=None,
 ) -> Run:
-    """Run a streaming aggregation in update mode into per-batch partitions."""
+    """Run a streaming aggregation in update mode into per-batch partitions.
+
+    Aggregation state lives in the checkpoint; a restart with the same
+    checkpoint, output and session id resumes it.
+    """
     session_id = session_id or uuid.uuid4().hex
-    writer = BatchPartitionWriter(output, session_id, lambda b: b)
+    writer = BatchPartitionWriter(output, session_id, lambda b: b, after_write)
     query = _start(
         aggregated.writeStream.outputMode("update").foreachBatch(writer), checkpoint, trigger
     )

@@ -201,3 +201,24 @@ def test_event_time_counts_use_the_lateness_rule(spark, scratch, index, model):
     got = sorted((r.key, (r.window_start - T0).total_seconds(), r.predicted_sentiment, r.n) for r in rows.collect())
     # status 2 arrived more than an hour after it was posted; status 1 counts once.
     assert got == [("k1", 0.0, "love", 1), ("k1", 3600.0, "hate", 1), ("k2", 3600.0, "hate", 1)]
+
+
+def test_window_state_resumes_after_a_stop(spark, scratch):
+    folder = f"{scratch}/scored"
+    write_batches(spark, folder, SCORED_SCHEMA, WINDOW_FILES)
+
+    def query():
+        stream = spark.readStream.schema(SCORED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+        return J.window_class_counts(stream, "arrived_at", "20 seconds", "10 seconds", "1 minute")
+
+    def crash(batch_id):
+        if batch_id == 1:
+            raise RuntimeError("stop after the write of batch 1")
+
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    with pytest.raises(Exception):
+        J.start_update_aggregation(query(), out, ck, "s", after_write=crash).wait()
+    run = J.start_update_aggregation(query(), out, ck, "s").wait()
+    rows = J.final_update_rows(spark, run, ["window_start", "window_end", "predicted_sentiment"], ["n"])
+    got = {((r.window_start - T0).total_seconds(), r.predicted_sentiment): r.n for r in rows.collect()}
+    assert got == EXPECTED_WINDOWS
