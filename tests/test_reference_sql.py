@@ -57,3 +57,13 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, name):
     result = _job(name)(spark, odd)
     problem = compare.diff(result, duck_odd, reference_sql(name))
     assert not problem, problem
+
+
+def test_batch_tally_partitions_add_up_to_the_monitoring_totals(spark, sf001, duck_sf001):
+    from pyspark.sql import functions as F
+
+    batches = streams.tally_batch_writes(spark, sf001)
+    assert batches.select("session_id").distinct().count() == 1
+    totals = batches.groupBy("key", "predicted_sentiment").agg(F.sum("n").cast("bigint").alias("n"))
+    problem = compare.diff(totals, duck_sf001, reference_sql("monitor_subscriptions"))
+    assert not problem, problem
