@@ -21,7 +21,7 @@ from moodtally.operators import sketches as SK
 from moodtally.operators import tally as TL
 from moodtally.operators.joins import is_small
 from moodtally.plans import training
-from moodtally.session import run_dir
+from moodtally.session import run_dir, write_table
 from moodtally.sources.tables import read_table
 
 LATE_AFTER_SECONDS = 60
@@ -53,8 +53,9 @@ def flatten_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries that cannot be scored or carry inconsistent times or authors."""
-    return P.status_problems(statuses(spark, data_dir))
+    """Deliveries that cannot be scored or carry inconsistent times or
+    authors, written to a quarantine table with the first failing reason."""
+    return write_table(spark, P.status_problems(statuses(spark, data_dir)), "quarantine/statuses")
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +68,9 @@ def subscription_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_subscription_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current query per key after applying all requests as upserts."""
-    return P.latest_subscriptions(subscriptions(spark, data_dir))
+    """Current query per key after applying all requests as upserts, written
+    as a table keyed by subscription key."""
+    return write_table(spark, P.latest_subscriptions(subscriptions(spark, data_dir)), "subscriptions_current")
 
 
 def _routed(spark: SparkSession, data_dir: str, posts: DataFrame) -> DataFrame:
@@ -117,10 +119,11 @@ def _author_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per author: latest screen name, first/last post, posts."""
-    return _author_directory(spark, data_dir).select(
-        "user_id", "screen_name", "first_seen", "last_seen", "n_posts"
-    )
+    """One row per author: latest screen name, first/last post, posts,
+    written as an author table keyed by user id (with the name stamp that
+    later upserts merge on)."""
+    table = write_table(spark, _author_directory(spark, data_dir), "authors")
+    return table.select("user_id", "screen_name", "first_seen", "last_seen", "n_posts")
 
 
 def top_posting_users(spark: SparkSession, data_dir: str) -> DataFrame:

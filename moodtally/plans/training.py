@@ -20,7 +20,7 @@ from moodtally.operators import features as FE
 from moodtally.operators import metrics as M
 from moodtally.operators import naive_bayes as NB
 from moodtally.operators import reports as R
-from moodtally.session import path_exists, run_dir, stable_dir
+from moodtally.session import path_exists, run_dir, stable_dir, write_table
 from moodtally.sources.tables import read_table
 
 VOCAB_SIZE = 10000
@@ -43,8 +43,8 @@ def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows cleaning rejects, each with the reason."""
-    return C.quarantine(corpus(spark, data_dir))
+    """Rows cleaning rejects, each with the reason, written to a quarantine table."""
+    return write_table(spark, C.quarantine(corpus(spark, data_dir)), "quarantine/emotion_corpus")
 
 
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,11 +349,18 @@ def additions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_additions")
 
 
-def clean_corpus_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later labelled rows that pass the corpus cleaning rules."""
     return C.clean_corpus(additions(spark, data_dir))
 
 
+def clean_corpus_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the additions: rejected rows go to a quarantine table with
+    their reason; the rows that pass are returned."""
+    write_table(spark, additions_quarantine(spark, data_dir), "quarantine/corpus_additions")
+    return clean_additions(spark, data_dir)
+
+
 def additions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later labelled rows that cleaning rejects, with the reason."""
     return C.quarantine(additions(spark, data_dir))
@@ -362,7 +369,7 @@ def additions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean corpus plus clean additions (labelling time dropped), split."""
     rows = clean_corpus(spark, data_dir).unionByName(
-        clean_corpus_additions(spark, data_dir).drop("labelled_at")
+        clean_additions(spark, data_dir).drop("labelled_at")
     )
     return C.assign_split(rows, "tweet_id", SPLIT_SEED, TRAIN_PERCENT)
 
@@ -395,7 +402,7 @@ def incremental_retrain_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     work_dir(spark)  # checkpoints below go to the shared work folder
     base = split_corpus(spark, data_dir)
     added = C.assign_split(
-        clean_corpus_additions(spark, data_dir).withColumn("day", _utc_date(F.col("labelled_at"))),
+        clean_additions(spark, data_dir).withColumn("day", _utc_date(F.col("labelled_at"))),
         "tweet_id",
         SPLIT_SEED,
         TRAIN_PERCENT,

@@ -81,6 +81,17 @@ def stable_dir(spark: SparkSession, name: str, *parts: str) -> str:
     return f"{work_dir(spark)}/{name}/{tag}"
 
 
+def write_table(spark: SparkSession, df, name: str):
+    """Write ``df`` as a new Parquet table under the work dir and read it back.
+
+    Used by jobs whose output is a table others read (quarantines, keyed
+    tables); reading it back also cuts the lineage.
+    """
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local or Hadoop)."""
     jvm = spark.sparkContext._jvm
@@ -98,4 +109,4 @@ def local_path(path: str) -> str:
     return path
 
 
-__all__ = ["large_cluster_settings", "work_dir", "run_dir", "stable_dir", "path_exists", "local_path"]
+__all__ = ["large_cluster_settings", "work_dir", "run_dir", "stable_dir", "write_table", "path_exists", "local_path"]

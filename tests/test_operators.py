@@ -387,3 +387,12 @@ def test_tally_store_lookup_reads_one_bucket(spark, scratch):
     leaves = many._jdf.queryExecution().sparkPlan().collectLeaves()
     scans = [leaves.apply(i) for i in range(leaves.size()) if leaves.apply(i).nodeName().startswith("Scan parquet")]
     assert scans and all("bucket" in scan.partitionFilters().toString() for scan in scans)
+
+
+def test_additions_kept_and_quarantined_partition_the_input(spark, odd):
+    raw = training.additions(spark, odd)
+    kept = training.clean_corpus_additions(spark, odd)
+    rejected = training.additions_quarantine(spark, odd)
+    assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= {"label", "incomplete"}
+    both = kept.unionByName(rejected.drop("reason"))
+    assert both.exceptAll(raw).count() == 0 and raw.exceptAll(both).count() == 0

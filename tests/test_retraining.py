@@ -13,7 +13,7 @@ from moodtally.plans import training
 def refit_each_round(spark, folder):
     base = training.split_corpus(spark, folder)
     added = C.assign_split(
-        training.clean_corpus_additions(spark, folder).withColumn("day", F.to_date("labelled_at")),
+        training.clean_additions(spark, folder).withColumn("day", F.to_date("labelled_at")),
         "tweet_id", 100, 80,
     )
     test = base.where("split = 'test'")
