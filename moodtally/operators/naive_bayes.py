@@ -149,19 +149,26 @@ def score(
     df: DataFrame,
     text_col: str = "content",
     keep_probabilities: bool = False,
+    words_col: str | None = None,
 ) -> DataFrame:
     """Classify each row of ``df`` by its ``text_col``.
 
     Adds ``prediction`` (int label index), ``predicted_sentiment`` and
     ``confidence`` (the predicted class's probability); with
     ``keep_probabilities`` also ``probabilities`` (array, label-index order).
+    When the rows already carry their tokens (``words_col``, made by
+    ``functions.text.tokenize``), the tokenizer stage is skipped.
     Map-only: usable on batch and streaming frames alike.
     """
-    renamed = text_col != TEXT_COL
-    frame = df.withColumn(TEXT_COL, F.col(text_col)) if renamed else df
-    if renamed and TEXT_COL in df.columns:
-        raise ValueError(f"input already has a column named {TEXT_COL}")
-    out = model.transform(frame)
+    if words_col is not None and isinstance(model.stages[0], SQLTransformer):
+        frame = df.withColumn(WORDS, F.col(words_col))
+        out = PipelineModel(stages=model.stages[1:]).transform(frame)
+    else:
+        renamed = text_col != TEXT_COL
+        if renamed and TEXT_COL in df.columns:
+            raise ValueError(f"input already has a column named {TEXT_COL}")
+        frame = df.withColumn(TEXT_COL, F.col(text_col)) if renamed else df
+        out = model.transform(frame)
     probs = vector_to_array(F.col(PROBABILITY))
     pred = F.col(PREDICTION).cast("int")
     extra = [

@@ -89,18 +89,22 @@ def term_index(terms: DataFrame, check_size: bool = True) -> DataFrame:
     return broadcast_if_small(exploded) if check_size else exploded
 
 
-def route(posts: DataFrame, index: DataFrame, text_col: str = "content") -> DataFrame:
+def route(posts: DataFrame, index: DataFrame, text_col: str = "content", keep_tokens: bool = False) -> DataFrame:
     """Pair each post row with every key one of whose terms is among its tokens.
 
     Each (post row, key) pair appears once: the match on the smallest shared
-    term is kept.  Adds ``key``; keeps all post columns.
+    term is kept.  Adds ``key`` (and ``tokens`` with ``keep_tokens``, for a
+    scorer that can reuse them); keeps all post columns.
     """
     tokens = tokenize(text_col)
     with_tokens = posts.withColumn("_tokens", tokens)
     exploded = with_tokens.withColumn("term", F.explode(F.array_distinct("_tokens")))
     joined = exploded.join(index, "term")
     first_match = F.array_min(F.array_intersect(F.col("_tokens"), F.col("key_terms")))
-    return joined.where(F.col("term") == first_match).drop("term", "key_terms", "_tokens")
+    routed = joined.where(F.col("term") == first_match).drop("term", "key_terms")
+    if keep_tokens:
+        return routed.withColumnRenamed("_tokens", "tokens")
+    return routed.drop("_tokens")
 
 
 def track_keywords(posts: DataFrame, terms: DataFrame, text_col: str = "content") -> DataFrame:

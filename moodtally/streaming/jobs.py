@@ -126,8 +126,8 @@ def start_file_sink(
 def routed_scored(statuses: DataFrame, index: DataFrame, model: PipelineModel) -> DataFrame:
     """Per delivery and matching key: the predicted class of the post."""
     posts = P.flatten_statuses(statuses)
-    routed = P.route(posts, index, "content")
-    return NB.score(model, routed, "content")
+    routed = P.route(posts, index, "content", keep_tokens=True)
+    return NB.score(model, routed, "content", words_col="tokens").drop("tokens")
 
 
 def start_monitor(

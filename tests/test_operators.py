@@ -396,3 +396,10 @@ def test_additions_kept_and_quarantined_partition_the_input(spark, odd):
     assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= {"label", "incomplete"}
     both = kept.unionByName(rejected.drop("reason"))
     assert both.exceptAll(raw).count() == 0 and raw.exceptAll(both).count() == 0
+
+
+def test_scoring_with_given_tokens_equals_scoring_text(spark, tiny_model):
+    texts = spark.createDataFrame([(1, "good day"), (2, "Bad, BAD day!"), (3, None)], "id int, content string")
+    direct = NB.score(tiny_model.model, texts).orderBy("id").collect()
+    given = NB.score(tiny_model.model, texts.withColumn("w", tokenize("content")), words_col="w")
+    assert [tuple(r) for r in direct] == [tuple(r) for r in given.drop("w").orderBy("id").collect()]
