@@ -182,10 +182,17 @@ def score(
     return out.select(*base, *extra)
 
 
-def decode(prediction, model: PipelineModel):
-    """Column: the class name of a label index (null outside the label list)."""
+def decode(prediction, model: PipelineModel, labels: list[str] | None = None):
+    """Column: the class name of a label index (null outside the label list).
+
+    Names come from the fitted model; an explicit ``labels`` list (for
+    renamed classes) must have one name per class.
+    """
+    fitted = model_labels(model)
+    if labels is not None and len(labels) != len(fitted):
+        raise ValueError(f"expected {len(fitted)} class names, got {len(labels)}")
     col = F.col(prediction) if isinstance(prediction, str) else prediction
-    names = F.array(*[F.lit(x) for x in model_labels(model)])
+    names = F.array(*[F.lit(x) for x in (labels if labels is not None else fitted)])
     return F.try_element_at(names, col + 1)
 
 

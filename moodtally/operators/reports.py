@@ -87,3 +87,18 @@ def predictions_for_class(
         true_index.alias("label_index"),
         F.col("prediction").cast("int").alias("prediction"),
     )
+
+
+def prediction_counts(scored: DataFrame, via_sql: bool = False) -> DataFrame:
+    """Rows per predicted class; classes without rows are absent.
+
+    ``via_sql`` states the same count as SQL over a temporary view, for jobs
+    that keep their summaries as SQL text.
+    """
+    if not via_sql:
+        return scored.groupBy("predicted_sentiment").agg(F.count("predicted_sentiment").alias("n"))
+    view = f"scored_{abs(hash(id(scored)))}"
+    scored.createOrReplaceTempView(view)
+    return scored.sparkSession.sql(
+        f"SELECT predicted_sentiment, count(predicted_sentiment) AS n FROM {view} GROUP BY predicted_sentiment"
+    )

@@ -403,3 +403,20 @@ def test_scoring_with_given_tokens_equals_scoring_text(spark, tiny_model):
     direct = NB.score(tiny_model.model, texts).orderBy("id").collect()
     given = NB.score(tiny_model.model, texts.withColumn("w", tokenize("content")), words_col="w")
     assert [tuple(r) for r in direct] == [tuple(r) for r in given.drop("w").orderBy("id").collect()]
+
+
+def test_decode_with_explicit_names(spark, tiny_model):
+    df = spark.createDataFrame([(0,), (1,), (5,)], "p int")
+    got = [r[0] for r in df.select(NB.decode("p", tiny_model.model, ["LOVE", "HATE"])).collect()]
+    assert got == ["LOVE", "HATE", None]
+    with pytest.raises(ValueError):
+        NB.decode("p", tiny_model.model, ["only one"])
+
+
+def test_prediction_counts_sql_equals_dataframe(spark):
+    scored = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "predicted_sentiment string")
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    by_df, by_sql = rows(R.prediction_counts(scored)), rows(R.prediction_counts(scored, via_sql=True))
+    assert by_df == by_sql and dict(by_df)["a"] == 2
