@@ -140,12 +140,15 @@ def stream_table(
 
     ``data_dir`` may hold the table as a single ``<name>.parquet`` file beside
     other tables (the file is picked by name) or as a folder
-    ``<name>.parquet/`` that producers keep appending files to.  With
-    ``partitions`` each micro-batch is spread round-robin over that many
-    tasks, for batches made of few files.
+    ``<name>.parquet/`` that producers keep appending files to.  A single
+    file is one task per micro-batch, so with ``partitions`` its batches are
+    spread round-robin over that many tasks; a folder's batches already split
+    by file and are left as they are.
     """
     df = _stream_table(spark, data_dir, name, max_files_per_trigger)
-    return df.repartition(partitions) if partitions else df
+    if partitions and not _is_dir(spark, table_path(data_dir, name)):
+        return df.repartition(partitions)
+    return df
 
 
 def _stream_table(spark, data_dir, name, max_files_per_trigger):
