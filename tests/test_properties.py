@@ -73,3 +73,30 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+WORDS = ["rain", "Rain", "#rain", "rainy", "spark", "SPARK!", "café", "sun", "and", "x_y", "a1"]
+phrases = st.lists(st.sampled_from(WORDS + [" ", ", ", "&&", "\t"]), max_size=8).map("".join)
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), phrases), min_size=1, max_size=12),
+    st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", "k4"]), st.one_of(st.none(), phrases)), min_size=1, max_size=6),
+)
+def test_routing_matches_brute_force(spark, posts, subs):
+    import re
+
+    from moodtally.operators import posts as P
+
+    def toks(text):
+        return set(re.findall(r"[a-z0-9_]+", (text or "").lower()))
+
+    post_df = spark.createDataFrame(list(enumerate(posts)), "status_id long, content string")
+    sub_df = spark.createDataFrame(subs, "key string, query string")
+    got = sorted((r.status_id, r.key) for r in P.track_keywords(post_df, P.subscription_terms(sub_df)).collect())
+    terms = {}
+    for key, query in subs:
+        terms.setdefault(key, set()).update(toks(query))
+    want = sorted((i, k) for i, text in enumerate(posts) for k, t in terms.items() if toks(text) & t)
+    assert got == want
