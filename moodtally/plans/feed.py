@@ -104,6 +104,32 @@ def matched_posts_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subscription_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting day: distinct statuses, those matched by at least one key,
+    their share, and the number of (status, key) matches.
+
+    Both counts reduce narrow (day, status id) rows; the join of the two per
+    day is on at most one row per day.
+    """
+    posts = deliveries(spark, data_dir).select("status_id", P.utc_date("created_at").alias("post_date"))
+    per_day = posts.groupBy("post_date").agg(F.countDistinct("status_id").alias("n_posts"))
+    pairs = (
+        _routed_deliveries(spark, data_dir)
+        .select("status_id", "key", P.utc_date("created_at").alias("post_date"))
+        .distinct()
+    )
+    matched = pairs.groupBy("post_date").agg(
+        F.countDistinct("status_id").alias("n_matched"), F.count(F.lit(1)).alias("n_matches")
+    )
+    return per_day.join(matched, "post_date", "left").select(
+        "post_date",
+        "n_posts",
+        F.coalesce("n_matched", F.lit(0)).cast("bigint").alias("n_matched"),
+        (F.coalesce("n_matched", F.lit(0)) / F.col("n_posts")).alias("matched_share"),
+        F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_matches"),
+    )
+
+
 def key_hourly_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = _routed_deliveries(spark, data_dir)
     return pairs.groupBy("key", P.utc_floor("created_at", 3600).alias("hour_start")).agg(
