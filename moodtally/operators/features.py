@@ -78,6 +78,7 @@ def bag_of_words(
     """
     rows = df.select(*keys, words_col).withColumn("_row", F.monotonically_increasing_id())
     tokens = rows.select("_row", *keys, F.explode(words_col).alias("term"))
+    # The vocabulary is a fit_vocabulary result: at most ``size`` rows.
     known = tokens.join(
         F.broadcast(vocabulary.select("term", "term_index")), "term", "inner"
     )

@@ -129,6 +129,7 @@ def predict_rounds(test: DataFrame, labels: DataFrame, likelihoods: DataFrame, l
         .groupBy("rid", "round", "sentiment", "label_index")
         .agg(F.sum(F.col("x") * F.col("log_likelihood")).alias("s"))
     )
+    # Priors and fallbacks: one row per round and class at most.
     priors = labels.select("round", "sentiment", "log_prior")
     raw = sums.join(F.broadcast(priors), ["round", "sentiment"]).select(
         "rid", "round", "sentiment", "label_index", (F.col("s") + F.col("log_prior")).alias("raw")

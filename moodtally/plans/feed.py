@@ -291,6 +291,7 @@ def oov_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         "status_id", "received_at", "post_date",
         F.size("tokens").alias("n_tokens"), F.explode_outer("tokens").alias("token"),
     )
+    # The vocabulary has at most VOCAB_SIZE rows by construction.
     marked = tokens.join(F.broadcast(vocab), F.col("token") == F.col("known"), "left")
     per_delivery = marked.groupBy("status_id", "received_at", "post_date").agg(
         F.max("n_tokens").alias("n_tokens"),

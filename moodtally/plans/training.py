@@ -153,7 +153,7 @@ def term_likelihoods(
     terms = vocabulary.select("term")
     counts = (
         train_tokens.select("sentiment", F.explode("words").alias("term"))
-        .join(F.broadcast(terms), "term")
+        .join(F.broadcast(terms), "term")  # at most VOCAB_SIZE terms
         .groupBy("sentiment", "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -416,7 +416,7 @@ def incremental_retrain_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(0).alias("first_round"), "sentiment", tokenize("content").alias("words")
     ).unionByName(
         added.where(F.col("split") == "train")
-        .join(F.broadcast(days), "day")
+        .join(F.broadcast(days), "day")  # one row per labelling day
         .select("first_round", "sentiment", tokenize("content").alias("words"))
     )
     test = (
