@@ -19,14 +19,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def tokenize(text) -> Column:
+def tokenize(text, pattern: str = TOKEN_PATTERN) -> Column:
     """Lower-case ``text`` and return its word tokens in order.
 
     Null text gives an empty array, so posts that were deleted score as posts
-    with no known word.
+    with no known word.  ``pattern`` matches one token; the default keeps
+    ASCII letters, digits and underscores (accented letters split words), and
+    e.g. ``[\\p{L}\\p{N}_]+`` keeps letters of any script.
     """
     return F.regexp_extract_all(
-        F.lower(F.coalesce(_col(text), F.lit(""))), F.lit(TOKEN_PATTERN), 0
+        F.lower(F.coalesce(_col(text), F.lit(""))), F.lit(pattern), 0
     )
 
 

@@ -45,12 +45,19 @@ PREDICTION = "mt_prediction"
 PREDICTED_NAME = "mt_predicted_sentiment"
 INTERNAL = (WORDS, FEATURES, RAW, PROBABILITY, PREDICTION, PREDICTED_NAME)
 
-# Tokenizer stage: the same expression as functions.text.tokenize, with null
-# text read as empty so deleted posts score as posts with no known word.
-_TOKENIZE_SQL = (
-    f"SELECT *, regexp_extract_all(lower(coalesce({TEXT_COL}, '')), "
-    f"'{TOKEN_PATTERN}', 0) AS {WORDS} FROM __THIS__"
-)
+def _tokenize_sql(pattern: str = TOKEN_PATTERN) -> str:
+    """Tokenizer stage: the same expression as functions.text.tokenize, with
+    null text read as empty so deleted posts score as posts with no known word."""
+    if "'" in pattern:
+        raise ValueError("token pattern may not contain a quote")
+    escaped = pattern.replace("\\", "\\\\")
+    return (
+        f"SELECT *, regexp_extract_all(lower(coalesce({TEXT_COL}, '')), "
+        f"'{escaped}', 0) AS {WORDS} FROM __THIS__"
+    )
+
+
+_TOKENIZE_SQL = _tokenize_sql()
 
 
 @dataclass
@@ -97,13 +104,15 @@ def fit(
     vocab_size: int = 10000,
     min_df: int = 5,
     smoothing: float = 1.0,
+    token_pattern: str = TOKEN_PATTERN,
 ) -> FittedModel:
     """Fit tokenizer, vocabulary, label index and Naive Bayes on ``train``.
 
     ``train`` holds text and label; repeated rows count each time.  Rows with
     a null label or text are not training rows and must be cleaned away first.
+    ``token_pattern`` is stored in the model's tokenizer stage.
     """
-    tokenizer = SQLTransformer(statement=_TOKENIZE_SQL)
+    tokenizer = SQLTransformer(statement=_tokenize_sql(token_pattern))
     rows = train.select(F.col(text_col).alias(TEXT_COL), F.col(label_col).alias("sentiment"))
     tokens = tokenizer.transform(rows).select("sentiment", WORDS)
     tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)

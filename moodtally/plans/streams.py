@@ -55,7 +55,6 @@ def run_monitor(spark: SparkSession, data_dir: str, statuses: DataFrame | None =
         model,
         f"{base}/tally",
         f"{base}/checkpoint",
-        session_id=uuid.uuid4().hex,
     )
     return run.wait()
 
@@ -101,7 +100,6 @@ def start_monitoring(
         model,
         tally_path,
         checkpoint,
-        session_id=uuid.uuid4().hex,
         trigger=trigger,
     )
 

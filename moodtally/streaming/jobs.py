@@ -130,13 +130,19 @@ def routed_scored(statuses: DataFrame, index: DataFrame, model: PipelineModel) -
     return NB.score(model, routed, "content", words_col="tokens").drop("tokens")
 
 
+def session_for(checkpoint: str) -> str:
+    """A session id tied to a checkpoint folder: a restart from the same
+    checkpoint (whose batch ids continue) writes into the same session."""
+    return uuid.uuid5(uuid.NAMESPACE_URL, checkpoint.rstrip("/")).hex
+
+
 def start_monitor(
     statuses: DataFrame,
     index: DataFrame,
     model: PipelineModel,
     tally_path: str,
     checkpoint: str,
-    session_id: str,
+    session_id: str | None = None,
     trigger: dict | None = None,
     after_write=None,
 ) -> Run:
@@ -147,6 +153,7 @@ def start_monitor(
     given) is called with the batch id once a batch's tally is written, for
     example to publish progress.
     """
+    session_id = session_id or session_for(checkpoint)
     scored = routed_scored(statuses, index, model)
 
     def counts(batch: DataFrame) -> DataFrame:

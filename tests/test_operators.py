@@ -420,3 +420,17 @@ def test_prediction_counts_sql_equals_dataframe(spark):
 
     by_df, by_sql = rows(R.prediction_counts(scored)), rows(R.prediction_counts(scored, via_sql=True))
     assert by_df == by_sql and dict(by_df)["a"] == 2
+
+
+def test_model_with_a_unicode_token_pattern(spark):
+    # Made-up labelled posts with accented words.
+    train = spark.createDataFrame(
+        [("café über", "love"), ("café bien", "love"), ("niño triste", "hate")], "content string, sentiment string"
+    )
+    pattern = r"[\p{L}\p{N}_]+"
+    fitted = NB.fit(train, min_df=1, token_pattern=pattern)
+    assert sorted(NB.model_vocabulary(fitted.model)) == ["bien", "café", "niño", "triste", "über"]
+    got = spark.createDataFrame([("Café Über",)], "t string").select(tokenize("t", pattern)).first()[0]
+    assert got == ["café", "über"]
+    scored = NB.score(fitted.model, spark.createDataFrame([("CAFÉ",)], "content string")).first()
+    assert scored.predicted_sentiment == "love"
