@@ -278,14 +278,19 @@ def status_lines(statuses: DataFrame) -> DataFrame:
     return posts.where(F.col("content").isNotNull()).select("content")
 
 
+DAY_MICROS = 86_400_000_000
+
+
 class FirstDeliveryWriter:
     """``foreachBatch`` de-duplication of re-delivered statuses.
 
     Within a batch the delivery with the smallest received_at wins; across
     batches, statuses already written in the last ``horizon_seconds`` of
-    arrival time are skipped.  Only that recent slice of the output is read
-    back, so de-duplication state is bounded in time, and each batch writes
-    its own partition, so a replay overwrites itself.
+    arrival time are skipped.  Output is partitioned by session, arrival day
+    (UTC) and batch; only the day folders the horizon touches are read back,
+    and Parquet statistics on received_at skip older batches inside them, so
+    de-duplication state is bounded in time however long the session runs.
+    Each batch writes its own folders, so a replay overwrites itself.
     """
 
     def __init__(self, path: str, session_id: str, horizon_seconds: int = 3600):
@@ -295,26 +300,34 @@ class FirstDeliveryWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = P.first_deliveries(batch)
-        firsts = P.flatten_statuses(firsts).select(
+        span = batch.agg(
+            F.min(F.unix_micros("received_at")).alias("lo"), F.max(F.unix_micros("received_at")).alias("hi")
+        ).first()
+        if span.lo is None:
+            return
+        firsts = P.flatten_statuses(P.first_deliveries(batch)).select(
             "status_id",
             "created_at",
             "received_at",
             F.col("user_id").cast("bigint").alias("user_id"),
             "content",
+            F.floor(F.unix_micros("received_at") / F.lit(DAY_MICROS)).cast("bigint").alias("arrival_day"),
         )
-        low = batch.agg(F.min("received_at")).first()[0]
-        if low is None:
-            return
-        if exists(spark, self.path):
-            since = F.lit(low) - F.expr(f"INTERVAL {self.horizon} SECONDS")
+        since = span.lo - self.horizon * 1_000_000
+        folders = [
+            f"{self.path}/session_id={self.session_id}/arrival_day={day}"
+            for day in range(since // DAY_MICROS, span.hi // DAY_MICROS + 1)
+        ]
+        folders = [f for f in folders if exists(spark, f)]
+        if folders:
             seen = (
-                read_partitions(spark, self.path, self.session_id)
-                .where((F.col("batch_id") < batch_id) & (F.col("received_at") >= since))
+                spark.read.option("basePath", self.path)
+                .parquet(*folders)
+                .where((F.col("batch_id") < batch_id) & (F.unix_micros("received_at") >= F.lit(since)))
                 .select("status_id")
             )
             firsts = firsts.join(seen, "status_id", "left_anti")
-        write_batch_partition(firsts, self.path, self.session_id, batch_id)
+        write_batch_partition(firsts, self.path, self.session_id, batch_id, between=("arrival_day",))
 
 
 def start_status_dedup(

@@ -15,14 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_batch_partition(df: DataFrame, path: str, session_id: str, batch_id: int) -> None:
-    """Overwrite exactly the (session_id, batch_id) partition of ``path``."""
+def write_batch_partition(
+    df: DataFrame, path: str, session_id: str, batch_id: int, between: tuple[str, ...] = ()
+) -> None:
+    """Overwrite exactly the (session_id, batch_id) partition of ``path``.
+
+    ``between`` names data columns that become partition levels between the
+    session and the batch (for example an arrival hour); a replay of the
+    batch writes the same folders again.
+    """
     (
         df.withColumn("session_id", F.lit(session_id))
         .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("session_id", "batch_id")
+        .partitionBy("session_id", *between, "batch_id")
         .parquet(path)
     )
 
