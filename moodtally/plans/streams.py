@@ -317,34 +317,40 @@ def bounded_micro_batch_run(
 
 
 def _store_root(spark: SparkSession, data_dir: str) -> str:
-    """Publish the stored tallies as a key-partitioned, versioned table."""
+    """Publish the stored tallies (counts parsed) as the first version of a
+    key-bucketed, versioned store."""
     root = run_dir(spark, "tally-store")
-    TS.publish(spark, feed.tally_store(spark, data_dir), root)
+    TS.publish(spark, TL.stored_tallies(feed.tally_store(spark, data_dir)), root)
     return root
 
 
 def tally_lookup_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested key's stored tally as one JSON object ({} if none).
 
-    The store is read through a join on the requested keys' buckets, so only
-    their partitions are scanned (dynamic partition pruning).
+    Only the buckets of the requested keys are read.
     """
     root = _store_root(spark, data_dir)
     requested = read_table(spark, data_dir, "subscriptions").select("key").distinct()
     wanted = TS.lookup_many(spark, root, requested)
-    rows = wanted.select("key", "sentiment", TL.parse_count("stored_count").alias("n"))
-    return TL.tally_json(rows, requested)
+    return TL.tally_json(wanted.select("key", "sentiment", "n"), requested)
+
+
+def fold_session(spark: SparkSession, store_root: str, tally_path: str, session_id: str) -> str:
+    """Add one monitoring session's totals into the store as a new version."""
+    totals = J.session_tally(spark, tally_path, session_id).withColumnRenamed(
+        "predicted_sentiment", "sentiment"
+    )
+    return TS.merge_into(spark, store_root, totals)
 
 
 def merged_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tallies plus this session's monitoring counts, published as a
     new version of the store (readers see old or new, never a mix)."""
-    old = TL.stored_tallies(feed.tally_store(spark, data_dir))
-    new = monitor_subscriptions(spark, data_dir).withColumnRenamed("predicted_sentiment", "sentiment")
-    merged = TL.merge_tallies(old, new)
-    root = run_dir(spark, "merged-store")
-    TS.publish(spark, merged, root)
-    return TS.read_current(spark, root).select("key", "sentiment", "n")
+    root = _store_root(spark, data_dir)
+    run = run_monitor(spark, data_dir)
+    if exists(spark, run.output):
+        fold_session(spark, root, run.output, run.session_id)
+    return TS.read_current(spark, root).select("key", "sentiment", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def merge_session_into_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,3 +103,22 @@ def lookup_many(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
 
     pruned = table.where(F.col("bucket").isin(needed))
     return pruned.join(broadcast_if_small(wanted), ["bucket", "key"], "left_semi")
+
+
+def merge_into(spark: SparkSession, root: str, rows: DataFrame, buckets: int | None = None) -> str:
+    """Add ``rows`` (key, sentiment, n) into the store as a new version.
+
+    Counts of the same (key, sentiment) add up, new classes are inserted and
+    untouched ones kept; the previous version stays readable until the new
+    one is published.  Returns the new version's path.
+    """
+    from moodtally.operators.tally import merge_tallies
+
+    path = current_version(spark, root)
+    if path is None:
+        merged = merge_tallies(rows)
+        size = buckets or DEFAULT_BUCKETS
+    else:
+        merged = merge_tallies(read_current(spark, root).select("key", "sentiment", "n"), rows)
+        size = buckets or buckets_of_version(path)
+    return publish(spark, merged, root, size)

@@ -434,3 +434,17 @@ def test_model_with_a_unicode_token_pattern(spark):
     assert got == ["café", "über"]
     scored = NB.score(fitted.model, spark.createDataFrame([("CAFÉ",)], "content string")).first()
     assert scored.predicted_sentiment == "love"
+
+
+def test_tally_store_merge_publishes_a_new_version(spark, scratch):
+    from moodtally.sources import tally_store as TS
+
+    schema = "key string, sentiment string, n long"
+    stored = spark.createDataFrame([("k1", "love", 3), ("k1", "hate", 1), ("k2", "fun", 7)], schema)
+    first = TS.publish(spark, stored, scratch, buckets=8)
+    second = TS.merge_into(spark, scratch, spark.createDataFrame([("k1", "love", 2), ("k1", "worry", 4)], schema))
+    assert first != second and TS.current_version(spark, scratch) == second
+    got = sorted((r.key, r.sentiment, r.n) for r in TS.read_current(spark, scratch).collect())
+    assert got == [("k1", "hate", 1), ("k1", "love", 5), ("k1", "worry", 4), ("k2", "fun", 7)]
+    old = spark.read.option("basePath", first).parquet(first)
+    assert old.count() == 3
