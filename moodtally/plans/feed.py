@@ -64,6 +64,7 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscription_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subscription key: the sorted distinct tokens of its queries."""
     return P.subscription_terms(subscriptions(spark, data_dir))
 
 
@@ -131,6 +132,7 @@ def subscription_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def key_hourly_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct matched statuses per key and UTC hour of posting."""
     pairs = _routed_deliveries(spark, data_dir)
     return pairs.groupBy("key", P.utc_floor("created_at", 3600).alias("hour_start")).agg(
         F.countDistinct("status_id").alias("n_posts")
@@ -153,6 +155,7 @@ def user_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_posting_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten authors with the most distinct statuses."""
     return A.top_authors(_author_directory(spark, data_dir), 10)
 
 
@@ -353,8 +356,10 @@ def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tally_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored tallies per key: rows, parsed total and unparsable counts."""
     return TL.store_totals(tally_store(spark, data_dir))
 
 
 def stale_tally_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored tally keys that no subscription requests any more."""
     return TL.stale_keys(tally_store(spark, data_dir), subscriptions(spark, data_dir))

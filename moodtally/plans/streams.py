@@ -129,6 +129,7 @@ def start_monitoring_for_key(
 
 
 def stream_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming count of matched deliveries (and distinct statuses) per key."""
     base = run_dir(spark, "match-counts")
     run = J.start_match_counts(
         _stream(spark, data_dir, "statuses"),
@@ -150,6 +151,7 @@ def _update_run(spark: SparkSession, name: str, aggregated: DataFrame, keys, val
 
 
 def key_window_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched deliveries per key in 20 s arrival windows sliding by 10 s (streaming)."""
     agg = J.key_window_matches(_stream(spark, data_dir, "statuses"), subscription_index(spark, data_dir))
     return _update_run(
         spark,
@@ -177,6 +179,7 @@ def key_window_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly per-key class counts by posting time, each status once, late ones dropped (streaming)."""
     model = training.load_or_train(spark, data_dir)
     agg = J.event_time_counts(_stream(spark, data_dir, "statuses"), subscription_index(spark, data_dir), model)
     return _update_run(
@@ -220,6 +223,7 @@ def relay_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_relay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per relay line position; repeated sends dropped within a watermark (streaming)."""
     base = run_dir(spark, "line-dedup")
     J.start_file_sink(
         J.dedup_lines(stream_table(spark, data_dir, "relay_lines")), f"{base}/out", f"{base}/checkpoint"
@@ -228,6 +232,7 @@ def dedup_relay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and blank lines per 20 s arrival window sliding by 10 s (streaming)."""
     agg = J.line_window_counts(stream_table(spark, data_dir, "relay_lines"))
     return _update_run(
         spark,
@@ -243,6 +248,7 @@ _CLASS_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, predicted_
 
 
 def window_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted classes of relay lines per 20 s window sliding by 10 s (streaming)."""
     model = training.load_or_train(spark, data_dir)
     agg = J.class_window_counts(_stream(spark, data_dir, "relay_lines"), model, J.WINDOW, J.SLIDE)
     return _update_run(
@@ -256,6 +262,7 @@ def window_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumbling_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted classes of relay lines per 10 s arrival interval (streaming)."""
     model = training.load_or_train(spark, data_dir)
     agg = J.class_window_counts(_stream(spark, data_dir, "relay_lines"), model, J.SLIDE, None)
     return _update_run(
@@ -269,6 +276,7 @@ def tumbling_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals of predicted classes over the relay stream, each line once."""
     model = training.load_or_train(spark, data_dir)
     agg = J.running_class_totals(_stream(spark, data_dir, "relay_lines"), model)
     return _update_run(
@@ -283,6 +291,7 @@ def running_totals_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every relay line classified with the saved model (streaming, file sink)."""
     model = training.load_or_train(spark, data_dir)
     scored = J.scored_lines(_stream(spark, data_dir, "relay_lines"), model).select(
         "line_seq", "arrived_at", "predicted_sentiment", "confidence"
@@ -354,14 +363,17 @@ def merged_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_session_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored tallies after this session's monitoring counts are folded in."""
     return merged_store(spark, data_dir)
 
 
 def results_after_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tally JSON per requested key after the session is folded into the store."""
     requested = read_table(spark, data_dir, "subscriptions").select("key").distinct()
     return TL.tally_json(merged_store(spark, data_dir), requested)
 
 
 def key_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each class's share and rank within each key's monitoring tally."""
     return TL.class_shares(monitor_subscriptions(spark, data_dir))
 

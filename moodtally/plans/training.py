@@ -70,6 +70,7 @@ def corpus_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows on each side of the 80/20 split ('train' and 'test', 0 if empty)."""
     return C.split_sizes(split_corpus(spark, data_dir))
 
 
@@ -79,16 +80,19 @@ def corpus_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw corpus ids that occur more than once, and whether their copies disagree."""
     return C.duplicate_ids(corpus(spark, data_dir))
 
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-case word tokens of every split corpus row, as the model sees them."""
     return split_corpus(spark, data_dir).select(
         "tweet_id", "split", tokenize("content").alias("words")
     )
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label counts and shares on each side of the split beside the corpus shares."""
     return C.split_class_balance(split_corpus(spark, data_dir))
 
 
@@ -118,6 +122,7 @@ def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training labels numbered from 0, most frequent first (the class numbering)."""
     return FE.index_labels(_train_tokens(spark, data_dir), "sentiment")
 
 
@@ -135,6 +140,7 @@ def class_priors(label_index: DataFrame, smoothing: float = SMOOTHING) -> DataFr
 
 
 def nb_class_priors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed log-priors of every training label."""
     return class_priors(index_labels(spark, data_dir))
 
 
@@ -173,6 +179,7 @@ def term_likelihoods(
 
 
 def nb_term_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed log-likelihood of every vocabulary term under every label."""
     tokens = _train_tokens(spark, data_dir)
     labels = [r.sentiment for r in index_labels(spark, data_dir).orderBy("label_index").collect()]
     return term_likelihoods(tokens, fit_vocabulary(spark, data_dir), labels)
@@ -230,29 +237,35 @@ def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-weighted F1 of the test-split predictions (one row)."""
     return M.weighted_f1(score_test_split(spark, data_dir))
 
 
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class name on the test split."""
     return M.per_class_metrics(score_test_split(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows per (true label, predicted label) pair."""
     return M.confusion_matrix(score_test_split(spark, data_dir))
 
 
 def top_confident_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most confident test predictions of each predicted class."""
     model = load_or_train(spark, data_dir)
     return R.top_confident_per_class(_scored_test(model, _test_rows(spark, data_dir)))
 
 
 def top_per_class_vector_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of each class ordered by the whole probability vector."""
     model = load_or_train(spark, data_dir)
     scored = _scored_test(model, _test_rows(spark, data_dir), probabilities=True)
     return R.top_per_class_vector_order(scored)
 
 
 def predictions_for_class(spark: SparkSession, data_dir: str, class_index: int = 0) -> DataFrame:
+    """All test rows predicted as one class index, with both indexes."""
     model = load_or_train(spark, data_dir)
     scored = _scored_test(model, _test_rows(spark, data_dir))
     return R.predictions_for_class(scored, NB.model_labels(model), class_index)
