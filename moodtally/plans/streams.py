@@ -344,8 +344,13 @@ def tally_lookup_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return TL.tally_json(wanted.select("key", "sentiment", "n"), requested)
 
 
-def fold_session(spark: SparkSession, store_root: str, tally_path: str, session_id: str) -> str:
-    """Add one monitoring session's totals into the store as a new version."""
+def fold_session(spark: SparkSession, store_root: str, tally_path: str, session_id: str) -> str | None:
+    """Add one monitoring session's totals into the store as a new version.
+
+    A session that wrote no tally leaves the store as it is.
+    """
+    if not exists(spark, tally_path):
+        return TS.current_version(spark, store_root)
     totals = J.session_tally(spark, tally_path, session_id).withColumnRenamed(
         "predicted_sentiment", "sentiment"
     )
@@ -357,8 +362,7 @@ def merged_store(spark: SparkSession, data_dir: str) -> DataFrame:
     new version of the store (readers see old or new, never a mix)."""
     root = _store_root(spark, data_dir)
     run = run_monitor(spark, data_dir)
-    if exists(spark, run.output):
-        fold_session(spark, root, run.output, run.session_id)
+    fold_session(spark, root, run.output, run.session_id)
     return TS.read_current(spark, root).select("key", "sentiment", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 

@@ -222,3 +222,21 @@ def test_window_state_resumes_after_a_stop(spark, scratch):
     rows = J.final_update_rows(spark, run, ["window_start", "window_end", "predicted_sentiment"], ["n"])
     got = {((r.window_start - T0).total_seconds(), r.predicted_sentiment): r.n for r in rows.collect()}
     assert got == EXPECTED_WINDOWS
+
+
+def test_service_flow_start_fold_lookup(spark, sf0001, scratch):
+    from moodtally.plans import streams
+    from moodtally.sources import tally_store
+
+    subs = spark.read.parquet(f"{sf0001}/subscriptions.parquet").orderBy("requested_at").first()
+    run = streams.start_monitoring(
+        spark, sf0001, subs.key, subs.query, f"{scratch}/tallies", f"{scratch}/ck",
+        trigger={"processingTime": "1 second"},
+    )
+    assert run.query.isActive  # returned while the stream runs
+    run.query.processAllAvailable()
+    run.query.stop()
+    streams.fold_session(spark, f"{scratch}/store", run.output, run.session_id)
+    looked_up = {(r.sentiment, r.n) for r in tally_store.lookup(spark, f"{scratch}/store", subs.key).collect()}
+    tally = {(r.predicted_sentiment, r.n) for r in J.session_tally(spark, run.output, run.session_id).collect()}
+    assert looked_up == tally and len(tally) > 0
