@@ -448,3 +448,18 @@ def test_tally_store_merge_publishes_a_new_version(spark, scratch):
     assert got == [("k1", "hate", 1), ("k1", "love", 5), ("k1", "worry", 4), ("k2", "fun", 7)]
     old = spark.read.option("basePath", first).parquet(first)
     assert old.count() == 3
+
+
+def test_author_sketches_merge_across_batches(spark):
+    from moodtally.operators import sketches as SK
+
+    rows = [("k1", a) for a in range(5000)] + [("k2", a % 50) for a in range(400)]
+    df = spark.createDataFrame(rows, "key string, author_id long")
+    first, second = df.where("author_id % 2 = 0"), df.where("author_id % 2 = 1")
+    merged = SK.merge_sketches(
+        SK.distinct_sketch(first, ["key"], "author_id").unionByName(SK.distinct_sketch(second, ["key"], "author_id")),
+        ["key"],
+    )
+    got = {r.key: r.n for r in SK.sketch_estimate(merged, ["key"], "n").collect()}
+    assert got["k2"] == 50.0
+    assert abs(got["k1"] - 5000) / 5000 < 0.05
