@@ -1,0 +1 @@
+"""Column expressions: tokenizer, text cleaning, hash split, count-row JSON."""
