@@ -131,6 +131,24 @@ def subscription_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def top_authors_per_key(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per subscription key, the ``k`` authors with the most distinct matched
+    statuses (rank 1..k, ties by user id).
+
+    Counts per (key, author) aggregate partially before their shuffle; the
+    per-key ranking keeps at most ``k`` rows per key and task before the
+    next shuffle (window group limit), so a key matching a third of the feed
+    never gathers all its authors in one task.
+    """
+    pairs = _routed_deliveries(spark, data_dir).select("key", "author_id", "status_id")
+    counts = pairs.groupBy("key", F.col("author_id").alias("user_id")).agg(
+        F.countDistinct("status_id").alias("n_posts")
+    )
+    order = Window.partitionBy("key").orderBy(F.desc("n_posts"), F.asc("user_id"))
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("key", F.col("rank").cast("int").alias("rank"), "user_id", "n_posts")
+
+
 def key_hourly_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct matched statuses per key and UTC hour of posting."""
     pairs = _routed_deliveries(spark, data_dir)

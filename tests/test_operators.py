@@ -463,3 +463,10 @@ def test_author_sketches_merge_across_batches(spark):
     got = {r.key: r.n for r in SK.sketch_estimate(merged, ["key"], "n").collect()}
     assert got["k2"] == 50.0
     assert abs(got["k1"] - 5000) / 5000 < 0.05
+
+
+def test_top_authors_per_key_plans_a_group_limit(spark, sf0001):
+    from moodtally.plans import feed
+
+    plan = feed.top_authors_per_key(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
