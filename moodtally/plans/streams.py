@@ -223,12 +223,13 @@ def relay_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_relay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per relay line position; repeated sends dropped within a watermark (streaming)."""
+    """One row per relay line position; repeated sends dropped (streaming,
+    state bounded to the last ten minutes of arrivals)."""
     base = run_dir(spark, "line-dedup")
-    J.start_file_sink(
-        J.dedup_lines(stream_table(spark, data_dir, "relay_lines")), f"{base}/out", f"{base}/checkpoint"
+    run = J.start_line_dedup(
+        stream_table(spark, data_dir, "relay_lines"), f"{base}/out", f"{base}/checkpoint", uuid.uuid4().hex
     ).wait()
-    return spark.read.parquet(f"{base}/out").select("line_seq", "arrived_at", "line")
+    return read_partitions(spark, run.output, run.session_id).select("line_seq", "arrived_at", "line")
 
 
 def line_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -281,37 +281,50 @@ def status_lines(statuses: DataFrame) -> DataFrame:
 DAY_MICROS = 86_400_000_000
 
 
-class FirstDeliveryWriter:
-    """``foreachBatch`` de-duplication of re-delivered statuses.
+class FirstArrivalWriter:
+    """``foreachBatch`` de-duplication: keep each key's first arrival.
 
-    Within a batch the delivery with the smallest received_at wins; across
-    batches, statuses already written in the last ``horizon_seconds`` of
+    Within a batch, the row with the smallest ``time_col`` per key wins; the
+    reduction aggregates partially before its shuffle, so a key repeated in a
+    third of the rows is collapsed map-side instead of landing on one task.
+    Across batches, keys already written within ``horizon_seconds`` of
     arrival time are skipped.  Output is partitioned by session, arrival day
     (UTC) and batch; only the day folders the horizon touches are read back,
-    and Parquet statistics on received_at skip older batches inside them, so
-    de-duplication state is bounded in time however long the session runs.
-    Each batch writes its own folders, so a replay overwrites itself.
+    and Parquet statistics on ``time_col`` skip older batches inside them, so
+    the state is bounded in time however long the session runs.  Each batch
+    writes its own folders, so a replay overwrites itself.
     """
 
-    def __init__(self, path: str, session_id: str, horizon_seconds: int = 3600):
+    def __init__(
+        self,
+        path: str,
+        session_id: str,
+        keys: list[str],
+        time_col: str,
+        horizon_seconds: int = 3600,
+        project=None,
+    ):
         self.path = path
         self.session_id = session_id
+        self.keys = keys
+        self.time_col = time_col
         self.horizon = horizon_seconds
+        self.project = project
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        span = batch.agg(
-            F.min(F.unix_micros("received_at")).alias("lo"), F.max(F.unix_micros("received_at")).alias("hi")
-        ).first()
+        ts = F.unix_micros(self.time_col)
+        span = batch.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
         if span.lo is None:
             return
-        firsts = P.flatten_statuses(P.first_deliveries(batch)).select(
-            "status_id",
-            "created_at",
-            "received_at",
-            F.col("user_id").cast("bigint").alias("user_id"),
-            "content",
-            F.floor(F.unix_micros("received_at") / F.lit(DAY_MICROS)).cast("bigint").alias("arrival_day"),
+        others = [c for c in batch.columns if c not in self.keys]
+        firsts = batch.groupBy(*self.keys).agg(
+            F.min_by(F.struct(*others), F.col(self.time_col)).alias("f")
+        ).select(*self.keys, "f.*")
+        if self.project is not None:
+            firsts = self.project(firsts)
+        firsts = firsts.withColumn(
+            "arrival_day", F.floor(F.unix_micros(self.time_col) / F.lit(DAY_MICROS)).cast("bigint")
         )
         since = span.lo - self.horizon * 1_000_000
         folders = [
@@ -323,17 +336,41 @@ class FirstDeliveryWriter:
             seen = (
                 spark.read.option("basePath", self.path)
                 .parquet(*folders)
-                .where((F.col("batch_id") < batch_id) & (F.unix_micros("received_at") >= F.lit(since)))
-                .select("status_id")
+                .where((F.col("batch_id") < batch_id) & (F.unix_micros(self.time_col) >= F.lit(since)))
+                .select(*self.keys)
             )
-            firsts = firsts.join(seen, "status_id", "left_anti")
+            firsts = firsts.join(seen, self.keys, "left_anti")
         write_batch_partition(firsts, self.path, self.session_id, batch_id, between=("arrival_day",))
 
 
+def _status_rows(firsts: DataFrame) -> DataFrame:
+    return P.flatten_statuses(firsts).select(
+        "status_id",
+        "created_at",
+        "received_at",
+        F.col("user_id").cast("bigint").alias("user_id"),
+        "content",
+    )
+
+
+def first_delivery_writer(path: str, session_id: str, horizon_seconds: int = 3600) -> FirstArrivalWriter:
+    """First delivery of each status (smallest received_at), flattened."""
+    return FirstArrivalWriter(path, session_id, ["status_id"], "received_at", horizon_seconds, _status_rows)
+
+
+def start_line_dedup(
+    lines: DataFrame, output: str, checkpoint: str, session_id: str, horizon_seconds: int = 600, trigger=None
+) -> Run:
+    """One row per relay line position, first arrival kept."""
+    writer = FirstArrivalWriter(output, session_id, ["line_seq"], "arrived_at", horizon_seconds)
+    query = _start(lines.writeStream.foreachBatch(writer), checkpoint, trigger)
+    return Run(query, output, checkpoint, session_id)
+
+
 def start_status_dedup(
     statuses: DataFrame, output: str, checkpoint: str, session_id: str, horizon_seconds: int = 3600, trigger=None
 ) -> Run:
-    writer = FirstDeliveryWriter(output, session_id, horizon_seconds)
+    writer = first_delivery_writer(output, session_id, horizon_seconds)
     query = _start(statuses.writeStream.foreachBatch(writer), checkpoint, trigger)
     return Run(query, output, checkpoint, session_id)
 

@@ -240,3 +240,14 @@ def test_service_flow_start_fold_lookup(spark, sf0001, scratch):
     looked_up = {(r.sentiment, r.n) for r in tally_store.lookup(spark, f"{scratch}/store", subs.key).collect()}
     tally = {(r.predicted_sentiment, r.n) for r in J.session_tally(spark, run.output, run.session_id).collect()}
     assert looked_up == tally and len(tally) > 0
+
+
+def test_line_dedup_collapses_a_hot_copy_group(spark, scratch):
+    folder = f"{scratch}/lines"
+    hot = [(7, at(3), "same line")] * 300
+    write_batches(spark, folder, LINES_SCHEMA, [hot + [(8, at(4), "other")], hot[:50] + [(9, at(9), "")]])
+    run = J.start_line_dedup(
+        stream_folder(spark, folder, "relay_lines", max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ck", "s"
+    ).wait()
+    rows = sorted((r.line_seq, r.line) for r in read_partitions(spark, run.output, "s").collect())
+    assert rows == [(7, "same line"), (8, "other"), (9, "")]
