@@ -84,9 +84,13 @@ def latest_subscriptions(requests: DataFrame, current: DataFrame | None = None)
 
 
 def term_index(terms: DataFrame, check_size: bool = True) -> DataFrame:
-    """(term, key, terms) rows for the routing join, broadcast when small."""
+    """(term, key, terms) rows for the routing join, broadcast when small.
+
+    With ``check_size=False`` the caller guarantees the bound (for example a
+    single request's terms) and the rows are broadcast without counting.
+    """
     exploded = terms.select(F.explode("terms").alias("term"), "key", F.col("terms").alias("key_terms"))
-    return broadcast_if_small(exploded) if check_size else exploded
+    return broadcast_if_small(exploded) if check_size else F.broadcast(exploded)
 
 
 def route(posts: DataFrame, index: DataFrame, text_col: str = "content", keep_tokens: bool = False) -> DataFrame:

@@ -93,6 +93,7 @@ def start_monitoring(
     """
     model = training.load_or_train(spark, data_dir)
     request = spark.createDataFrame([(key, query)], "key string, query string")
+    # One request: the index holds at most that query's tokens.
     index = P.term_index(P.subscription_terms(request), check_size=False)
     return J.start_monitor(
         _stream(spark, data_dir, "statuses"),
