@@ -10,7 +10,6 @@ once and are what a long-running service calls.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +136,6 @@ def stream_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         subscription_index(spark, data_dir),
         f"{base}/out",
         f"{base}/checkpoint",
-        uuid.uuid4().hex,
     ).wait()
     if not exists(spark, run.output):
         return _empty(spark, "key string, n bigint, n_distinct bigint")
@@ -196,9 +194,9 @@ def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """First delivery of every status, written to a de-duplicated table."""
     base = run_dir(spark, "status-dedup")
-    run = J.start_status_dedup(
-        stream_table(spark, data_dir, "statuses"), f"{base}/out", f"{base}/checkpoint", uuid.uuid4().hex
-    ).wait()
+    run = J.start_status_dedup(stream_table(spark, data_dir, "statuses"), f"{base}/out", f"{base}/checkpoint").wait()
+    if not exists(spark, run.output):
+        return _empty(spark, "status_id bigint, created_at timestamp, received_at timestamp, user_id bigint, content string")
     return read_partitions(spark, run.output, run.session_id).select(
         "status_id", "created_at", "received_at", "user_id", "content"
     )
@@ -227,9 +225,9 @@ def dedup_relay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per relay line position; repeated sends dropped (streaming,
     state bounded to the last ten minutes of arrivals)."""
     base = run_dir(spark, "line-dedup")
-    run = J.start_line_dedup(
-        stream_table(spark, data_dir, "relay_lines"), f"{base}/out", f"{base}/checkpoint", uuid.uuid4().hex
-    ).wait()
+    run = J.start_line_dedup(stream_table(spark, data_dir, "relay_lines"), f"{base}/out", f"{base}/checkpoint").wait()
+    if not exists(spark, run.output):
+        return _empty(spark, "line_seq bigint, arrived_at timestamp, line string")
     return read_partitions(spark, run.output, run.session_id).select("line_seq", "arrived_at", "line")
 
 

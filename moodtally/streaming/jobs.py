@@ -92,7 +92,7 @@ def start_update_aggregation(
     Aggregation state lives in the checkpoint; a restart with the same
     checkpoint, output and session id resumes it.
     """
-    session_id = session_id or uuid.uuid4().hex
+    session_id = session_id or session_for(checkpoint)
     writer = BatchPartitionWriter(output, session_id, lambda b: b, after_write)
     query = _start(
         aggregated.writeStream.outputMode("update").foreachBatch(writer), checkpoint, trigger
@@ -171,10 +171,11 @@ def session_tally(spark: SparkSession, tally_path: str, session_id: str | None =
 
 
 def start_match_counts(
-    statuses: DataFrame, index: DataFrame, output: str, checkpoint: str, session_id: str, trigger=None
+    statuses: DataFrame, index: DataFrame, output: str, checkpoint: str, session_id: str | None = None, trigger=None
 ) -> Run:
     """Matched deliveries per key, without classifying; keeps per-batch
     (key, status_id, deliveries) so distinct statuses stay exact."""
+    session_id = session_id or session_for(checkpoint)
     routed = P.route(P.flatten_statuses(statuses), index, "content")
 
     def pairs(batch: DataFrame) -> DataFrame:
@@ -359,17 +360,20 @@ def first_delivery_writer(path: str, session_id: str, horizon_seconds: int = 360
 
 
 def start_line_dedup(
-    lines: DataFrame, output: str, checkpoint: str, session_id: str, horizon_seconds: int = 600, trigger=None
+    lines: DataFrame, output: str, checkpoint: str, session_id: str | None = None, horizon_seconds: int = 600, trigger=None
 ) -> Run:
     """One row per relay line position, first arrival kept."""
+    session_id = session_id or session_for(checkpoint)
     writer = FirstArrivalWriter(output, session_id, ["line_seq"], "arrived_at", horizon_seconds)
     query = _start(lines.writeStream.foreachBatch(writer), checkpoint, trigger)
     return Run(query, output, checkpoint, session_id)
 
 
 def start_status_dedup(
-    statuses: DataFrame, output: str, checkpoint: str, session_id: str, horizon_seconds: int = 3600, trigger=None
+    statuses: DataFrame, output: str, checkpoint: str, session_id: str | None = None, horizon_seconds: int = 3600, trigger=None
 ) -> Run:
+    """First delivery of each status, written per batch (see first_delivery_writer)."""
+    session_id = session_id or session_for(checkpoint)
     writer = first_delivery_writer(output, session_id, horizon_seconds)
     query = _start(statuses.writeStream.foreachBatch(writer), checkpoint, trigger)
     return Run(query, output, checkpoint, session_id)
