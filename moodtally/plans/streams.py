@@ -178,9 +178,14 @@ def key_window_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly per-key class counts by posting time, each status once, late ones dropped (streaming)."""
+    """Hourly per-key class counts by posting time, each status once, late ones dropped (streaming).
+
+    The stream is read in arrival order without a round-robin spread: the
+    de-duplication's own hash shuffle spreads the routing and scoring after
+    it, and keeping file order lets it keep each status's first delivery.
+    """
     model = training.load_or_train(spark, data_dir)
-    agg = J.event_time_counts(_stream(spark, data_dir, "statuses"), subscription_index(spark, data_dir), model)
+    agg = J.event_time_counts(stream_table(spark, data_dir, "statuses"), subscription_index(spark, data_dir), model)
     return _update_run(
         spark,
         "event-time",
