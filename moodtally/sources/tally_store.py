@@ -9,8 +9,9 @@ A version's data is written completely before its marker is created, and
 readers use the newest marker, so a reader sees either the old or the new
 table, never half of a write.
 
-Rows are partitioned by ``bucket = pmod(xxhash64(key), buckets)`` and sorted
-by key inside each file.  A key's rows therefore live in exactly one
+Rows are partitioned by ``bucket = pmod(xxhash64(key), buckets)``, with the
+bucket count sized to the table (about 200,000 rows each), and sorted by key
+inside each file.  A key's rows therefore live in exactly one
 partition: a lookup reads only that folder (the bucket of a literal key is
 folded to a constant and pruned), and within it Parquet min/max statistics on
 ``key`` skip unrelated row groups.  Hashing keeps the folder count fixed
@@ -26,7 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARKERS = "_published"
-DEFAULT_BUCKETS = 256
+ROWS_PER_BUCKET = 200_000
+MAX_BUCKETS = 4096
 
 
 def bucket_of(key, buckets: int) -> Column:
@@ -41,8 +43,20 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def publish(spark: SparkSession, df: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """Write ``df`` (with a ``key`` column) as a new version; return its path."""
+def bucket_count(rows: int) -> int:
+    """Buckets for a table of ``rows`` rows: about ROWS_PER_BUCKET each."""
+    return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
+
+
+def publish(spark: SparkSession, df: DataFrame, root: str, buckets: int | None = None) -> str:
+    """Write ``df`` (with a ``key`` column) as a new version; return its path.
+
+    Without ``buckets`` the count follows the table size, so a small store is
+    not split into many tiny files and a large one keeps buckets moderate.
+    """
+    if buckets is None:
+        df = df.persist()
+        buckets = bucket_count(df.count())
     version = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}-b{buckets}"
     path = f"{root}/{version}"
     (
@@ -54,6 +68,7 @@ def publish(spark: SparkSession, df: DataFrame, root: str, buckets: int = DEFAUL
     )
     marker, fs = _fs(spark, f"{root}/{MARKERS}/{version}")
     fs.create(marker, False).close()
+    df.unpersist()
     return path
 
 
@@ -117,8 +132,6 @@ def merge_into(spark: SparkSession, root: str, rows: DataFrame, buckets: int | N
     path = current_version(spark, root)
     if path is None:
         merged = merge_tallies(rows)
-        size = buckets or DEFAULT_BUCKETS
     else:
         merged = merge_tallies(read_current(spark, root).select("key", "sentiment", "n"), rows)
-        size = buckets or buckets_of_version(path)
-    return publish(spark, merged, root, size)
+    return publish(spark, merged, root, buckets)
