@@ -470,3 +470,11 @@ def test_top_authors_per_key_plans_a_group_limit(spark, sf0001):
 
     plan = feed.top_authors_per_key(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_model_beats_the_majority_class_on_held_out_rows(spark, sf001):
+    f1 = training.weighted_f1(spark, sf001).first().weighted_f1
+    test = training.split_corpus(spark, sf001).where("split = 'test'")
+    majority = training.index_labels(spark, sf001).where("label_index = 0").first().sentiment
+    baseline = M.weighted_f1(test.withColumn("predicted_sentiment", F.lit(majority))).first().weighted_f1
+    assert f1 > baseline + 0.3
