@@ -251,3 +251,17 @@ def test_line_dedup_collapses_a_hot_copy_group(spark, scratch):
     ).wait()
     rows = sorted((r.line_seq, r.line) for r in read_partitions(spark, run.output, "s").collect())
     assert rows == [(7, "same line"), (8, "other"), (9, "")]
+
+
+def test_monitor_on_json_status_files(spark, scratch, index, model):
+    from moodtally.sources.lines import read_statuses
+
+    folder = f"{scratch}/json"
+    for rows in FEED:
+        spark.createDataFrame(rows, STATUS_SCHEMA).coalesce(1).write.mode("append").json(folder)
+    stream = read_statuses(spark, folder, maxFilesPerTrigger=1)
+    run = J.start_monitor(stream, index, model, f"{scratch}/tally", f"{scratch}/ck").wait()
+    parquet_feed = f"{scratch}/feed"
+    write_batches(spark, parquet_feed, STATUS_SCHEMA, FEED)
+    got = sorted(J.session_tally(spark, run.output, run.session_id).collect())
+    assert got == sorted(batch_monitor(spark, parquet_feed, index, model).collect())
