@@ -14,8 +14,8 @@ bucket count sized to the table (about 200,000 rows each), and sorted by key
 inside each file.  A key's rows therefore live in exactly one
 partition: a lookup reads only that folder (the bucket of a literal key is
 folded to a constant and pruned), and within it Parquet min/max statistics on
-``key`` skip unrelated row groups.  Hashing keeps the folder count fixed
-however many keys there are.
+``key`` skip unrelated row groups.  Hashing ties the folder count to the
+table size rather than to the number of keys.
 """
 
 from __future__ import annotations
