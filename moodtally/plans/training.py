@@ -305,7 +305,8 @@ def train_and_report(
         fitted = fit_model(split_df)
         NB.save(fitted.model, model_path, overwrite=overwrite)
         test = test_df if test_df is not None else split_df.where(F.col("split") == "test")
-        scored = NB.score(fitted.model, test, "content")
+        # Scored once, used by the review report and by the F1 figure.
+        scored = NB.score(fitted.model, test, "content").persist(StorageLevel.MEMORY_AND_DISK)
         reports = f"{model_path}-reports"
         C.class_distribution(split_df).write.mode("overwrite").parquet(f"{reports}/class_distribution")
         C.split_sizes(split_df).write.mode("overwrite").parquet(f"{reports}/split_sizes")
@@ -317,6 +318,7 @@ def train_and_report(
             F.count(F.when(F.col("split") == "test", 1)).alias("n_test"),
         ).first()
         f1 = M.weighted_f1(scored).first()
+        scored.unpersist()
     finally:
         split_df.unpersist()
     labels = fitted.labels
