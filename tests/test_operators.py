@@ -478,3 +478,21 @@ def test_model_beats_the_majority_class_on_held_out_rows(spark, sf001):
     majority = training.index_labels(spark, sf001).where("label_index = 0").first().sentiment
     baseline = M.weighted_f1(test.withColumn("predicted_sentiment", F.lit(majority))).first().weighted_f1
     assert f1 > baseline + 0.3
+
+
+def test_feed_report_scan_reads_only_needed_columns(spark, sf0001):
+    from moodtally.plans import feed
+
+    plan = feed.late_status_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas and all("text" not in s and "extended_tweet" not in s and "user" not in s for s in schemas)
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from moodtally.sources.tables import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(slots * 2)
+    assert spread(narrow).rdd.getNumPartitions() == slots
+    assert spread(wide).rdd.getNumPartitions() == slots * 2
