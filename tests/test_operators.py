@@ -496,3 +496,12 @@ def test_spread_only_widens_narrow_inputs(spark):
     wide = spark.range(100).repartition(slots * 2)
     assert spread(narrow).rdd.getNumPartitions() == slots
     assert spread(wide).rdd.getNumPartitions() == slots * 2
+
+
+def test_tally_lookup_pushes_the_key_filter(spark, scratch):
+    from moodtally.sources import tally_store as TS
+
+    table = spark.createDataFrame([(f"k{i}", "love", i) for i in range(50)], "key string, sentiment string, n long")
+    TS.publish(spark, table, scratch)
+    plan = TS.lookup(spark, scratch, "k3")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(key,k3)" in plan
