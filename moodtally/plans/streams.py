@@ -23,13 +23,6 @@ from moodtally.sources.tables import read_table, stream_table
 from moodtally.streaming import jobs as J
 from moodtally.streaming.sinks import exists, read_partitions
 
-TALLY_SCHEMA = "key string, predicted_sentiment string, n bigint"
-
-
-def _empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream whose micro-batches use all task slots."""
     return stream_table(spark, data_dir, name, partitions=spark.sparkContext.defaultParallelism)
@@ -61,17 +54,13 @@ def run_monitor(spark: SparkSession, data_dir: str, statuses: DataFrame | None =
 def monitor_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and predicted class: matched deliveries of the whole feed."""
     run = run_monitor(spark, data_dir)
-    if not exists(spark, run.output):
-        return _empty(spark, TALLY_SCHEMA)
     return J.session_tally(spark, run.output, run.session_id)
 
 
 def tally_batch_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-batch tally partitions a monitoring run wrote."""
     run = run_monitor(spark, data_dir)
-    if not exists(spark, run.output):
-        return _empty(spark, f"session_id string, batch_id bigint, {TALLY_SCHEMA}")
-    return read_partitions(spark, run.output, run.session_id).select(
+    return read_partitions(spark, run.output, J.TALLY_SCHEMA, run.session_id).select(
         "session_id", "batch_id", "key", "predicted_sentiment", "n"
     )
 
@@ -123,8 +112,6 @@ def start_monitoring_for_key(
     base = run_dir(spark, "monitor-key")
     run = start_monitoring(spark, data_dir, key, query, f"{base}/tally", f"{base}/checkpoint")
     run.wait()
-    if not exists(spark, run.output):
-        return _empty(spark, TALLY_SCHEMA)
     return J.session_tally(spark, run.output, run.session_id).where(F.col("key") == key)
 
 
@@ -137,28 +124,29 @@ def stream_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{base}/out",
         f"{base}/checkpoint",
     ).wait()
-    if not exists(spark, run.output):
-        return _empty(spark, "key string, n bigint, n_distinct bigint")
     return J.match_counts(spark, run)
 
 
-def _update_run(spark: SparkSession, name: str, aggregated: DataFrame, keys, values, schema: str) -> DataFrame:
+_WINDOW = "window_start timestamp, window_end timestamp"
+_CLASS_WINDOW = f"{_WINDOW}, predicted_sentiment string, n bigint"
+
+
+def _counts(spark: SparkSession, name: str, rows: DataFrame, count, schema: str, values=("n",)) -> DataFrame:
+    """Count a stream batch by batch until it drains, and add the counts up."""
     base = run_dir(spark, name)
-    run = J.start_update_aggregation(aggregated, f"{base}/out", f"{base}/checkpoint").wait()
-    result = J.final_update_rows(spark, run, keys, values)
-    return result if result is not None else _empty(spark, schema)
+    run = J.start_batch_counts(rows, count, f"{base}/out", f"{base}/checkpoint").wait()
+    return J.summed_counts(spark, run, schema, list(values))
 
 
 def key_window_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched deliveries per key in 20 s arrival windows sliding by 10 s (streaming)."""
-    agg = J.key_window_matches(_stream(spark, data_dir, "statuses"), subscription_index(spark, data_dir))
-    return _update_run(
+    index = subscription_index(spark, data_dir)
+    return _counts(
         spark,
         "key-windows",
-        agg,
-        ["key", "window_start", "window_end"],
-        ["n"],
-        "key string, window_start timestamp, window_end timestamp, n bigint",
+        _stream(spark, data_dir, "statuses"),
+        lambda batch: J.key_window_matches(batch, index),
+        f"key string, {_WINDOW}, n bigint",
     )
 
 
@@ -166,45 +154,37 @@ def key_window_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Per subscription key: predicted classes of matched deliveries in 20 s
     arrival windows sliding by 10 s."""
     model = training.load_or_train(spark, data_dir)
-    agg = J.key_class_windows(_stream(spark, data_dir, "statuses"), subscription_index(spark, data_dir), model)
-    return _update_run(
+    index = subscription_index(spark, data_dir)
+    return _counts(
         spark,
         "key-class-windows",
-        agg,
-        ["key", "window_start", "window_end", "predicted_sentiment"],
-        ["n"],
-        "key string, window_start timestamp, window_end timestamp, predicted_sentiment string, n bigint",
+        _stream(spark, data_dir, "statuses"),
+        lambda batch: J.key_class_windows(batch, index, model),
+        f"key string, {_CLASS_WINDOW}",
     )
 
 
 def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly per-key class counts by posting time, each status once, late ones dropped (streaming).
-
-    The stream is read in arrival order without a round-robin spread: the
-    de-duplication's own hash shuffle spreads the routing and scoring after
-    it, and keeping file order lets it keep each status's first delivery.
-    """
+    """Hourly per-key class counts by posting time, each status once, late ones dropped (streaming)."""
     model = training.load_or_train(spark, data_dir)
-    agg = J.event_time_counts(stream_table(spark, data_dir, "statuses"), subscription_index(spark, data_dir), model)
-    return _update_run(
-        spark,
-        "event-time",
-        agg,
-        ["key", "window_start", "window_end", "predicted_sentiment"],
-        ["n"],
-        "key string, window_start timestamp, window_end timestamp, predicted_sentiment string, n bigint",
-    )
+    index = subscription_index(spark, data_dir)
+    base = run_dir(spark, "event-time")
+    run = J.start_batch_counts(
+        _stream(spark, data_dir, "statuses"),
+        lambda batch: J.event_time_matches(batch, index, model),
+        f"{base}/out",
+        f"{base}/checkpoint",
+    ).wait()
+    return J.event_time_counts(read_partitions(spark, run.output, J.EVENT_SCHEMA, run.session_id))
 
 
 def dedup_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """First delivery of every status, written to a de-duplicated table."""
     base = run_dir(spark, "status-dedup")
     run = J.start_status_dedup(stream_table(spark, data_dir, "statuses"), f"{base}/out", f"{base}/checkpoint").wait()
-    if not exists(spark, run.output):
-        return _empty(spark, "status_id bigint, created_at timestamp, received_at timestamp, user_id bigint, content string")
-    return read_partitions(spark, run.output, run.session_id).select(
-        "status_id", "created_at", "received_at", "user_id", "content"
-    )
+    schema = "status_id bigint, created_at timestamp, received_at timestamp, user_id bigint, content string"
+    rows = read_partitions(spark, run.output, schema, run.session_id)
+    return J.first_arrivals(rows.drop("session_id", "batch_id"), "status_id", "received_at")
 
 
 def relay_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,62 +211,37 @@ def dedup_relay_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     state bounded to the last ten minutes of arrivals)."""
     base = run_dir(spark, "line-dedup")
     run = J.start_line_dedup(stream_table(spark, data_dir, "relay_lines"), f"{base}/out", f"{base}/checkpoint").wait()
-    if not exists(spark, run.output):
-        return _empty(spark, "line_seq bigint, arrived_at timestamp, line string")
-    return read_partitions(spark, run.output, run.session_id).select("line_seq", "arrived_at", "line")
+    rows = read_partitions(spark, run.output, "line_seq bigint, arrived_at timestamp, line string", run.session_id)
+    return J.first_arrivals(rows.drop("session_id", "batch_id"), "line_seq", "arrived_at")
 
 
 def line_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and blank lines per 20 s arrival window sliding by 10 s (streaming)."""
-    agg = J.line_window_counts(stream_table(spark, data_dir, "relay_lines"))
-    return _update_run(
-        spark,
-        "line-windows",
-        agg,
-        ["window_start", "window_end"],
-        ["n", "n_blank"],
-        "window_start timestamp, window_end timestamp, n bigint, n_blank bigint",
-    )
-
-
-_CLASS_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, predicted_sentiment string, n bigint"
+    lines = stream_table(spark, data_dir, "relay_lines")
+    schema = f"{_WINDOW}, n bigint, n_blank bigint"
+    return _counts(spark, "line-windows", lines, J.line_window_counts, schema, ["n", "n_blank"])
 
 
 def window_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted classes of relay lines per 20 s window sliding by 10 s (streaming)."""
     model = training.load_or_train(spark, data_dir)
-    agg = J.class_window_counts(_stream(spark, data_dir, "relay_lines"), model, J.WINDOW, J.SLIDE)
-    return _update_run(
-        spark,
-        "class-windows",
-        agg,
-        ["window_start", "window_end", "predicted_sentiment"],
-        ["n"],
-        _CLASS_WINDOW_SCHEMA,
-    )
+    count = lambda batch: J.class_window_counts(batch, model, J.WINDOW, J.SLIDE)
+    return _counts(spark, "class-windows", _stream(spark, data_dir, "relay_lines"), count, _CLASS_WINDOW)
 
 
 def tumbling_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted classes of relay lines per 10 s arrival interval (streaming)."""
     model = training.load_or_train(spark, data_dir)
-    agg = J.class_window_counts(_stream(spark, data_dir, "relay_lines"), model, J.SLIDE, None)
-    return _update_run(
-        spark,
-        "class-tumbling",
-        agg,
-        ["window_start", "window_end", "predicted_sentiment"],
-        ["n"],
-        _CLASS_WINDOW_SCHEMA,
-    )
+    count = lambda batch: J.class_window_counts(batch, model, J.SLIDE, None)
+    return _counts(spark, "class-tumbling", _stream(spark, data_dir, "relay_lines"), count, _CLASS_WINDOW)
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of predicted classes over the relay stream, each line once."""
     model = training.load_or_train(spark, data_dir)
-    agg = J.running_class_totals(_stream(spark, data_dir, "relay_lines"), model)
-    return _update_run(
-        spark, "running-totals", agg, ["predicted_sentiment"], ["n"], "predicted_sentiment string, n bigint"
-    )
+    count = lambda batch: J.running_class_totals(batch, model)
+    schema = "predicted_sentiment string, n bigint"
+    return _counts(spark, "running-totals", _stream(spark, data_dir, "relay_lines"), count, schema)
 
 
 def running_totals_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,16 +270,16 @@ def bounded_micro_batch_run(
     run produced.
     """
     model = training.load_or_train(spark, data_dir)
-    agg = J.class_window_counts(_stream(spark, data_dir, "relay_lines"), model, J.WINDOW, J.SLIDE)
     base = run_dir(spark, "bounded-run")
-    run = J.start_update_aggregation(
-        agg, f"{base}/out", f"{base}/checkpoint", trigger={"processingTime": every}
+    run = J.start_batch_counts(
+        _stream(spark, data_dir, "relay_lines"),
+        lambda batch: J.class_window_counts(batch, model, J.WINDOW, J.SLIDE),
+        f"{base}/out",
+        f"{base}/checkpoint",
+        trigger={"processingTime": every},
     )
     J.run_bounded(run, timeout_seconds)
-    result = J.final_update_rows(
-        spark, run, ["window_start", "window_end", "predicted_sentiment"], ["n"]
-    )
-    return result if result is not None else _empty(spark, _CLASS_WINDOW_SCHEMA)
+    return J.summed_counts(spark, run, _CLASS_WINDOW, ["n"])
 
 
 # ---------------------------------------------------------------- tallies

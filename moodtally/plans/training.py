@@ -20,7 +20,7 @@ from moodtally.operators import features as FE
 from moodtally.operators import metrics as M
 from moodtally.operators import naive_bayes as NB
 from moodtally.operators import reports as R
-from moodtally.session import path_exists, run_dir, stable_dir, write_table
+from moodtally.session import modified_at, path_exists, run_dir, stable_dir, write_table
 from moodtally.sources.tables import read_table
 
 VOCAB_SIZE = 10000
@@ -187,7 +187,7 @@ def nb_term_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- model
 
-_MODELS: dict[tuple[str, str], PipelineModel] = {}
+_MODELS: dict[tuple[str, str, int], PipelineModel] = {}
 
 
 def fit_model(split_df: DataFrame) -> NB.FittedModel:
@@ -198,7 +198,7 @@ def fit_model(split_df: DataFrame) -> NB.FittedModel:
 
 def model_path_for(spark: SparkSession, data_dir: str) -> str:
     """The saved-model folder the streaming jobs use for one data folder."""
-    return stable_dir(spark, "models", os.path.abspath(data_dir))
+    return stable_dir(spark, "models", data_dir if "://" in data_dir else os.path.abspath(data_dir))
 
 
 def load_or_train(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:
@@ -207,16 +207,13 @@ def load_or_train(spark: SparkSession, data_dir: str, model_path: str | None = N
     A saved model is used as it is, even if the corpus has changed since.
     """
     path = model_path or model_path_for(spark, data_dir)
-    key = (spark.sparkContext.applicationId, path)
-    if key in _MODELS:
-        return _MODELS[key]
-    if path_exists(spark, f"{path}/metadata"):
-        model = NB.load(path)
-    else:
-        model = fit_model(split_corpus(spark, data_dir)).model
-        NB.save(model, path)
-    _MODELS[key] = model
-    return model
+    if not path_exists(spark, f"{path}/metadata"):
+        NB.save(fit_model(split_corpus(spark, data_dir)).model, path)
+    # The time tells a model that was replaced since from the one in memory.
+    key = (spark.sparkContext.applicationId, path, modified_at(spark, f"{path}/metadata"))
+    if key not in _MODELS:
+        _MODELS[key] = NB.load(path)
+    return _MODELS[key]
 
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,13 +100,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can use the path directly."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When ``path`` was last changed, in milliseconds since 1970."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).getModificationTime()
 
 
-__all__ = ["large_cluster_settings", "work_dir", "run_dir", "stable_dir", "write_table", "path_exists", "local_path"]
+__all__ = ["large_cluster_settings", "work_dir", "run_dir", "stable_dir", "write_table", "path_exists", "modified_at"]

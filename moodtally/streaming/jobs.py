@@ -4,10 +4,8 @@ Sources are Parquet folders read with declared schemas (a producer lands feed
 files; the test tables are single files picked by name).  Every job has its
 own checkpoint; every sink is restart-safe:
 
-* per-batch partitions with dynamic overwrite (tallies, partial counts);
-* update-mode aggregations whose updated rows are written per batch, read
-  back as each group's latest row, so windows still open when a bounded
-  stream ends are included;
+* per-batch partitions with dynamic overwrite (tallies, window counts, running
+  totals), summed on reading, so that late and out-of-order rows count;
 * the built-in file sink (exactly-once through its own commit log).
 
 The model is loaded once when a query is built and travels inside the plan;
@@ -18,6 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -31,7 +30,6 @@ from moodtally.operators import posts as P
 from moodtally.streaming.sinks import (
     BatchPartitionWriter,
     exists,
-    latest_per_group,
     read_partitions,
     write_batch_partition,
 )
@@ -79,35 +77,30 @@ def _window_cols():
 # ---------------------------------------------------------------- generic
 
 
-def start_update_aggregation(
-    aggregated: DataFrame,
+def start_batch_counts(
+    rows: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
     output: str,
     checkpoint: str,
     session_id: str | None = None,
     trigger: dict | None = None,
     after_write=None,
 ) -> Run:
-    """Run a streaming aggregation in update mode into per-batch partitions.
+    """Write ``count(batch)`` of every micro-batch to a partition of its own.
 
-    Aggregation state lives in the checkpoint; a restart with the same
-    checkpoint, output and session id resumes it.
+    Readers sum over the partitions, so a total never depends on how rows fall
+    into batches or how late they come, and no state is kept between batches.
     """
     session_id = session_id or session_for(checkpoint)
-    writer = BatchPartitionWriter(output, session_id, lambda b: b, after_write)
-    query = _start(
-        aggregated.writeStream.outputMode("update").foreachBatch(writer), checkpoint, trigger
-    )
-    return Run(query, output, checkpoint, session_id)
+    writer = BatchPartitionWriter(output, session_id, count, after_write)
+    return Run(_start(rows.writeStream.foreachBatch(writer), checkpoint, trigger), output, checkpoint, session_id)
 
 
-def final_update_rows(
-    spark: SparkSession, run: Run, keys: list[str], values: list[str]
-) -> DataFrame:
-    """The current value of every group of an update-mode run."""
-    if not exists(spark, run.output):
-        return None
-    rows = read_partitions(spark, run.output, run.session_id)
-    return latest_per_group(rows, keys, values)
+def summed_counts(spark: SparkSession, run: Run, schema: str, values: list[str]) -> DataFrame:
+    """Totals over all batches of ``run``; ``schema`` has the grouping columns and ``values``."""
+    rows = read_partitions(spark, run.output, schema, run.session_id)
+    keys = [c for c in rows.columns if c not in (*values, "session_id", "batch_id")]
+    return rows.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
 
 
 def start_file_sink(
@@ -164,9 +157,12 @@ def start_monitor(
     return Run(query, tally_path, checkpoint, session_id)
 
 
+TALLY_SCHEMA = "key string, predicted_sentiment string, n bigint"
+
+
 def session_tally(spark: SparkSession, tally_path: str, session_id: str | None = None) -> DataFrame:
     """Totals per key and class over all batch partitions of a session."""
-    rows = read_partitions(spark, tally_path, session_id)
+    rows = read_partitions(spark, tally_path, TALLY_SCHEMA, session_id)
     return rows.groupBy("key", "predicted_sentiment").agg(F.sum("n").cast("bigint").alias("n"))
 
 
@@ -187,29 +183,25 @@ def start_match_counts(
 
 
 def match_counts(spark: SparkSession, run: Run) -> DataFrame:
-    rows = read_partitions(spark, run.output, run.session_id)
+    rows = read_partitions(spark, run.output, "key string, status_id bigint, n bigint", run.session_id)
     return rows.groupBy("key").agg(
         F.sum("n").cast("bigint").alias("n"), F.countDistinct("status_id").alias("n_distinct")
     )
 
 
-def key_window_matches(
-    statuses: DataFrame, index: DataFrame, watermark: str = "1 minute"
-) -> DataFrame:
+def key_window_matches(statuses: DataFrame, index: DataFrame) -> DataFrame:
     """Matched deliveries per key in 20 s arrival windows sliding by 10 s."""
     routed = P.route(P.flatten_statuses(statuses), index, "content")
-    windowed = with_window(routed.withWatermark("received_at", watermark), "received_at", WINDOW, SLIDE)
+    windowed = with_window(routed, "received_at", WINDOW, SLIDE)
     return windowed.groupBy("key", "window").agg(F.count(F.lit(1)).alias("n")).select(
         "key", *_window_cols(), "n"
     )
 
 
-def key_class_windows(
-    statuses: DataFrame, index: DataFrame, model: PipelineModel, watermark: str = "1 minute"
-) -> DataFrame:
+def key_class_windows(statuses: DataFrame, index: DataFrame, model: PipelineModel) -> DataFrame:
     """Per key and predicted class: matched deliveries in 20 s arrival
     windows sliding by 10 s (the live view of one subscription)."""
-    scored = routed_scored(statuses.withWatermark("received_at", watermark), index, model)
+    scored = routed_scored(statuses, index, model)
     windowed = with_window(scored, "received_at", WINDOW, SLIDE)
     return windowed.groupBy("key", "window", "predicted_sentiment").agg(
         F.count(F.lit(1)).alias("n")
@@ -219,9 +211,9 @@ def key_class_windows(
 # ---------------------------------------------------------------- lines
 
 
-def line_window_counts(lines: DataFrame, watermark: str = "1 minute") -> DataFrame:
+def line_window_counts(lines: DataFrame) -> DataFrame:
     """Lines and blank lines per 20 s arrival window sliding by 10 s."""
-    windowed = with_window(lines.withWatermark("arrived_at", watermark), "arrived_at", WINDOW, SLIDE)
+    windowed = with_window(lines, "arrived_at", WINDOW, SLIDE)
     return windowed.groupBy("window").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(is_blank("line"), 1)).alias("n_blank")
     ).select(*_window_cols(), "n", "n_blank")
@@ -237,11 +229,10 @@ def class_window_counts(
     model: PipelineModel,
     size: str = WINDOW,
     slide: str | None = SLIDE,
-    watermark: str = "1 minute",
 ) -> DataFrame:
     """Predicted classes per arrival window (sliding when ``slide`` < ``size``)."""
     scored = scored_lines(lines, model)
-    return window_class_counts(scored, "arrived_at", size, slide, watermark)
+    return window_class_counts(scored, "arrived_at", size, slide)
 
 
 def window_class_counts(
@@ -249,10 +240,9 @@ def window_class_counts(
     ts_col: str = "arrived_at",
     size: str = WINDOW,
     slide: str | None = SLIDE,
-    watermark: str = "1 minute",
 ) -> DataFrame:
     """Rows per (window, predicted class) of already classified rows."""
-    windowed = with_window(scored.withWatermark(ts_col, watermark), ts_col, size, slide)
+    windowed = with_window(scored, ts_col, size, slide)
     return windowed.groupBy("window", "predicted_sentiment").agg(
         F.count(F.lit(1)).alias("n")
     ).select(*_window_cols(), "predicted_sentiment", "n")
@@ -265,11 +255,6 @@ def running_class_totals(lines: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
-def dedup_lines(lines: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """One row per line position; state is dropped once the watermark passes."""
-    return lines.withWatermark("arrived_at", watermark).dropDuplicatesWithinWatermark(["line_seq"])
-
-
 # ---------------------------------------------------------------- statuses
 
 
@@ -282,6 +267,12 @@ def status_lines(statuses: DataFrame) -> DataFrame:
 DAY_MICROS = 86_400_000_000
 
 
+def first_arrivals(rows: DataFrame, key: str, time_col: str) -> DataFrame:
+    """Each key's earliest row: the writer below may write a key again after its horizon."""
+    others = [c for c in rows.columns if c != key]
+    return rows.groupBy(key).agg(F.min_by(F.struct(*others), time_col).alias("f")).select(key, "f.*")
+
+
 class FirstArrivalWriter:
     """``foreachBatch`` de-duplication: keep each key's first arrival.
 
@@ -379,39 +370,36 @@ def start_status_dedup(
     return Run(query, output, checkpoint, session_id)
 
 
-def event_time_counts(
-    statuses: DataFrame,
-    index: DataFrame,
-    model: PipelineModel,
-    allowed_lateness_seconds: int = 3600,
-    margin: str = "10 minutes",
+EVENT_SCHEMA = "status_id bigint, received_at timestamp, created_at timestamp, key string, predicted_sentiment string"
+
+
+def event_time_matches(
+    statuses: DataFrame, index: DataFrame, model: PipelineModel, allowed_lateness_seconds: int = 3600
 ) -> DataFrame:
-    """Hourly per-key class counts by posting time, each status once.
+    """What a batch adds to ``event_time_counts``: narrow rows, no texts.
 
-    A status counts when its first delivery comes at most
-    ``allowed_lateness_seconds`` after it was posted.  The rule is applied
-    per row (so it does not depend on batching); the watermark on
-    ``created_at`` (lateness plus a margin) only bounds the de-duplication
-    and window state, and never drops a row the rule accepts.
+    One row per delivery, matching key and class, and one without a key per
+    status for its first delivery.  Deliveries that come more than
+    ``allowed_lateness_seconds`` after posting are left out.
     """
-    lateness = allowed_lateness_seconds
-    on_time = statuses.where(P.delay_seconds("received_at", "created_at") <= lateness)
-    watermarked = on_time.withWatermark("created_at", _add_interval(f"{lateness} seconds", margin))
-    once = watermarked.dropDuplicatesWithinWatermark(["status_id"])
-    scored = routed_scored(once, index, model)
-    windowed = with_window(scored, "created_at", "1 hour")
-    return windowed.groupBy("key", "window", "predicted_sentiment").agg(
-        F.count(F.lit(1)).alias("n")
-    ).select("key", *_window_cols(), "predicted_sentiment", "n")
-
+    on_time = statuses.where(P.delay_seconds("received_at", "created_at") <= allowed_lateness_seconds)
+    matched = routed_scored(on_time, index, model).select(
+        "status_id", "received_at", "created_at", "key", "predicted_sentiment"
+    )
+    firsts = on_time.groupBy("status_id").agg(F.min("received_at").alias("received_at"))
+    return matched.distinct().unionByName(firsts, allowMissingColumns=True)
 
-def _add_interval(a: str, b: str) -> str:
-    def secs(text: str) -> int:
-        n, unit = text.split()
-        scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}
-        return int(n) * scale[unit]
 
-    return f"{secs(a) + secs(b)} seconds"
+def event_time_counts(matches: DataFrame) -> DataFrame:
+    """Hourly per-key class counts by posting time, each status once, by its first delivery."""
+    first = matches.groupBy(F.col("status_id").alias("id")).agg(F.min("received_at").alias("at"))
+    once = matches.where("key is not null").join(
+        first, F.col("status_id").eqNullSafe(F.col("id")) & (F.col("received_at") == F.col("at"))
+    )
+    once = once.dropDuplicates(["status_id", "key"])
+    return with_window(once, "created_at", "1 hour").groupBy("key", "window", "predicted_sentiment").agg(
+        F.count(F.lit(1)).alias("n")
+    ).select("key", *_window_cols(), "predicted_sentiment", "n")
 
 
 # ---------------------------------------------------------------- bounded runs

@@ -59,20 +59,22 @@ class BatchPartitionWriter:
             self.after_write(batch_id)
 
 
-def read_partitions(spark: SparkSession, path: str, session_id: str | None = None) -> DataFrame:
-    """All batch partitions written under ``path`` (optionally one session)."""
-    df = spark.read.parquet(path)
+def read_partitions(spark: SparkSession, path: str, schema: str, session_id: str | None = None) -> DataFrame:
+    """All batch partitions written under ``path`` (optionally one session).
+
+    ``schema`` declares the data columns, so that a run whose batches held no
+    rows, or that never had a batch, reads as an empty table.
+    """
+    schema = f"{schema}, session_id string, batch_id bigint"
+    empty = spark.createDataFrame([], schema)
+    if not exists(spark, path):
+        return empty
+    df = spark.read.schema(schema).parquet(path).select(*empty.columns)
     if session_id is not None:
         df = df.where(F.col("session_id") == session_id)
     return df
 
 
-def latest_per_group(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """For update-mode output: each group's row from its latest batch."""
-    last = F.max_by(F.struct(*values), F.col("batch_id"))
-    return df.groupBy(*keys).agg(last.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     from moodtally.session import path_exists
 

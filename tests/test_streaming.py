@@ -68,7 +68,7 @@ def test_monitor_stream_equals_batch(spark, scratch, index, model):
     ).wait()
     streamed = sorted(J.session_tally(spark, run.output, "s1").collect())
     assert streamed == sorted(batch_monitor(spark, feed, index, model).collect())
-    batches = read_partitions(spark, run.output, "s1").select("batch_id").distinct().count()
+    batches = read_partitions(spark, run.output, J.TALLY_SCHEMA, "s1").select("batch_id").distinct().count()
     assert batches == 3
     # k1 matches deliveries of statuses 1, 2, 2 again, 4 and 6; k2 those of 2, 2 again, 4 and 6.
     assert sum(r.n for r in streamed) == 9
@@ -102,7 +102,7 @@ def test_empty_batch_writes_nothing(spark, scratch, index, model):
         stream_folder(spark, feed, "statuses", max_files_per_trigger=1),
         index, model, f"{scratch}/tally", f"{scratch}/ck", "s",
     ).wait()
-    written = [r.batch_id for r in read_partitions(spark, run.output, "s").select("batch_id").distinct().collect()]
+    written = [r.batch_id for r in read_partitions(spark, run.output, J.TALLY_SCHEMA, "s").select("batch_id").distinct().collect()]
     assert sorted(written) == [0, 2]
 
 
@@ -114,13 +114,19 @@ WINDOW_FILES = [
 ]
 
 
-def window_run(spark, scratch, files, watermark="1 minute"):
+COUNT_SCHEMA = "window_start timestamp, window_end timestamp, predicted_sentiment string, n bigint"
+
+
+def count_windows(batch):
+    return J.window_class_counts(batch, "arrived_at", "20 seconds", "10 seconds")
+
+
+def window_run(spark, scratch, files):
     folder = f"{scratch}/scored"
     write_batches(spark, folder, SCORED_SCHEMA, files)
     stream = spark.readStream.schema(SCORED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-    agg = J.window_class_counts(stream, "arrived_at", "20 seconds", "10 seconds", watermark)
-    run = J.start_update_aggregation(agg, f"{scratch}/out", f"{scratch}/ck").wait()
-    rows = J.final_update_rows(spark, run, ["window_start", "window_end", "predicted_sentiment"], ["n"])
+    run = J.start_batch_counts(stream, count_windows, f"{scratch}/out", f"{scratch}/ck").wait()
+    rows = J.summed_counts(spark, run, COUNT_SCHEMA, ["n"])
     return {((r.window_start - T0).total_seconds(), r.predicted_sentiment): r.n for r in rows.collect()}
 
 
@@ -141,13 +147,16 @@ def test_sliding_windows_include_open_windows(spark, scratch):
     assert totals == {"love": 6, "hate": 2}
 
 
-def test_late_row_is_dropped_by_watermark(spark, scratch):
+def test_late_row_counts_in_its_window(spark, scratch):
     files = WINDOW_FILES + [[(at(100), "fun")], [(at(101), "fun")], [(at(2), "hate")]]
-    got = window_run(spark, scratch, files, watermark="20 seconds")
+    got = window_run(spark, scratch, files)
     expected = dict(EXPECTED_WINDOWS)
     expected[(90.0, "fun")] = 2
     expected[(100.0, "fun")] = 2
+    expected[(-10.0, "hate")] = 2
+    expected[(0.0, "hate")] = 2
     assert got == expected
+    assert window_run(spark, f"{scratch}/one", [[row for file in files for row in file]]) == expected
 
 
 def test_relay_line_dedup_and_text_round_trip(spark, scratch):
@@ -160,7 +169,7 @@ def test_relay_line_dedup_and_text_round_trip(spark, scratch):
         ],
     )
     lines = stream_folder(spark, folder, "relay_lines", max_files_per_trigger=1)
-    J.start_file_sink(J.dedup_lines(lines), f"{scratch}/dedup", f"{scratch}/ck1").wait()
+    J.start_line_dedup(lines, f"{scratch}/dedup", f"{scratch}/ck1").wait()
     seqs = sorted(r.line_seq for r in spark.read.parquet(f"{scratch}/dedup").collect())
     assert seqs == [0, 1, 2, 3]
     texts = stream_folder(spark, folder, "relay_lines").select(F.col("line").alias("content"))
@@ -182,7 +191,7 @@ def test_status_dedup_keeps_first_delivery(spark, scratch):
         stream_folder(spark, folder, "statuses", max_files_per_trigger=1),
         f"{scratch}/out", f"{scratch}/ck", "s",
     ).wait()
-    rows = sorted((r.status_id, (r.received_at - T0).total_seconds()) for r in read_partitions(spark, run.output, "s").collect())
+    rows = sorted((r.status_id, (r.received_at - T0).total_seconds()) for r in read_partitions(spark, run.output, "status_id bigint, received_at timestamp", "s").collect())
     assert rows == [(1, 5.0), (2, 11.0), (3, 301.0)]
 
 
@@ -191,13 +200,16 @@ def test_event_time_counts_use_the_lateness_rule(spark, scratch, index, model):
     write_batches(
         spark, folder, STATUS_SCHEMA,
         [
+            # A sender's clock a day ahead must not cost later statuses their place.
+            [status(9, "nothing", 9, recv=90, created=86_400)],
             [status(1, "spark good", 1, recv=100, created=50), status(2, "spark bad", 2, recv=4000, created=200)],
             [status(1, "spark good", 1, recv=200, created=50), status(3, "rain", 3, recv=4100, created=3700)],
         ],
     )
-    agg = J.event_time_counts(stream_folder(spark, folder, "statuses", max_files_per_trigger=1), index, model)
-    run = J.start_update_aggregation(agg, f"{scratch}/out", f"{scratch}/ck").wait()
-    rows = J.final_update_rows(spark, run, ["key", "window_start", "predicted_sentiment"], ["n"])
+    feed = stream_folder(spark, folder, "statuses", max_files_per_trigger=1)
+    matches = lambda batch: J.event_time_matches(batch, index, model)
+    run = J.start_batch_counts(feed, matches, f"{scratch}/out", f"{scratch}/ck").wait()
+    rows = J.event_time_counts(read_partitions(spark, run.output, J.EVENT_SCHEMA))
     got = sorted((r.key, (r.window_start - T0).total_seconds(), r.predicted_sentiment, r.n) for r in rows.collect())
     # status 2 arrived more than an hour after it was posted; status 1 counts once.
     assert got == [("k1", 0.0, "love", 1), ("k1", 3600.0, "hate", 1), ("k2", 3600.0, "hate", 1)]
@@ -208,8 +220,7 @@ def test_window_state_resumes_after_a_stop(spark, scratch):
     write_batches(spark, folder, SCORED_SCHEMA, WINDOW_FILES)
 
     def query():
-        stream = spark.readStream.schema(SCORED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-        return J.window_class_counts(stream, "arrived_at", "20 seconds", "10 seconds", "1 minute")
+        return spark.readStream.schema(SCORED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
 
     def crash(batch_id):
         if batch_id == 1:
@@ -217,9 +228,9 @@ def test_window_state_resumes_after_a_stop(spark, scratch):
 
     out, ck = f"{scratch}/out", f"{scratch}/ck"
     with pytest.raises(Exception):
-        J.start_update_aggregation(query(), out, ck, "s", after_write=crash).wait()
-    run = J.start_update_aggregation(query(), out, ck, "s").wait()
-    rows = J.final_update_rows(spark, run, ["window_start", "window_end", "predicted_sentiment"], ["n"])
+        J.start_batch_counts(query(), count_windows, out, ck, "s", after_write=crash).wait()
+    run = J.start_batch_counts(query(), count_windows, out, ck, "s").wait()
+    rows = J.summed_counts(spark, run, COUNT_SCHEMA, ["n"])
     got = {((r.window_start - T0).total_seconds(), r.predicted_sentiment): r.n for r in rows.collect()}
     assert got == EXPECTED_WINDOWS
 
@@ -249,7 +260,7 @@ def test_line_dedup_collapses_a_hot_copy_group(spark, scratch):
     run = J.start_line_dedup(
         stream_folder(spark, folder, "relay_lines", max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ck", "s"
     ).wait()
-    rows = sorted((r.line_seq, r.line) for r in read_partitions(spark, run.output, "s").collect())
+    rows = sorted((r.line_seq, r.line) for r in read_partitions(spark, run.output, "line_seq bigint, line string", "s").collect())
     assert rows == [(7, "same line"), (8, "other"), (9, "")]
 
 
@@ -265,3 +276,11 @@ def test_monitor_on_json_status_files(spark, scratch, index, model):
     write_batches(spark, parquet_feed, STATUS_SCHEMA, FEED)
     got = sorted(J.session_tally(spark, run.output, run.session_id).collect())
     assert got == sorted(batch_monitor(spark, parquet_feed, index, model).collect())
+
+
+def test_a_subscription_without_matches_gives_empty_results(spark, sf0001):
+    from moodtally.plans import streams
+
+    rows = streams.start_monitoring_for_key(spark, sf0001, "s-none", "qqqzzzneverwritten")
+    assert rows.collect() == []
+    assert streams.start_monitoring_for_key(spark, sf0001, "s-empty", "").collect() == []
