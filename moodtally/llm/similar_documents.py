@@ -20,6 +20,7 @@ shingles and are linked with nothing; so are rows without ``doc_id``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -119,27 +120,31 @@ def _nodes(documents: DataFrame, words: int, percent: int, frequent: dict[int, i
     )
 
 
-def _meetings(nodes: DataFrame) -> DataFrame:
+def _meetings(nodes: DataFrame, percent: int) -> DataFrame:
     """``block_a, block_b, node``: which nodes two blocks bring when they are compared."""
-    index = nodes.select("node", "need", "own", F.posexplode("prefix").alias("at", "shingle"))
+    # Sets of similar documents differ in size by one band at most; the bands are a hair wider against rounding.
+    width = max(-math.log(percent / 100), 1e-6) * 1.0001
+    band = F.floor(F.log("n_shingles") / width).alias("band")
+    index = nodes.select("node", band, "need", "own", F.posexplode("prefix").alias("at", "shingle"))
     shared = index.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
-    index = cut(index.join(shared, "shingle").select("node", "need", (F.col("at") < F.col("own")).alias("own"), "shingle", "n"))
-    home = index.groupBy("node").agg(F.max(F.struct("n", "shingle")).alias("most"))
-    home = home.select("node", F.col("most.shingle").alias("home"), F.col("most.n").alias("n"))
+    index = cut(index.join(shared, "shingle").select("node", "band", "need", (F.col("at") < F.col("own")).alias("own"), "shingle", "n"))
+    home = index.groupBy("node", "band").agg(F.max(F.struct("n", "shingle")).alias("most"))
+    home = home.select("node", "band", F.col("most.shingle").alias("home"), F.col("most.n").alias("n"))
     blocks = home.select(
-        "node", F.xxhash64("home", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK_NODES))).alias("block")
+        "node", F.xxhash64("home", "band", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK_NODES))).alias("block")
     )
     index = index.drop("n").join(blocks, "node")
     meets = (
-        index.groupBy("shingle", "block")
+        index.groupBy("shingle", "block", "band")
         .agg(F.count("*").alias("n"))
         .groupBy("shingle")
-        .agg(F.collect_list(F.struct("block", "n")).alias("others"))
+        .agg(F.collect_list(F.struct("block", "band", "n")).alias("others"))
     )
+    fitting = "filter(others, o -> abs(o.band - band) <= 1 and (o.block <> block or o.n > 1))"
     return (
         index.filter("own")
         .join(meets, "shingle")
-        .select("node", "need", "block", F.explode(F.expr("filter(others, o -> o.block <> block or o.n > 1)")).alias("o"))
+        .select("node", "need", "block", F.explode(F.expr(fitting)).alias("o"))
         .groupBy(F.least("block", "o.block").alias("block_a"), F.greatest("block", "o.block").alias("block_b"), "node")
         .agg(F.count("*").alias("hits"), F.first("need").alias("need"))
         .filter("hits >= need")
@@ -181,11 +186,10 @@ def forest(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tupl
 
 def _links(documents: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """``a, b``: links between nodes, enough to connect every pair that is similar."""
-    meetings = cut(_meetings(nodes))
+    meetings = _meetings(nodes, percent)
     bring = meetings.groupBy("block_a", "block_b").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    meetings = meetings.join(bring, ["block_a", "block_b"])
-    wanted = meetings.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
-    wanted = broadcast_if_small(cut(wanted.select("doc_id").distinct()))
+    meetings = cut(meetings.join(bring, ["block_a", "block_b"]).join(nodes.select("node", "doc_id").distinct(), "node"))
+    wanted = broadcast_if_small(meetings.select("doc_id").distinct())
 
     def with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -196,14 +200,13 @@ def _links(documents: DataFrame, nodes: DataFrame, words: int, percent: int) ->
         documents.select("doc_id", "text")
         .join(wanted, "doc_id", "left_semi")
         .mapInPandas(with_sets, "node long, shingles array<long>")
-        .dropDuplicates(["node"])
     )
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, group = None, []
+        key, group = None, {}  # by node: an id that occurs twice brings its set twice
 
         def found():
-            links = forest(np.array([g[0] for g in group]), [g[1] for g in group], percent) if len(group) > 1 else []
+            links = forest(np.array(list(group)), list(group.values()), percent) if len(group) > 1 else []
             return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
         for batch in batches:
@@ -211,13 +214,13 @@ def _links(documents: DataFrame, nodes: DataFrame, words: int, percent: int) ->
             for a, b, node, shingles in zip(batch.block_a, batch.block_b, batch.node, batch.shingles):
                 if (a, b) != key:
                     out.append(found())
-                    key, group = (a, b), []
-                group.append((node, shingles))
+                    key, group = (a, b), {}
+                group[node] = shingles
             yield pd.concat(out) if out else pd.DataFrame({"a": [], "b": []}, dtype="int64")
         yield found()
 
     return (
-        meetings.join(sets, "node")
+        sets.join(broadcast_if_small(meetings.drop("doc_id")), "node")
         .repartition("block_a", "block_b")
         .sortWithinPartitions("block_a", "block_b")
         .select("block_a", "block_b", "node", "shingles")
@@ -236,17 +239,15 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     frequent = frequent_shingles(documents, words)
     described = cut(_nodes(documents, words, percent, frequent))
     of_nodes = described.filter("node is not null and doc_id is not null")
-    first = cut(
-        of_nodes.groupBy("node").agg(
-            F.min_by(F.struct("doc_id", "need", "own", "prefix"), "doc_id").alias("d")
-        ).select("node", "d.*")
-    )
-    components = connected_components(_links(documents, first, words, percent))
-    named = first.select("node", "doc_id").join(components, "node", "left")
+    # Each set of shingles is looked up once, for the smallest id that has it.
+    first = cut(of_nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    once = of_nodes.join(broadcast_if_small(first), ["node", "doc_id"], "left_semi")
+    components = connected_components(_links(documents, once, words, percent))
+    named = first.join(components, "node", "left")
     named = named.select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(least, "component").select("node", "component_id")
-    return described.join(named, "node", "left").select(
+    return described.drop("need", "own", "prefix").join(named, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "node", "text_hash"
     )
 
