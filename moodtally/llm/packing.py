@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -32,10 +33,12 @@ SENTENCE_CUT = 1
 OTHER_CUT = 16
 # What a sequence shorter than the fixed length costs beside its padding.
 SHORT_SEQUENCE = 8
+# Of several sentences that end within so many tokens, the first end counts.
+SENTENCE_TOKENS = 8
 # Distance of possible cuts inside a long sentence and at the end of a partition.
 STRIDE = 64
 BLOCK_TOKENS = 1_000_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_500_000
 
 _SPACE = "\t-\r \x85\xa0  -     　"
 _SPACE_RUN = re.compile(f" [{_SPACE}]")
@@ -58,18 +61,21 @@ class WordEncoder:
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def encode(self, text: str | None) -> np.ndarray:
-        first, *words = (text or "").split(" ")
         if _SPACE_RUN.search(text or "") or "<|" in (text or ""):
             return np.frombuffer(self._encoded([text])[0], "<u4")
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        if new := list(set(words).difference(self.known)):
-            self.known.update(zip(new, self._encoded([" " + w for w in new])))
-        start = self._encoded([first])[0]
-        return np.frombuffer(start + b"".join(map(self.known.__getitem__, words)), "<u4")
+        words = (text or "").split(" ")
+        words[0] = " " + words[0]  # marks the only word without a space before it
+        new = set(words).difference(self.known)
+        if new:
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+                new = set(words)
+            new = list(new)
+            self.known.update(zip(new, self._encoded([w[1:] if w[:1] == " " else " " + w for w in new])))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -126,6 +132,7 @@ def best_cuts(places: np.ndarray, penalty: np.ndarray, length: int, to_end: bool
 def possible_cuts(ids: np.ndarray, ends: np.ndarray, ends_sentence: np.ndarray, last: bool) -> tuple[np.ndarray, np.ndarray]:
     """Places where ``ids`` may be cut, and the penalty of each; ``ends`` are the ends of documents."""
     sentence = np.flatnonzero(ends_sentence[ids]) + 1
+    sentence = sentence[np.diff(sentence // SENTENCE_TOKENS, prepend=-1) > 0]
     places = np.unique(np.concatenate([[0], sentence, ends]))
     gaps = np.flatnonzero(np.diff(places) > 4 * STRIDE)
     inside = [np.arange(places[g] + STRIDE, places[g + 1], STRIDE) for g in gaps]
