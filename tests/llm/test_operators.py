@@ -125,7 +125,7 @@ def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block"), (None, "/", "block")], "host string, path string, verdict string")
     urls = ["http://b.A.org/xy?q", "http://a.org/y", "http://ba.org/x", "no url", None, "s://org", "x://c.net/#://org/"]
     pages = spark.createDataFrame([(i, u, "mine") for i, u in enumerate(urls)] + [(0, urls[0], "mine")], "page_id int, url string, rule string")
-    got = sorted((r.page_id, r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules, "review").select("page_id", "host", "path", F.coalesce("rule", F.lit("-")), "verdict").collect())
+    got = sorted((r.page_id, r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules, "review").select("page_id", "host", "path", F.coalesce("rule", F.lit("-")).alias("rule"), "verdict").collect())
     assert got[:2] == [(0, "b.a.org", "/xy", "a.org/x", "block")] * 2
     assert [g[3:] for g in got[2:]] == [("org/", "allow"), ("org/", "allow"), ("-", "review"), ("-", "review"), ("-", "review"), ("-", "review")]
 
