@@ -82,7 +82,8 @@ def drop_recurring_lines(documents: DataFrame, least: int = 3) -> DataFrame:
         .select("key", "at", "chars", "leaf", F.xxhash64(F.slice("tokens", 1, OPENING)).alias("opening"))
         .dropDuplicates(["key", "at"])
     )
-    opens_alike = _found_in(narrow, "opening", 2).select("opening", F.lit(1).alias("alike"))
+    # Written first, so that Spark can broadcast it or split the rows of a very common opening.
+    opens_alike = broadcast_if_small(cut(_found_in(narrow, "opening", 2).select("opening", F.lit(1).alias("alike"))))
     copies = (
         narrow.join(opens_alike, "opening", "left")
         .groupBy("key")
@@ -110,7 +111,7 @@ def drop_recurring_lines(documents: DataFrame, least: int = 3) -> DataFrame:
         .select("template")
     )
     drops = (
-        found.join(recurring, "template")
+        found.join(broadcast_if_small(cut(recurring)), "template")
         .dropDuplicates(["key", "at"])
         .groupBy("key")
         .agg(F.collect_list("at").alias(dropped), F.sum("chars").alias("chars"), F.first("total").alias("total"))
