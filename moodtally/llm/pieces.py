@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -27,7 +28,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-CACHED_WORDS = 600_000
+# Words kept in each of two generations, and pairs of pieces whose fit is kept.
+CACHED_WORDS = 150_000
+CACHED_PAIRS = 250_000
+# Documents whose ids a worker hands back at a time.
+SLICE = 1_000
 _NEVER = -float("inf")
 _WORD = re.compile(" +[^ ]*")
 
@@ -55,8 +60,9 @@ class PieceCodec:
                 self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
         self.lowest = min(self.scores.values(), default=0.0) - 10
-        self.fits = lru_cache(1_000_000)(self._fits)
+        self.fits = lru_cache(CACHED_PAIRS)(self._fits)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         values = {i: bytes([b]) for b, i in self.bytes.items()}
         self.texts = [values.get(i, p.replace(SPACE, " ").encode()) for i, p in enumerate(self.pieces)]
 
@@ -123,9 +129,9 @@ class PieceCodec:
         else:
             words = [SPACE + w for w in words]
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         for word in set(words).difference(self.known):
-            self.known[word] = self._word(word)
+            self.known[word] = self.older.get(word) or self._word(word)
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -152,10 +158,13 @@ def encode_documents(documents: DataFrame, model: str, bpe: bool = True) -> Data
     """
 
     @F.pandas_udf("ids array<int>, exact boolean")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(model, bpe)
-        ids = [own.encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "exact": [own.decode(i) == (t or "") for i, t in zip(ids, texts)]})
+        for batch in batches:
+            for at in range(0, len(batch), SLICE):
+                texts = batch.iloc[at : at + SLICE]
+                ids = [own.encode(t) for t in texts]
+                yield pd.DataFrame({"ids": ids, "exact": [own.decode(i) == (t or "") for i, t in zip(ids, texts)]})
 
     return documents.select("doc_id", encoded("text").alias("e")).select("doc_id", "e.ids", "e.exact")
 
