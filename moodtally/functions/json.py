@@ -15,6 +15,21 @@ COUNT_ROW = T.StructType(
 )
 
 
+# A window's class count as the result store takes it.
+WINDOW_COUNT = T.StructType(
+    [
+        T.StructField("predictedSentiment", T.StringType()),
+        T.StructField("count(predictedSentiment)", T.LongType()),
+    ]
+)
+
+
+def window_count_record(name: str, count: str):
+    """A class name and its count as one compact JSON object."""
+    values = [F.col(c).alias(f.name) for c, f in zip((name, count), WINDOW_COUNT.fields)]
+    return F.to_json(F.struct(*values))
+
+
 def counts_to_json(df: DataFrame, columns=("key", "predicted_sentiment", "n")) -> DataFrame:
     """One compact JSON object per count row, in column ``json``."""
     return df.select(F.to_json(F.struct(*columns)).alias("json"))

@@ -30,11 +30,12 @@ from pyspark.ml.feature import (
     StringIndexerModel,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtally.functions.text import TOKEN_PATTERN
 from moodtally.operators.features import fit_vocabulary, index_labels
+from moodtally.session import path_exists
 
 TEXT_COL = "content"
 WORDS = "mt_words"
@@ -214,5 +215,10 @@ def save(model: PipelineModel, path: str, overwrite: bool = False) -> None:
     writer.save(path)
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a whole model: the decoder is written last."""
+    return path_exists(spark, f"{path}/stages/*_IndexToString_*/metadata/_SUCCESS")
+
+
 def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)

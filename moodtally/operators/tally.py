@@ -48,6 +48,12 @@ def stale_keys(store: DataFrame, requested_keys: DataFrame) -> DataFrame:
     return totals.select("key", "n_classes", "total")
 
 
+def without_replays(batches: DataFrame) -> DataFrame:
+    """Batch counts, each once: a batch that ran again left the same rows again."""
+    once = batches.groupBy("session_id", "batch_id", "key", "sentiment").agg(F.max("n").alias("n"))
+    return once.select("session_id", "key", "sentiment", "n")
+
+
 def merge_tallies(*tallies: DataFrame) -> DataFrame:
     """Add tallies ``(key, sentiment, n)``; a missing side counts as 0."""
     rows = tallies[0].select("key", "sentiment", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))

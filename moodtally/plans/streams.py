@@ -14,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtally.functions.json import WINDOW_COUNT, window_count_record
 from moodtally.operators import posts as P
 from moodtally.operators import tally as TL
 from moodtally.plans import feed, training
-from moodtally.session import run_dir
+from moodtally.session import modified_at, run_dir, stable_dir
 from moodtally.sources import tally_store as TS
-from moodtally.sources.tables import read_table, stream_table
+from moodtally.sources.lines import read_lines
+from moodtally.sources.tables import read_table, stream_table, table_path
 from moodtally.streaming import jobs as J
 from moodtally.streaming.sinks import exists, read_partitions
 
@@ -190,17 +192,24 @@ def dedup_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def relay_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producer: every delivery's cleaned text written as LF-terminated lines,
     read back with LF as the only separator."""
+    return read_lines(spark, _relay(spark, data_dir), stream=False).select(F.col("line").alias("content"))
+
+
+def _relay(spark: SparkSession, data_dir: str) -> str:
+    """Write the feed's texts as lines; returns their folder."""
     base = run_dir(spark, "relay")
-    J.start_file_sink(
-        J.status_lines(stream_table(spark, data_dir, "statuses")),
-        f"{base}/lines",
-        f"{base}/checkpoint",
-        fmt="text",
-        lineSep="\n",
-    ).wait()
-    return spark.read.option("lineSep", "\n").text(f"{base}/lines").select(
-        F.col("value").alias("content")
-    )
+    lines = J.status_lines(_stream(spark, data_dir, "statuses"))
+    J.start_file_sink(lines, f"{base}/lines", f"{base}/checkpoint", fmt="text", lineSep="\n").wait()
+    return f"{base}/lines"
+
+
+def classify_relayed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole relay: the feed's texts written as lines, read back as a
+    stream, classified and counted per predicted class."""
+    model = training.load_or_train(spark, data_dir)
+    lines = read_lines(spark, _relay(spark, data_dir))
+    count = lambda batch: J.running_class_totals(batch, model)
+    return _counts(spark, "relayed", lines, count, "predicted_sentiment string, n bigint")
 
 
 # ---------------------------------------------------------------- lines
@@ -229,6 +238,17 @@ def window_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts(spark, "class-windows", _stream(spark, data_dir, "relay_lines"), count, _CLASS_WINDOW)
 
 
+def publish_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's class counts written as JSON records, and read back as counts."""
+    path = f"{run_dir(spark, 'window-records')}/records"
+    windows = window_sentiment_counts(spark, data_dir)
+    windows.select("window_start", window_count_record("predicted_sentiment", "n").alias("record")).write.json(path)
+    stored = spark.read.schema("window_start timestamp, record string").json(path)
+    read = stored.withColumn("r", F.from_json("record", WINDOW_COUNT))
+    name, count = (F.col("r").getField(f.name) for f in WINDOW_COUNT.fields)
+    return read.select("window_start", "record", name.alias("predicted_sentiment"), count.alias("n"))
+
+
 def tumbling_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted classes of relay lines per 10 s arrival interval (streaming)."""
     model = training.load_or_train(spark, data_dir)
@@ -293,12 +313,35 @@ def _store_root(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
+def _kept_store(spark: SparkSession, data_dir: str) -> str:
+    """The store made from the stored tallies as they are now."""
+    changed = modified_at(spark, table_path(data_dir, "tally_store"))
+    root = stable_dir(spark, "tally-store", training.data_id(data_dir), str(changed))
+    if TS.current_version(spark, root) is None:
+        TS.publish(spark, TL.stored_tallies(feed.tally_store(spark, data_dir)), root)
+    return root
+
+
+def tally_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored tallies after the batches of all finished sessions are folded in.
+
+    Batches of sessions that still run stay as they are.
+    """
+    root = _store_root(spark, data_dir)
+    finished = read_table(spark, data_dir, "tally_sessions").where("ended_at is not null").select("session_id")
+    batches = read_table(spark, data_dir, "tally_batches").join(finished, "session_id", "left_semi")
+    TS.merge_sessions(spark, root, TL.without_replays(batches))
+    return TS.read_current(spark, root).select("key", "sentiment", "n")
+
+
 def tally_lookup_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested key's stored tally as one JSON object ({} if none).
 
-    Only the buckets of the requested keys are read.
+    Only the buckets of the requested keys are read.  The store is made from
+    the table of stored tallies when that is new or has changed; later
+    lookups write nothing.
     """
-    root = _store_root(spark, data_dir)
+    root = _kept_store(spark, data_dir)
     requested = read_table(spark, data_dir, "subscriptions").select("key").distinct()
     wanted = TS.lookup_many(spark, root, requested)
     return TL.tally_json(wanted.select("key", "sentiment", "n"), requested)
@@ -307,14 +350,14 @@ def tally_lookup_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_session(spark: SparkSession, store_root: str, tally_path: str, session_id: str) -> str | None:
     """Add one monitoring session's totals into the store as a new version.
 
-    A session that wrote no tally leaves the store as it is.
+    A session that wrote no tally, or that the store already holds, adds nothing.
     """
     if not exists(spark, tally_path):
         return TS.current_version(spark, store_root)
     totals = J.session_tally(spark, tally_path, session_id).withColumnRenamed(
         "predicted_sentiment", "sentiment"
     )
-    return TS.merge_into(spark, store_root, totals)
+    return TS.merge_sessions(spark, store_root, totals.withColumn("session_id", F.lit(session_id)))
 
 
 def merged_store(spark: SparkSession, data_dir: str) -> DataFrame:

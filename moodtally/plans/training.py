@@ -20,8 +20,8 @@ from moodtally.operators import features as FE
 from moodtally.operators import metrics as M
 from moodtally.operators import naive_bayes as NB
 from moodtally.operators import reports as R
-from moodtally.session import modified_at, path_exists, run_dir, stable_dir, write_table
-from moodtally.sources.tables import read_table
+from moodtally.session import modified_at, run_dir, stable_dir, write_table
+from moodtally.sources.tables import read_corpus_csv, read_table
 
 VOCAB_SIZE = 10000
 MIN_DF = 5
@@ -196,19 +196,24 @@ def fit_model(split_df: DataFrame) -> NB.FittedModel:
     return NB.fit(train, "content", "sentiment", VOCAB_SIZE, MIN_DF, SMOOTHING)
 
 
+def data_id(data_dir: str) -> str:
+    """The same name for a data folder whatever the working directory."""
+    return data_dir if "://" in data_dir else os.path.abspath(data_dir)
+
+
 def model_path_for(spark: SparkSession, data_dir: str) -> str:
     """The saved-model folder the streaming jobs use for one data folder."""
-    return stable_dir(spark, "models", data_dir if "://" in data_dir else os.path.abspath(data_dir))
+    return stable_dir(spark, "models", data_id(data_dir))
 
 
 def load_or_train(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:
-    """Load the model saved at ``model_path``; train and save it if absent.
+    """Load the model saved at ``model_path``; train and save it if absent or incomplete.
 
     A saved model is used as it is, even if the corpus has changed since.
     """
     path = model_path or model_path_for(spark, data_dir)
-    if not path_exists(spark, f"{path}/metadata"):
-        NB.save(fit_model(split_corpus(spark, data_dir)).model, path)
+    if not NB.is_saved(spark, path):
+        NB.save(fit_model(split_corpus(spark, data_dir)).model, path, overwrite=True)
     # The time tells a model that was replaced since from the one in memory.
     key = (spark.sparkContext.applicationId, path, modified_at(spark, f"{path}/metadata"))
     if key not in _MODELS:
@@ -338,6 +343,13 @@ def train_emotion_model(spark: SparkSession, data_dir: str, model_path: str | No
     return summary
 
 
+def train_from_csv(spark: SparkSession, csv_path: str, model_path: str | None = None) -> DataFrame:
+    """The whole training job on a labelled corpus kept as CSV."""
+    rows = C.clean_corpus(read_corpus_csv(spark, csv_path))
+    split = C.assign_split(rows, "tweet_id", SPLIT_SEED, TRAIN_PERCENT)
+    return train_and_report(spark, split, model_path or run_dir(spark, "trained"))[0]
+
+
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save to a new path, load back and score the test split with the copy."""
     path = run_dir(spark, "saved")

@@ -93,11 +93,11 @@ def write_table(spark: SparkSession, df, name: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local or Hadoop)."""
+    """True when ``path``, which may hold wildcards, exists on its file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return bool(fs.globStatus(hpath))
 
 
 def modified_at(spark: SparkSession, path: str) -> int:

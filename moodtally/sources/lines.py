@@ -23,7 +23,7 @@ def read_lines(
     stream: bool = True,
     **options,
 ) -> DataFrame:
-    """Lines as ``content`` with an arrival time ``ts``.
+    """Lines as ``line`` with the time they ``arrived_at``, as the stream jobs take them.
 
     For ``text`` the separator is LF only.  Sources without a time column get
     the processing time of their micro-batch.
@@ -35,13 +35,8 @@ def read_lines(
     for k, v in options.items():
         reader = reader.option(k, v)
     df = reader.load(path) if path is not None else reader.load()
-    return as_posts(df)
-
-
-def as_posts(lines: DataFrame, value_col: str = "value", ts_col: str = "timestamp") -> DataFrame:
-    """Name a raw line ``content``; keep the source's time as ``ts`` if any."""
-    ts = F.col(ts_col) if ts_col in lines.columns else F.current_timestamp()
-    return lines.select(F.col(value_col).alias("content"), ts.alias("ts"))
+    arrived = F.col("timestamp") if "timestamp" in df.columns else F.current_timestamp()
+    return df.select(F.col("value").alias("line"), arrived.alias("arrived_at"))
 
 
 def write_lines(df: DataFrame, path: str, content_col: str = "content", mode: str = "append") -> None:

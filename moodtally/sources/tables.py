@@ -76,6 +76,26 @@ TALLY_STORE_SCHEMA = T.StructType(
     ]
 )
 
+# Monitoring sessions; one that still runs has no end.
+TALLY_SESSIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("session_id", T.LongType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("ended_at", T.TimestampType()),
+    ]
+)
+
+# What each batch of a session counted.
+TALLY_BATCHES_SCHEMA = T.StructType(
+    [
+        T.StructField("session_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("sentiment", T.StringType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+
 SCHEMAS = {
     "statuses": STATUS_SCHEMA,
     "emotion_corpus": CORPUS_SCHEMA,
@@ -83,6 +103,8 @@ SCHEMAS = {
     "relay_lines": LINES_SCHEMA,
     "subscriptions": SUBSCRIPTIONS_SCHEMA,
     "tally_store": TALLY_STORE_SCHEMA,
+    "tally_sessions": TALLY_SESSIONS_SCHEMA,
+    "tally_batches": TALLY_BATCHES_SCHEMA,
 }
 
 
@@ -114,17 +136,26 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def read_corpus_csv(spark: SparkSession, path: str, schema=CORPUS_SCHEMA) -> DataFrame:
+# Spark reads a missing CSV field as this text and then as null.  With its
+# default, the empty text, quoted empty texts would become null too.
+NO_VALUE = "\0"
+
+
+def read_corpus_csv(spark: SparkSession, path: str, schema=CORPUS_SCHEMA, multi_line: bool = True) -> DataFrame:
     """Read a labelled corpus kept as CSV with a header row.
 
     Quoted fields may span lines and use doubled quotes for a literal quote,
-    as spreadsheet exports write them.
+    as spreadsheet exports write them; ``""`` is an empty text and nothing at
+    all is null.  A file with fields that span lines is read by one task, so
+    keep a large corpus in many files, or set ``multi_line`` to False if no
+    field spans lines.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
+        .option("nullValue", NO_VALUE)
         .csv(path)
     )
 

@@ -2,12 +2,15 @@
 
 Layout under ``root``::
 
-    v-<stamp>-<id>-b<buckets>/bucket=<b>/part-*.parquet   one folder per version
-    _published/v-<stamp>-<id>-b<buckets>                    an empty marker per version
+    v-<id>-b<buckets>/bucket=<b>/part-*.parquet   one folder per version
+    _folded/v-<id>-b<buckets>/part-*.parquet      sessions that the version holds
+    _published/<number>                           names the folder of that version
 
 A version's data is written completely before its marker is created, and
 readers use the newest marker, so a reader sees either the old or the new
-table, never half of a write.
+table, never half of a write.  A marker can be created only once: of two
+merges that started from the same version, one publishes the next number and
+the other starts again from it, so neither is lost.
 
 Rows are partitioned by ``bucket = pmod(xxhash64(key), buckets)``, with the
 bucket count sized to the table (about 200,000 rows each), and sorted by key
@@ -20,13 +23,19 @@ table size rather than to the number of keys.
 
 from __future__ import annotations
 
-import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtally.operators.joins import broadcast_if_small
+from moodtally.operators.tally import merge_tallies
+from moodtally.session import path_exists
+
 MARKERS = "_published"
+FOLDED = "_folded"
+MERGE_ATTEMPTS = 10
 ROWS_PER_BUCKET = 200_000
 MAX_BUCKETS = 4096
 
@@ -48,46 +57,85 @@ def bucket_count(rows: int) -> int:
     return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
 
 
-def publish(spark: SparkSession, df: DataFrame, root: str, buckets: int | None = None) -> str:
+class VersionConflict(Exception):
+    """Someone else published the version that was to be the next one."""
+
+
+def _announce(spark: SparkSession, root: str, number: int, version: str) -> None:
+    """Make ``version`` the current one, unless its number is taken."""
+    marker, fs = _fs(spark, f"{root}/{MARKERS}/{number:012d}")
+    try:
+        out = fs.create(marker, False)
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            raise VersionConflict(f"version {number} of {root} exists") from error
+        raise
+    out.writeBytes(version)
+    out.close()
+
+
+def publish(
+    spark: SparkSession,
+    df: DataFrame,
+    root: str,
+    buckets: int | None = None,
+    sessions: DataFrame | None = None,
+    number: int | None = None,
+) -> str:
     """Write ``df`` (with a ``key`` column) as a new version; return its path.
 
     Without ``buckets`` the count follows the table size, so a small store is
     not split into many tiny files and a large one keeps buckets moderate.
+    ``sessions`` (``session_id``) are those whose counts the version holds.
+    ``number`` is the version's number; without it, the next one.
     """
-    if buckets is None:
-        df = df.persist()
-        buckets = bucket_count(df.count())
-    version = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}-b{buckets}"
-    path = f"{root}/{version}"
-    (
-        df.withColumn("bucket", bucket_of("key", buckets))
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", "key")
-        .write.partitionBy("bucket")
-        .parquet(path)
-    )
-    marker, fs = _fs(spark, f"{root}/{MARKERS}/{version}")
-    fs.create(marker, False).close()
-    df.unpersist()
+    number = number or newest(spark, root)[0] + 1
+    df = df.persist()
+    try:
+        buckets = buckets or bucket_count(df.count())
+        version = f"v-{uuid.uuid4().hex}-b{buckets}"
+        path = f"{root}/{version}"
+        (
+            df.withColumn("bucket", bucket_of("key", buckets))
+            .repartition("bucket")
+            .sortWithinPartitions("bucket", "key")
+            .write.partitionBy("bucket")
+            .parquet(path)
+        )
+    finally:
+        df.unpersist()
+    if sessions is not None:
+        sessions.write.parquet(f"{root}/{FOLDED}/{version}")
+    _announce(spark, root, number, version)
     return path
 
 
+def newest(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """Number and path of the newest published version, or 0 and None."""
+    markers, fs = _fs(spark, f"{root}/{MARKERS}")
+    # A marker without a name in it is still being written.
+    found = [s.getPath() for s in fs.listStatus(markers) if s.getLen()] if fs.exists(markers) else []
+    if not found:
+        return 0, None
+    last = max(found, key=lambda path: path.getName())
+    stream = fs.open(last)
+    version = stream.readLine()
+    stream.close()
+    return int(last.getName()), f"{root}/{version}"
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest published version, or None."""
-    markers, fs = _fs(spark, f"{root}/{MARKERS}")
-    if not fs.exists(markers):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(markers))
-    return f"{root}/{names[-1]}" if names else None
+    return newest(spark, root)[1]
 
 
 def buckets_of_version(path: str) -> int:
     return int(path.rsplit("-b", 1)[1])
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The newest published version (with its ``bucket`` column)."""
-    path = current_version(spark, root)
+def read_current(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The newest published version, or that at ``path`` (with its ``bucket`` column)."""
+    path = path or current_version(spark, root)
     if path is None:
         raise FileNotFoundError(f"no published version under {root}")
     return spark.read.option("basePath", path).parquet(path)
@@ -114,24 +162,40 @@ def lookup_many(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
     table = spark.read.option("basePath", path).parquet(path)
     wanted = keys.select("key").distinct().withColumn("bucket", bucket_of("key", buckets))
     needed = [r.bucket for r in wanted.select("bucket").distinct().collect()]
-    from moodtally.operators.joins import broadcast_if_small
-
     pruned = table.where(F.col("bucket").isin(needed))
     return pruned.join(broadcast_if_small(wanted), ["bucket", "key"], "left_semi")
 
 
-def merge_into(spark: SparkSession, root: str, rows: DataFrame, buckets: int | None = None) -> str:
-    """Add ``rows`` (key, sentiment, n) into the store as a new version.
+def folded_sessions(spark: SparkSession, root: str, path: str | None) -> DataFrame:
+    """Ids of the sessions whose counts the version at ``path`` holds."""
+    folder = f"{root}/{FOLDED}/{path.rsplit('/', 1)[1]}" if path else None
+    if folder is None or not path_exists(spark, folder):
+        return spark.createDataFrame([], "session_id string")
+    return spark.read.schema("session_id string").parquet(folder)
+
+
+def merge_sessions(spark: SparkSession, root: str, rows: DataFrame, buckets: int | None = None) -> str:
+    """Add the counts of finished sessions (session_id, key, sentiment, n) to
+    the store as a new version; return its path.
 
     Counts of the same (key, sentiment) add up, new classes are inserted and
-    untouched ones kept; the previous version stays readable until the new
-    one is published.  Returns the new version's path.
+    untouched ones kept; the previous version stays readable.  A session that
+    the store already holds adds nothing.
     """
-    from moodtally.operators.tally import merge_tallies
+    rows = rows.withColumn("session_id", F.col("session_id").cast("string"))
+    for _ in range(MERGE_ATTEMPTS):
+        number, path = newest(spark, root)
+        held = folded_sessions(spark, root, path)
+        new = rows.join(held, "session_id", "left_anti")
+        stored = [read_current(spark, root, path).select("key", "sentiment", "n")] if path else []
+        sessions = held.unionByName(new.select("session_id").distinct())
+        try:
+            return publish(spark, merge_tallies(*stored, new), root, buckets, sessions, number + 1)
+        except VersionConflict:
+            continue
+    raise VersionConflict(f"{root} changed during each of {MERGE_ATTEMPTS} merges")
 
-    path = current_version(spark, root)
-    if path is None:
-        merged = merge_tallies(rows)
-    else:
-        merged = merge_tallies(read_current(spark, root).select("key", "sentiment", "n"), rows)
-    return publish(spark, merged, root, buckets)
+
+def merge_into(spark: SparkSession, root: str, rows: DataFrame, buckets: int | None = None) -> str:
+    """Add ``rows`` (key, sentiment, n) to the store as a session of their own."""
+    return merge_sessions(spark, root, rows.withColumn("session_id", F.lit(uuid.uuid4().hex)), buckets)

@@ -12,7 +12,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("statuses", "emotion_corpus", "corpus_additions", "relay_lines", "subscriptions", "tally_store")
+TABLES = ("statuses", "emotion_corpus", "corpus_additions", "relay_lines", "subscriptions", "tally_store",
+          "tally_sessions", "tally_batches")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
