@@ -71,17 +71,10 @@ def bag_of_words(
 ) -> DataFrame:
     """One row per (input row, known term) with the term's raw count.
 
-    Rows get a transient id so repeated input rows stay separate.  The
-    vocabulary is bounded by its size parameter and is broadcast; the only
-    shuffle is the per-row count, whose partial aggregation already finishes
-    map-side because all tokens of a row live in one partition.
+    Each row's terms are counted within the row, so nothing is shuffled.
     """
-    rows = df.select(*keys, words_col).withColumn("_row", F.monotonically_increasing_id())
-    tokens = rows.select("_row", *keys, F.explode(words_col).alias("term"))
+    terms = df.select(*keys, words_col, F.explode(F.array_distinct(words_col)).alias("term"))
     # The vocabulary is a fit_vocabulary result: at most ``size`` rows.
-    known = tokens.join(
-        F.broadcast(vocabulary.select("term", "term_index")), "term", "inner"
-    )
-    return known.groupBy("_row", *keys, "term_index").agg(
-        F.count(F.lit(1)).alias("n")
-    ).drop("_row")
+    known = terms.join(F.broadcast(vocabulary.select("term", "term_index")), "term")
+    others = F.array_remove(words_col, F.col("term"))
+    return known.select(*keys, "term_index", (F.size(words_col) - F.size(others)).cast("bigint").alias("n"))

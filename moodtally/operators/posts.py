@@ -59,6 +59,22 @@ def first_deliveries(statuses: DataFrame) -> DataFrame:
     return statuses.groupBy("status_id").agg(first.alias("f")).select("status_id", "f.*")
 
 
+def once_each(posts: DataFrame) -> DataFrame:
+    """``posts`` with a ``weight`` to sum, so that each status counts once, by
+    its first delivery.
+
+    Few statuses are delivered again.  All deliveries weigh 1; those of
+    repeated statuses are taken away again (-1) and their first ones added, so
+    only the texts of repeated statuses are shuffled.
+    """
+    copies = posts.groupBy("status_id").agg(F.count(F.lit(1)).alias("copies"))
+    repeated = broadcast_if_small(copies.where("copies > 1").select("status_id"))
+    again = posts.join(repeated, "status_id", "left_semi").select(*posts.columns)
+    firsts = first_deliveries(again).select(*posts.columns)
+    weighted = [df.withColumn("weight", F.lit(w)) for df, w in ((posts, 1), (again, -1), (firsts, 1))]
+    return weighted[0].unionByName(weighted[1]).unionByName(weighted[2])
+
+
 def subscription_terms(subscriptions: DataFrame) -> DataFrame:
     """Per key: the sorted distinct tokens of all its non-null queries.
 

@@ -50,12 +50,15 @@ def length_quantiles(
     return df.groupBy(group_col).agg(F.count(F.lit(1)).alias("n_posts"), q.alias("q"))
 
 
-def top_terms(tokens: DataFrame, term_col: str = "term", k: int = 20) -> DataFrame:
-    """The ``k`` most frequent terms with counts, rank 1..k (ties by term)."""
+def top_terms(tokens: DataFrame, term_col: str = "term", k: int = 20, count=None) -> DataFrame:
+    """The ``k`` most frequent terms with counts, rank 1..k (ties by term).
+
+    ``count`` is the aggregate to rank by, by default the number of rows.
+    """
     from pyspark.sql import Window
 
-    counts = tokens.groupBy(term_col).agg(F.count(F.lit(1)).alias("n_est"))
-    top = counts.orderBy(F.desc("n_est"), F.asc(term_col)).limit(k)
+    counts = tokens.groupBy(term_col).agg((F.count(F.lit(1)) if count is None else count).alias("n_est"))
+    top = counts.where("n_est > 0").orderBy(F.desc("n_est"), F.asc(term_col)).limit(k)
     order = Window.orderBy(F.desc("n_est"), F.asc(term_col))
     return top.select(
         F.row_number().over(order).cast("int").alias("rank"),

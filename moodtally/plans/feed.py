@@ -364,10 +364,43 @@ def approx_content_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter tokens of the distinct statuses (each status once)."""
-    posts = deliveries(spark, data_dir).select("status_id", "received_at", "content")
-    firsts = posts.groupBy("status_id").agg(F.min_by("content", "received_at").alias("content"))
-    tokens = firsts.select(F.explode(tokenize("content")).alias("term"))
-    return SK.top_terms(tokens, "term", 20)
+    posts = P.once_each(deliveries(spark, data_dir).select("status_id", "received_at", "content"))
+    tokens = posts.select(F.explode(tokenize("content")).alias("term"), "weight")
+    return SK.top_terms(tokens, "term", 20, F.sum("weight"))
+
+
+def key_sentiment_drivers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per subscription key and predicted class, the ``k`` words that pushed
+    the key's posts most towards the class.
+
+    A word's drive is its count times how much likelier it is in the class
+    than in the whole training text.
+    """
+    model = training.load_or_train(spark, data_dir)
+    posts = P.once_each(deliveries(spark, data_dir).select("status_id", "received_at", "content"))
+    routed = P.route(posts, P.term_index(subscription_terms(spark, data_dir)), keep_tokens=True)
+    scored = NB.score(model, routed, words_col="tokens")
+    vocabulary = training.fit_vocabulary(spark, data_dir)
+    everything = Window.partitionBy()
+    overall = F.log((F.col("total_count") + 1) / (F.sum("total_count").over(everything) + F.count("*").over(everything)))
+    likelihoods = training.nb_term_likelihoods(spark, data_dir).select(
+        F.col("sentiment").alias("predicted_sentiment"), "term", "log_likelihood"
+    )
+    # One row per class and term of the vocabulary, which has a fixed size.
+    pushes = likelihoods.join(F.broadcast(vocabulary.select("term", overall.alias("overall"))), "term").select(
+        "predicted_sentiment", "term", (F.col("log_likelihood") - F.col("overall")).alias("push")
+    )
+    counts = (
+        scored.select("key", "predicted_sentiment", F.explode("tokens").alias("term"), "weight")
+        .join(F.broadcast(vocabulary.select("term")), "term")
+        .groupBy("key", "predicted_sentiment", "term")
+        .agg(F.sum("weight").alias("n"))
+    )
+    drives = counts.join(F.broadcast(pushes), ["predicted_sentiment", "term"]).withColumn("drive", F.col("n") * F.col("push"))
+    rounded = F.round("drive", 6)
+    order = Window.partitionBy("key", "predicted_sentiment").orderBy(rounded.desc(), "term")
+    ranked = drives.where(rounded > 0).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("key", "predicted_sentiment", "rank", "term", "n", "drive")
 
 
 # ---------------------------------------------------------------- tallies

@@ -352,7 +352,7 @@ def test_text_lines_split_on_line_feed_only(spark, tmp_path):
     out = str(tmp_path / "lines")
     write_lines(posts, out)
     back = read_lines(spark, out, stream=False)
-    assert sorted(r.content for r in back.collect()) == ["", "one\rtwo", "three"]
+    assert sorted(r.line for r in back.collect()) == ["", "one\rtwo", "three"]
 
 
 def test_statuses_from_json_records(spark):
@@ -505,3 +505,73 @@ def test_tally_lookup_pushes_the_key_filter(spark, scratch):
     TS.publish(spark, table, scratch)
     plan = TS.lookup(spark, scratch, "k3")._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(key,k3)" in plan
+
+
+def test_a_session_folded_twice_counts_once(spark, scratch):
+    from moodtally.sources import tally_store as TS
+
+    schema = "session_id long, key string, sentiment string, n long"
+    first = spark.createDataFrame([(1, "k1", "love", 2), (1, "k1", "hate", 1)], schema)
+    more = spark.createDataFrame([(1, "k1", "love", 2), (2, "k1", "love", 5)], schema)
+    for rows in (first, first, more, more):
+        TS.merge_sessions(spark, scratch, rows)
+    got = sorted((r.key, r.sentiment, r.n) for r in TS.read_current(spark, scratch).collect())
+    assert got == [("k1", "hate", 1), ("k1", "love", 7)]
+
+
+def test_a_merge_overtaken_by_another_starts_again(spark, scratch, monkeypatch):
+    from moodtally.sources import tally_store as TS
+
+    schema = "session_id long, key string, sentiment string, n long"
+    mine, theirs = (spark.createDataFrame([(i, "k", "love", i)], schema) for i in (1, 10))
+    TS.merge_sessions(spark, scratch, spark.createDataFrame([(100, "k", "love", 100)], schema))
+    publish, waiting = TS.publish, [theirs]
+
+    def publish_after_the_other(*args, **kwargs):
+        if waiting:
+            TS.merge_sessions(spark, scratch, waiting.pop())
+        return publish(*args, **kwargs)
+
+    monkeypatch.setattr(TS, "publish", publish_after_the_other)
+    TS.merge_sessions(spark, scratch, mine)
+    assert TS.read_current(spark, scratch).first().n == 111
+
+
+def test_replayed_batches_count_once(spark):
+    rows = [(1, 0, "k", "love", 3), (1, 0, "k", "love", 3), (1, 1, "k", "love", 3), (2, 0, "k", "love", 4)]
+    batches = spark.createDataFrame(rows, "session_id long, batch_id long, key string, sentiment string, n long")
+    assert sorted(r.n for r in TL.without_replays(batches).collect()) == [3, 3, 4]
+
+
+def test_an_interrupted_save_is_trained_again(spark, sf0001, scratch):
+    whole = training.load_or_train(spark, sf0001, scratch + "/whole")
+    # What a save that ended early leaves behind.
+    spark.read.text(scratch + "/whole/metadata").write.text(scratch + "/half/metadata")
+    assert not NB.is_saved(spark, scratch + "/half")
+    again = training.load_or_train(spark, sf0001, scratch + "/half")
+    assert NB.is_saved(spark, scratch + "/half")
+    assert NB.model_vocabulary(again) == NB.model_vocabulary(whole)
+
+
+def test_each_status_weighs_once_by_its_first_delivery(spark):
+    rows = [(1, 10, "a b"), (1, 20, "a c"), (1, 10, "a b"), (2, 5, "a a"), (3, 7, None), (3, 8, "z")]
+    posts = spark.createDataFrame(rows, "status_id long, received_at long, content string")
+    terms = P.once_each(posts).select(F.explode(tokenize("content")).alias("term"), "weight")
+    sums = terms.groupBy("term").agg(F.sum("weight").alias("n")).where("n != 0")
+    assert {r.term: r.n for r in sums.collect()} == {"a": 3, "b": 1}
+
+
+def test_bag_of_words_shuffles_nothing(spark):
+    rows = spark.createDataFrame([(1, ["a", "b", "a"]), (1, ["a", "b", "a"]), (2, []), (3, ["zz"])], "id long, words array<string>")
+    vocabulary = spark.createDataFrame([("a", 0), ("b", 1)], "term string, term_index int")
+    bags = FE.bag_of_words(rows, vocabulary, ["id"])
+    assert sorted((r.id, r.term_index, r.n) for r in bags.collect()) == [(1, 0, 2), (1, 0, 2), (1, 1, 1), (1, 1, 1)]
+    assert "hashpartitioning" not in bags._jdf.queryExecution().executedPlan().toString()
+
+
+def test_csv_keeps_empty_texts_nulls_and_line_breaks(spark, tmp_path):
+    # Made-up posts with everything that CSV has to quote.
+    text = 'tweet_id,sentiment,author,content\n1,love," a ","x, ""y"" \\ \r\n z\r"\n2,,"","\\"\n3,"",b,\n'
+    (tmp_path / "corpus.csv").write_bytes(text.encode())
+    got = sorted(tuple(r) for r in read_corpus_csv(spark, str(tmp_path / "corpus.csv")).collect())
+    assert got == [(1, "love", " a ", 'x, "y" \\ \r\n z\r'), (2, None, "", "\\"), (3, "", "b", None)]

@@ -48,7 +48,8 @@ ODD_NAMES = [
     "approx_top_terms", "approx_distinct_authors_per_key", "event_time_window_counts", "key_window_match_counts",
     "stream_match_counts", "top_posting_users", "key_hourly_matches", "class_drift_by_day",
     "top_confident_per_class", "top_per_class_vector_order", "predictions_for_class", "fit_vocabulary",
-    "nb_term_likelihoods", "relay_status_lines", "window_sentiment_counts", "merge_session_into_store",
+    "nb_term_likelihoods", "relay_status_lines", "classify_relayed_feed", "publish_window_counts",
+    "tally_store_compaction", "key_sentiment_drivers", "window_sentiment_counts", "merge_session_into_store",
 ]
 
 

@@ -47,3 +47,26 @@ def test_retrain_equals_training_on_the_union(spark, sf0001):
     fitted = training.fit_model(union)
     assert retrained.labels == fitted.labels
     assert retrained.vocabulary_size == len(NB.model_vocabulary(fitted.model))
+
+
+def test_the_better_model_is_in_use(spark, sf0001, scratch):
+    from moodtally.plans import retraining
+
+    better = retraining.promote_retrained_model(spark, sf0001, scratch).orderBy("model").collect()
+    assert sum(r.in_use for r in better) == 1
+    assert len({r.n_test for r in better}) == 1
+    in_use = {r.model: r.in_use for r in better}
+    assert in_use["candidate"] == (round(better[0].weighted_f1, 6) >= round(better[1].weighted_f1, 6))
+
+
+def test_tallies_of_both_models_count_the_same_deliveries(spark, sf0001):
+    from moodtally.plans import retraining, streams
+
+    tallies = retraining.retally_after_retraining(spark, sf0001).collect()
+    sums = {}
+    for row in tallies:
+        before, after = sums.get(row.key, (0, 0))
+        sums[row.key] = (before + row.n_before, after + row.n_after)
+    assert sums and all(before == after for before, after in sums.values())
+    old = {(r.key, r.predicted_sentiment): r.n for r in streams.monitor_subscriptions(spark, sf0001).collect()}
+    assert {(r.key, r.predicted_sentiment): r.n_before for r in tallies if r.n_before} == old
