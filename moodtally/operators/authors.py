@@ -4,9 +4,8 @@ The directory keeps, per author, the latest non-null screen name with the
 (created_at, status_id) it came from, the first and last posting times and
 the number of posts.  Two directories built from disjoint sets of statuses
 merge with min/max/sum and a max-by on the name stamp, so upserts can be
-applied in any batch order or grouping.  Batches fed to upserts must hold
-distinct statuses (the output of the status de-duplication job), since a
-status seen in two batches would otherwise count twice.
+applied in any batch order or grouping.  ``with_post_counts`` leaves out the
+posts that an earlier batch has counted.
 """
 
 from __future__ import annotations
@@ -34,11 +33,18 @@ def directory_rows(statuses: DataFrame) -> DataFrame:
     )
 
 
+def with_post_counts(directory: DataFrame, posts: DataFrame) -> DataFrame:
+    """``directory`` with the number of each author's rows in ``posts`` (user_id, status_id)."""
+    zero = directory.withColumn("n_posts", F.lit(0).cast("bigint"))
+    counts = posts.groupBy("user_id").agg(F.count("status_id").alias("n_posts"))
+    return merge_directories(zero, counts)
+
+
 def merge_directories(*dirs: DataFrame) -> DataFrame:
     """Upsert directories built from disjoint status sets into one."""
     rows = dirs[0].select(*DIRECTORY_COLUMNS)
     for other in dirs[1:]:
-        rows = rows.unionByName(other.select(*DIRECTORY_COLUMNS))
+        rows = rows.unionByName(other, allowMissingColumns=True)
     return rows.groupBy("user_id").agg(
         F.max_by("screen_name", "name_at").alias("screen_name"),
         F.max("name_at").alias("name_at"),

@@ -22,6 +22,7 @@ from moodtally.operators import tally as TL
 from moodtally.operators.joins import is_small
 from moodtally.plans import training
 from moodtally.session import run_dir, write_table
+from moodtally.sources.kept_tables import upsert_authors, upsert_subscriptions
 from moodtally.sources.tables import read_table
 
 LATE_AFTER_SECONDS = 60
@@ -69,9 +70,9 @@ def subscription_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_subscription_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current query per key after applying all requests as upserts, written
-    as a table keyed by subscription key."""
-    return write_table(spark, P.latest_subscriptions(subscriptions(spark, data_dir)), "subscriptions_current")
+    """Current query per key after merging all requests into a table keyed by
+    subscription key."""
+    return upsert_subscriptions(spark, run_dir(spark, "subscriptions-current"), subscriptions(spark, data_dir))
 
 
 def _routed(spark: SparkSession, data_dir: str, posts: DataFrame) -> DataFrame:
@@ -165,10 +166,10 @@ def _author_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per author: latest screen name, first/last post, posts,
-    written as an author table keyed by user id (with the name stamp that
-    later upserts merge on)."""
-    table = write_table(spark, _author_directory(spark, data_dir), "authors")
+    """One row per author: latest screen name, first/last post, posts, after
+    merging the feed into an author table keyed by user id."""
+    feed = statuses(spark, data_dir).select("status_id", "created_at", "user")
+    table = upsert_authors(spark, run_dir(spark, "authors"), feed)
     return table.select("user_id", "screen_name", "first_seen", "last_seen", "n_posts")
 
 

@@ -25,17 +25,15 @@ from __future__ import annotations
 
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtally.operators.joins import broadcast_if_small
 from moodtally.operators.tally import merge_tallies
 from moodtally.session import path_exists
+from moodtally.sources.versions import MERGE_ATTEMPTS, VersionConflict, announce, newest
 
-MARKERS = "_published"
 FOLDED = "_folded"
-MERGE_ATTEMPTS = 10
 ROWS_PER_BUCKET = 200_000
 MAX_BUCKETS = 4096
 
@@ -46,34 +44,11 @@ def bucket_of(key, buckets: int) -> Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def bucket_count(rows: int) -> int:
     """Buckets for a table of ``rows`` rows: about ROWS_PER_BUCKET each."""
     return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
 
 
-class VersionConflict(Exception):
-    """Someone else published the version that was to be the next one."""
-
-
-def _announce(spark: SparkSession, root: str, number: int, version: str) -> None:
-    """Make ``version`` the current one, unless its number is taken."""
-    marker, fs = _fs(spark, f"{root}/{MARKERS}/{number:012d}")
-    try:
-        out = fs.create(marker, False)
-    except Py4JJavaError as error:
-        if "AlreadyExists" in error.java_exception.getClass().getName():
-            raise VersionConflict(f"version {number} of {root} exists") from error
-        raise
-    out.writeBytes(version)
-    out.close()
-
-
 def publish(
     spark: SparkSession,
     df: DataFrame,
@@ -106,24 +81,10 @@ def publish(
         df.unpersist()
     if sessions is not None:
         sessions.write.parquet(f"{root}/{FOLDED}/{version}")
-    _announce(spark, root, number, version)
+    announce(spark, root, number, version)
     return path
 
 
-def newest(spark: SparkSession, root: str) -> tuple[int, str | None]:
-    """Number and path of the newest published version, or 0 and None."""
-    markers, fs = _fs(spark, f"{root}/{MARKERS}")
-    # A marker without a name in it is still being written.
-    found = [s.getPath() for s in fs.listStatus(markers) if s.getLen()] if fs.exists(markers) else []
-    if not found:
-        return 0, None
-    last = max(found, key=lambda path: path.getName())
-    stream = fs.open(last)
-    version = stream.readLine()
-    stream.close()
-    return int(last.getName()), f"{root}/{version}"
-
-
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest published version, or None."""
     return newest(spark, root)[1]

@@ -575,3 +575,30 @@ def test_csv_keeps_empty_texts_nulls_and_line_breaks(spark, tmp_path):
     (tmp_path / "corpus.csv").write_bytes(text.encode())
     got = sorted(tuple(r) for r in read_corpus_csv(spark, str(tmp_path / "corpus.csv")).collect())
     assert got == [(1, "love", " a ", 'x, "y" \\ \r\n z\r'), (2, None, "", "\\"), (3, "", "b", None)]
+
+
+def test_author_upserts_count_a_repeated_delivery_once(spark, odd):
+    from moodtally.session import run_dir
+    from moodtally.sources.kept_tables import upsert_authors
+    from moodtally.sources.tables import read_table
+
+    feed = read_table(spark, odd, "statuses")
+    late = F.col("received_at") >= F.lit("2026-03-15").cast("timestamp")
+    cols = ["user_id", "screen_name", "first_seen", "last_seen", "n_posts"]
+    whole = sorted(upsert_authors(spark, run_dir(spark, "a"), feed).select(*cols).collect(), key=str)
+    root = run_dir(spark, "b")
+    for batch in (feed.where(late), feed.where(~late), feed.where("status_id % 3 = 0")):
+        table = upsert_authors(spark, root, batch)
+    assert sorted(table.select(*cols).collect(), key=str) == whole
+
+
+def test_subscription_upserts_in_any_order(spark, scratch):
+    from moodtally.sources.kept_tables import upsert_subscriptions
+
+    rows = [("k", "rain", 3), ("k", "sun", 1), ("j", None, 2)]
+    requests = spark.createDataFrame(rows, "key string, query string, at long").select(
+        "key", "query", F.timestamp_seconds("at").alias("requested_at")
+    )
+    for query in ("query = 'rain'", "query = 'sun' or query is null"):
+        table = upsert_subscriptions(spark, scratch, requests.where(query))
+    assert sorted((r.key, r.query, r.n_requests) for r in table.collect()) == [("j", None, 1), ("k", "rain", 2)]
