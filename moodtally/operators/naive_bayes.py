@@ -98,6 +98,10 @@ def nb_stage(model: PipelineModel):
     raise ValueError("model has no Naive Bayes stage")
 
 
+class NoTerms(ValueError):
+    """The training rows leave the vocabulary empty."""
+
+
 def fit(
     train: DataFrame,
     text_col: str = "content",
@@ -124,7 +128,7 @@ def fit(
         terms = [r.term for r in vocabulary.orderBy("term_index").collect()]
         labels = [r.sentiment for r in label_index.orderBy("label_index").collect()]
         if not terms:
-            raise ValueError("no term reaches the document-frequency threshold")
+            raise NoTerms("no term reaches the document-frequency threshold")
         counter = CountVectorizerModel.from_vocabulary(
             terms, inputCol=WORDS, outputCol=FEATURES
         )

@@ -1,13 +1,17 @@
-"""Jobs that put a retrained model beside the one in use.
+"""Jobs that tune the model, or put a retrained one beside that in use.
 
 Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtally.operators import features as FE
 from moodtally.operators import metrics as M
 from moodtally.operators import naive_bayes as NB
 from moodtally.operators import posts as P
@@ -16,6 +20,66 @@ from moodtally.session import run_dir, write_table
 from moodtally.sources import tally_store as TS
 
 
+FOLDS = 5
+FITS_AT_ONCE = 8
+
+
+def _predictions(train: DataFrame, test: DataFrame, smoothing: float, min_df: int, path: str | None = None) -> DataFrame:
+    """``test`` classified by a model fitted on ``train``, which is saved at ``path``.
+
+    Without any term to go by, every row gets the most frequent label, and
+    there is no model to save.
+    """
+    try:
+        model = NB.fit(train, vocab_size=training.VOCAB_SIZE, min_df=min_df, smoothing=smoothing).model
+    except NB.NoTerms:
+        top = FE.index_labels(train).where("label_index = 0").first()
+        return test.withColumn("predicted_sentiment", F.lit(top and top.sentiment).cast("string"))
+    if path:
+        NB.save(model, path)
+    return NB.score(model, test)
+
+
+def tune_emotion_model(
+    spark: SparkSession,
+    data_dir: str,
+    smoothings: tuple[float, ...] = (0.1, 1.0, 10.0),
+    min_dfs: tuple[int, ...] = (2, 5, 10),
+    model_path: str | None = None,
+) -> DataFrame:
+    """Choose smoothing and vocabulary threshold by five-fold cross-validation.
+
+    The pair with the best mean F1 (ties: lower smoothing, then lower
+    threshold) is fitted again on all training rows, tested on the test rows
+    and saved.  The number of fits depends on the candidates alone; several
+    run at a time, as each is a row of short jobs.
+    """
+    rows = training.split_corpus(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
+    fold = F.col("bucket") % FOLDS
+    pairs = [(s, m) for s in sorted(smoothings) for m in sorted(min_dfs)]
+
+    def fold_f1(job: tuple[tuple[float, int], int]) -> float | None:
+        (smoothing, min_df), held_out = job
+        scored = _predictions(train.where(fold != held_out), train.where(fold == held_out), smoothing, min_df)
+        return M.weighted_f1(scored).first().weighted_f1
+
+    try:
+        with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+            found = list(pool.map(fold_f1, [(pair, k) for pair in pairs for k in range(FOLDS)]))
+        means = []
+        for i in range(len(pairs)):
+            of_pair = [f1 for f1 in found[i * FOLDS : (i + 1) * FOLDS] if f1 is not None]
+            means.append(sum(of_pair) / len(of_pair) if of_pair else None)
+        best = max(range(len(pairs)), key=lambda i: (round(means[i] or 0.0, 6), -i))
+        scored = _predictions(train, test, *pairs[best], model_path or run_dir(spark, "tuned"))
+        test_f1 = M.weighted_f1(scored).first().weighted_f1
+    finally:
+        rows.unpersist()
+    result = [(*pair, mean, i == best, test_f1 if i == best else None) for i, (pair, mean) in enumerate(zip(pairs, means))]
+    return spark.createDataFrame(result, "smoothing double, min_df int, mean_f1 double, chosen boolean, test_f1 double")
+
+
 def _retrained(spark: SparkSession, data_dir: str) -> str:
     """Fit a model on the corpus and its additions; returns where it is saved."""
     path = run_dir(spark, "retrained")

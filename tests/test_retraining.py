@@ -70,3 +70,21 @@ def test_tallies_of_both_models_count_the_same_deliveries(spark, sf0001):
     assert sums and all(before == after for before, after in sums.values())
     old = {(r.key, r.predicted_sentiment): r.n for r in streams.monitor_subscriptions(spark, sf0001).collect()}
     assert {(r.key, r.predicted_sentiment): r.n_before for r in tallies if r.n_before} == old
+
+
+def test_tuning_agrees_with_a_fit_for_each_fold(spark, sf0001):
+    from moodtally.operators import metrics as M
+    from moodtally.operators import naive_bayes as NB
+    from moodtally.plans import retraining, training
+
+    found = retraining.tune_emotion_model(spark, sf0001, (1.0,), (2, 10_000)).orderBy("min_df").collect()
+    train = training.split_corpus(spark, sf0001).where("split = 'train'")
+    f1 = []
+    for fold in range(5):
+        model = NB.fit(train.where(f"bucket % 5 != {fold}"), min_df=2).model
+        f1.append(M.weighted_f1(NB.score(model, train.where(f"bucket % 5 = {fold}"))).first().weighted_f1)
+    assert abs(found[0].mean_f1 - sum(f1) / 5) < 1e-9
+    # No term is in 10,000 rows: everything gets the most frequent label.
+    assert found[1].mean_f1 < found[0].mean_f1
+    assert [r.chosen for r in found] == [True, False]
+    assert found[0].test_f1 is not None and found[1].test_f1 is None
