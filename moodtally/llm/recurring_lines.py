@@ -1,15 +1,16 @@
 """Dropping lines that recur across documents, found by a tree of line templates.
 
 The tree has a fixed depth: lines go by their number of tokens, then by their
-first tokens, where one with a digit counts as variable.  Within a leaf, a
-token that several lines have at the same place is fixed and any other is a
-variable field.  Lines with the same fixed tokens share a template, and a
-template found in enough documents is dropped from all of them.
+first tokens.  A token with a digit is a variable field at every place.  Within
+a leaf, any other token is fixed if enough of the leaf's lines have it at the
+same place.  A leaf can hold many templates or one, so it is read with several
+shares for "enough".  Lines with the same fixed tokens share a template, and so
+do equal lines.  A template found in enough documents is dropped from all of them.
 
 Copies of whole documents are another operator's job, and their lines recur
 without being boilerplate.  So a document most of whose lines open like lines
-elsewhere, or that would lose most of its text, keeps its text and is not
-counted; equal texts count once.
+elsewhere is not counted, and one that would lose most of its text keeps it;
+equal texts count once.
 
 Everything is DataFrame expressions; no group is gathered beyond one line's
 places or one document's dropped lines.
@@ -17,7 +18,7 @@ places or one document's dropped lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtally.llm.columns import cut, free_name
@@ -28,44 +29,90 @@ DEPTH = 3
 OPENING = 6
 # A line of so many tokens is long: chance can't repeat it, so two documents are enough.
 LONG_LINE = 50
+# A token is fixed if one in so many lines of its leaf have it, and two at least.  The last bounds the fixed tokens of a place.
+ONE_IN = (2, 8, 32, 128)
+FIELD = "<*>"
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """``key, total, at, tokens, leaf`` for every line that isn't blank."""
-    leading = F.transform(F.slice("tokens", 1, DEPTH), lambda t: F.when(t.rlike("[0-9]"), F.lit("<*>")).otherwise(t))
+    """``key, total, at, chars, masked, size, whole, opening, leaf`` for every line that isn't blank.
+
+    ``masked`` is the line with ``FIELD`` for each token that has a digit, and
+    ``size`` its number of tokens.
+    """
+    leading = lambda line, n: F.substring_index(line, " ", n)
+    first = leading(F.col("masked"), OPENING)
+    fields = (F.length(first) - F.length(F.replace(first, F.lit(FIELD)))) / len(FIELD)
     return (
         texts.select("key", F.length("text").alias("total"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .filter(F.trim("line") != "")
-        .select("key", "total", "at", F.length("line").alias("chars"), F.split("line", " ").alias("tokens"))
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), leading))
+        .withColumn("masked", F.regexp_replace("line", "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", FIELD))
+        .withColumn("size", F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1)
+        .select(
+            "key",
+            "total",
+            "at",
+            F.length("line").alias("chars"),
+            "masked",
+            "size",
+            F.xxhash64("line").alias("whole"),
+            # Numbers don't tell openings apart, unless there is little else.
+            F.xxhash64(F.when(2 * fields <= F.least("size", F.lit(OPENING)), first).otherwise(leading(F.col("line"), OPENING))).alias("opening"),
+            F.xxhash64("size", leading(F.col("masked"), DEPTH)).alias("leaf"),
+        )
     )
 
 
-def _found_in(rows: DataFrame, what: str, least: int) -> DataFrame:
-    """Values of ``what`` that at least ``least`` different texts have."""
-    return rows.select("key", what).distinct().groupBy(what).agg(F.count("*").alias("texts")).filter(F.col("texts") >= least)
+def _copies(narrow: DataFrame) -> DataFrame:
+    """``key, counted`` of texts most of whose lines open like lines of other texts; none is counted."""
+    alike = narrow.select("key", "opening").distinct().groupBy("opening").agg(F.count("*").alias("texts")).filter("texts > 1")
+    # Written first, so that Spark can broadcast it or split the rows of a very common opening.
+    alike = broadcast_if_small(cut(alike.select("opening", F.lit(1).alias("alike"))))
+    return (
+        narrow.join(alike, "opening", "left")
+        .groupBy("key")
+        .agg(F.sum(F.col("chars") * F.coalesce("alike", F.lit(0))).alias("alike"), F.sum("chars").alias("chars"))
+        .filter("2 * alike > chars")
+        .select("key", F.lit(False).alias("counted"))
+    )
+
+
+def _half_fixed(tokens: Column) -> Column:
+    return 2 * F.size(F.filter(tokens, lambda t: t != FIELD)) >= F.size(tokens)
 
 
-def _templates(lines: DataFrame, originals: DataFrame) -> DataFrame:
-    """``lines`` with a ``template``, null where less than half of a line's tokens are fixed."""
+def _templates(lines: DataFrame) -> DataFrame:
+    """A row for each ``template`` of each of ``lines``.
+
+    At least half of a template's tokens are fixed.  If a token has to be
+    common to be fixed, this also holds behind the tokens that lead to the
+    leaf, which all its lines have.
+    """
+    least = lambda one_in: F.greatest(F.lit(2), F.ceil(F.col("leaf_lines") / one_in))
+    common = (F.col("token") != FIELD) & (F.col("n") >= least(ONE_IN[-1]))
     fixed = (
-        originals.select("leaf", F.posexplode("tokens").alias("place", "token"))
-        .groupBy("leaf", "place", "token")
+        lines.filter("counted")
+        .select("leaf", "leaf_lines", F.posexplode("tokens").alias("place", "token"))
+        .groupBy("leaf", "leaf_lines", "place", "token")
         .agg(F.count("*").alias("n"))
         .groupBy("leaf", "place")
-        .agg(F.collect_list(F.when(F.col("n") > 1, F.col("token"))).alias("tokens"))
+        .agg(F.collect_list(F.when(common, F.struct("token", "n"))).alias("tokens"))
         .groupBy("leaf")
         .agg(F.sort_array(F.collect_list(F.struct("place", "tokens"))).alias("fixed"))
-        .select("leaf", F.col("fixed.tokens").alias("fixed"))
-    )
-    is_fixed = "transform(tokens, (t, i) -> if(array_contains(fixed[i], t), t, null))"
-    return (
-        lines.join(fixed, "leaf")
-        .withColumn("kept", F.expr(is_fixed))
-        .withColumn("n_fixed", F.size(F.array_compact("kept")))
-        .withColumn("template", F.when(F.col("n_fixed") * 2 >= F.size("tokens"), F.xxhash64("leaf", F.to_json(F.struct("kept")))))
-        .select("key", "total", "at", "chars", "original", "template", (F.size("tokens") >= LONG_LINE).alias("long"))
+        .select("leaf", F.transform("fixed.tokens", F.map_from_entries).alias("fixed"))
     )
+    found = lines.join(fixed, "leaf", "left").withColumn("n", F.expr("transform(tokens, (t, i) -> coalesce(get(fixed, i)[t], 0))"))
+
+    def template(tokens, anywhere):
+        behind = F.slice(tokens, DEPTH + 1, F.size(tokens))
+        return F.when(_half_fixed(tokens) & (anywhere | _half_fixed(behind)), F.xxhash64("leaf", tokens))
+
+    def kept(at):
+        return F.zip_with("tokens", "n", lambda t, n: F.when(n >= at, t).otherwise(F.lit(FIELD)))
+
+    shared = [template(kept(least(k)), least(k) == 2) for k in ONE_IN]
+    every = F.array_distinct(F.array_compact(F.array("whole", template(F.col("tokens"), F.lit(True)), *shared)))
+    return found.select("key", "total", "at", "chars", "counted", (F.size("tokens") >= LONG_LINE).alias("long"), F.explode(every).alias("template"))
 
 
 def drop_recurring_lines(documents: DataFrame, least: int = 3) -> DataFrame:
@@ -77,32 +124,29 @@ def drop_recurring_lines(documents: DataFrame, least: int = 3) -> DataFrame:
     """
     key, dropped = free_name(documents, "text_key"), free_name(documents, "dropped_lines")
     texts = documents.filter("text is not null").select(F.xxhash64("text").alias("key"), "text")
-    narrow = cut(
-        _lines(texts)
-        .select("key", "at", "chars", "leaf", F.xxhash64(F.slice("tokens", 1, OPENING)).alias("opening"))
-        .dropDuplicates(["key", "at"])
-    )
-    # Written first, so that Spark can broadcast it or split the rows of a very common opening.
-    opens_alike = broadcast_if_small(cut(_found_in(narrow, "opening", 2).select("opening", F.lit(1).alias("alike"))))
-    copies = (
-        narrow.join(opens_alike, "opening", "left")
-        .groupBy("key")
-        .agg(F.sum(F.col("chars") * F.coalesce("alike", F.lit(0))).alias("alike"), F.sum("chars").alias("chars"))
-        .filter("2 * alike > chars")
-        .select("key", F.lit(False).alias("original"))
+    narrow = cut(_lines(texts).select("key", "at", "chars", "leaf", "opening").dropDuplicates(["key", "at"]))
+    copies = broadcast_if_small(cut(_copies(narrow)))
+    leaves = (
+        narrow.join(copies.filter("not counted"), "key", "left_anti")
+        .groupBy("leaf", "key")
+        .agg(F.count("*").alias("n"))
+        .groupBy("leaf")
+        .agg(F.count("*").alias("texts"), F.sum("n").alias("leaf_lines"))
+        .filter("texts > 1")
+        .select("leaf", "leaf_lines")
     )
-    copies = broadcast_if_small(cut(copies))
-    leaves = _found_in(narrow.join(copies, "key", "left_anti"), "leaf", 2).select("leaf")
     lines = (
         _lines(texts)
+        .drop("opening", "size")
         .join(broadcast_if_small(cut(leaves)), "leaf")
+        .withColumn("tokens", F.split("masked", " "))
+        .drop("masked")
         .join(copies, "key", "left")
-        .withColumn("original", F.coalesce("original", F.lit(True)))
+        .withColumn("counted", F.coalesce("counted", F.lit(True)))
     )
-    lines = cut(lines)
-    found = cut(_templates(lines, lines.filter("original")).filter("template is not null"))
+    found = cut(_templates(cut(lines)))
     recurring = (
-        found.filter("original")
+        found.filter("counted")
         .select("key", "template", "long")
         .distinct()
         .groupBy("template")

@@ -153,6 +153,16 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(got[i] == text for i, text in rows[6:])
 
 
+def test_recurring_lines_with_repeating_fields_go(spark):
+    own = lambda i: "\n".join(" ".join(f"{w}{i}x{k}" for w in "abcdefghij") for k in range(3))
+    names = ["Ann", "Bo", "Cy", "Di", "Ed", "Flo", "Gus", "Hal", "Ida", "Jo"]
+    # Two of a kind at most, so that no line recurs often enough by itself.
+    footers = [f"Page {i // 2} of {i % 7} printed by the office" if i % 2 else f"Printed for customer {names[i // 4]} by the office" for i in range(40)]
+    rows = [(i, f"{own(i)}\n{footer}") for i, footer in enumerate(footers)]
+    got = recurring_lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: own(i) for i, _ in rows}
+
+
 def test_quality_on_held_out_documents(spark):
     random = np.random.default_rng(1)
     good = lambda: " ".join(random.choice(WORDS, 80)).replace("word", "So it is ") + "."
