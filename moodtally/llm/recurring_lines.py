@@ -8,9 +8,9 @@ shares for "enough".  Lines with the same fixed tokens share a template, and so
 do equal lines.  A template found in enough documents is dropped from all of them.
 
 Copies of whole documents are another operator's job, and their lines recur
-without being boilerplate.  So a document most of whose lines open like lines
-elsewhere is not counted, and one that would lose most of its text keeps it;
-equal texts count once.
+without being boilerplate.  So documents most of whose lines stand together in
+one other document count once, and they keep their text if they would lose most
+of it.  Equal texts count once, too.
 
 Everything is DataFrame expressions; no group is gathered beyond one line's
 places or one document's dropped lines.
@@ -18,7 +18,7 @@ places or one document's dropped lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtally.llm.columns import cut, free_name
@@ -64,16 +64,44 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _copies(narrow: DataFrame) -> DataFrame:
-    """``key, counted`` of texts most of whose lines open like lines of other texts; none is counted."""
-    alike = narrow.select("key", "opening").distinct().groupBy("opening").agg(F.count("*").alias("texts")).filter("texts > 1")
-    # Written first, so that Spark can broadcast it or split the rows of a very common opening.
-    alike = broadcast_if_small(cut(alike.select("opening", F.lit(1).alias("alike"))))
+    """``key, counted`` of texts most of whose lines stand together in one other text.
+
+    Lines stand together if their neighbours open alike, too; a text's only
+    line has no neighbours.  Of all texts with a pair of neighbours, only the
+    smallest and the largest key are compared, so common pairs cost no more
+    than others.  One text of a group of copies is ``counted``.
+    """
+    order = Window.partitionBy("key").orderBy("at")
+    pair = lambda a, b: F.when(a.isNotNull() & b.isNotNull(), F.xxhash64(a, b))
+    opening, before, after = F.col("opening"), F.lag("opening").over(order), F.lead("opening").over(order)
+    placed = cut(narrow.select("key", "at", "chars", "opening", pair(before, opening).alias("before"), pair(opening, after).alias("after")))
+    alone = F.when(F.col("before").isNull() & F.col("after").isNull(), F.col("opening"))
+    holders = (
+        placed.select("key", F.explode(F.array("after", "opening")).alias("pair"))
+        .filter("pair is not null")
+        .groupBy("pair")
+        .agg(F.min("key").alias("low"), F.max("key").alias("high"))
+        .filter("low < high")
+    )
+    # Written first, so that Spark can broadcast it or split the rows of a very common pair.
+    holders = broadcast_if_small(cut(holders))
+    together = (
+        placed.select("key", "at", "chars", F.explode(F.array("before", "after", alone)).alias("pair"))
+        .filter("pair is not null")
+        .join(holders, "pair")
+        .select("key", "at", "chars", F.explode(F.array("low", "high")).alias("other"))
+        .filter("key <> other")
+        .distinct()
+        .groupBy("key", "other")
+        .agg(F.count("*").alias("shared"), F.sum("chars").alias("shared_chars"))
+    )
+    sizes = placed.groupBy("key").agg(F.count("*").alias("lines"), F.sum("chars").alias("chars"))
     return (
-        narrow.join(alike, "opening", "left")
+        together.join(sizes, "key")
+        .filter("2 * shared > lines and 2 * shared_chars > chars")
         .groupBy("key")
-        .agg(F.sum(F.col("chars") * F.coalesce("alike", F.lit(0))).alias("alike"), F.sum("chars").alias("chars"))
-        .filter("2 * alike > chars")
-        .select("key", F.lit(False).alias("counted"))
+        .agg(F.min("other").alias("other"))
+        .select("key", (F.col("key") < F.col("other")).alias("counted"))
     )
 
 
@@ -112,7 +140,7 @@ def _templates(lines: DataFrame) -> DataFrame:
 
     shared = [template(kept(least(k)), least(k) == 2) for k in ONE_IN]
     every = F.array_distinct(F.array_compact(F.array("whole", template(F.col("tokens"), F.lit(True)), *shared)))
-    return found.select("key", "total", "at", "chars", "counted", (F.size("tokens") >= LONG_LINE).alias("long"), F.explode(every).alias("template"))
+    return found.select("key", "total", "at", "chars", "copy", "counted", (F.size("tokens") >= LONG_LINE).alias("long"), F.explode(every).alias("template"))
 
 
 def drop_recurring_lines(documents: DataFrame, least: int = 3) -> DataFrame:
@@ -142,6 +170,7 @@ def drop_recurring_lines(documents: DataFrame, least: int = 3) -> DataFrame:
         .withColumn("tokens", F.split("masked", " "))
         .drop("masked")
         .join(copies, "key", "left")
+        .withColumn("copy", F.col("counted").isNotNull())
         .withColumn("counted", F.coalesce("counted", F.lit(True)))
     )
     found = cut(_templates(cut(lines)))
@@ -158,8 +187,8 @@ def drop_recurring_lines(documents: DataFrame, least: int = 3) -> DataFrame:
         found.join(broadcast_if_small(cut(recurring)), "template")
         .dropDuplicates(["key", "at"])
         .groupBy("key")
-        .agg(F.collect_list("at").alias(dropped), F.sum("chars").alias("chars"), F.first("total").alias("total"))
-        .filter("2 * chars <= total")
+        .agg(F.collect_list("at").alias(dropped), F.sum("chars").alias("chars"), F.first("total").alias("total"), F.first("copy").alias("copy"))
+        .filter("not copy or 2 * chars <= total")
         .select(F.col("key").alias(key), dropped)
     )
     rest = F.array_join(

@@ -163,6 +163,15 @@ def test_recurring_lines_with_repeating_fields_go(spark):
     assert {r.doc_id: r.text for r in got} == {i: own(i) for i, _ in rows}
 
 
+def test_shared_passages_go_from_short_documents(spark):
+    passage = " ".join(f"shared{c}" for c in WORDS[:60])
+    own = lambda i: " ".join(chr(97 + i) + w for w in "one two three four five six seven eight nine ten".split())
+    rows = [(i, f"{own(i)}\n{passage}") for i in range(8)] + [(20 + i, f"{BASE}\n{own(20)}\nend {i}") for i in range(4)]
+    got = {r.doc_id: r.text for r in recurring_lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == own(i) for i in range(8))
+    assert all(got[i] == text for i, text in rows[8:])
+
+
 def test_quality_on_held_out_documents(spark):
     random = np.random.default_rng(1)
     good = lambda: " ".join(random.choice(WORDS, 80)).replace("word", "So it is ") + "."
