@@ -31,8 +31,8 @@ def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """``doc_id, path, word_number, value, prefix, before, after`` for each possible secret.
 
     A candidate is a run of at least ``SHORTEST`` letters, digits and ``+/_-``
-    with a digit in it.  ``prefix`` is what stands before it in the same word,
-    ``before`` and ``after`` are two words on either side.  Without a column
+    with a digit in it; a word can have several.  ``prefix`` is what stands
+    before it in the same word, from the last candidate on, and ``before`` and ``after`` are two words on either side.  Without a column
     ``path`` the path is null.  Null and empty texts have no candidates.
     """
     where = F.col(f"`{path}`").cast("string") if path in documents.columns else F.lit(None).cast("string")
@@ -57,11 +57,17 @@ def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
             )
         ).alias("c"),
     )
+    # A word such as minified JSON or a URL can hold many runs: each with the run before it and what lies between them.
+    runs = F.regexp_extract_all("c.word", F.lit(_VALUE), F.lit(1))
+    zipped = F.arrays_zip(
+        runs.alias("value"), F.concat(F.array(F.lit("")), runs).alias("last"), F.split("c.word", _VALUE).alias("between")
+    )
     return (
-        found.select("doc_id", "path", "c.*", F.regexp_extract("c.word", _VALUE, 1).alias("value"))
+        found.select("doc_id", "path", "c.word_number", "c.before", "c.after", F.explode(zipped).alias("run"))
+        .select("*", F.col("run.value").alias("value"))
         .filter(F.col("value").rlike("[0-9]"))
-        .withColumn("prefix", F.call_function("substring_index", "word", "value", F.lit(1)))
-        .drop("word")
+        .withColumn("prefix", F.concat(F.when(F.col("run.last").rlike("[0-9]"), F.lit("")).otherwise(F.col("run.last")), "run.between"))
+        .select("doc_id", "path", "word_number", "before", "after", "value", "prefix")
     )
 
 

@@ -196,3 +196,12 @@ def test_secret_scan_removes_false_alarms(spark):
     model = secrets.fit(found.filter("doc_id < 60").withColumn("is_secret", found.doc_id % 2 == 1))
     assert all((r.probability >= 0.5) == (r.doc_id % 2 == 1) for r in secrets.score(found, model).collect())
     assert secrets.score(found, None).filter("probability <> 0.5").count() == 0
+
+
+def test_every_secret_of_a_word_is_found(spark):
+    # Made-up credentials.
+    word = '{"service":"authentication-service","token":"9b0b3c11aa22bb33cc44","key":"77ffee66dd55cc44bb33"}'
+    found = secrets.candidates(spark.createDataFrame([(1, word)], "doc_id long, text string")).collect()
+    assert {r.value: r.prefix for r in found} == {
+        "9b0b3c11aa22bb33cc44": 'authentication-service","token":"', "77ffee66dd55cc44bb33": '","key":"'
+    }
