@@ -1,7 +1,8 @@
 """Replacing personal data in texts by surrogates of the same kind and form.
 
 Email addresses, phone numbers, IP addresses, payment cards, US social
-security numbers and names of persons are found by their form.  Each is
+security numbers and names of persons are found by their form, and so is every
+mention of a person by a part of a name that the same text has in full.  Each is
 replaced by another of its kind: digits by digits, vowels by vowels of the same
 script, a listed given name by one of the same gender and script; card numbers
 keep their check digit right.  Titles, country codes and separators stay.
@@ -49,6 +50,7 @@ _GIVEN = {n: names for names in GIVEN_NAMES for n in names}
 _PERSON = re.compile(
     rf"\b(?:(?:{'|'.join(TITLES)})\b\.? (?P<titled>{_NAME}(?: {_NAME})?)|(?P<listed>(?:{'|'.join(_GIVEN)}) {_NAME}))"
 )
+_CAPITALISED = re.compile(rf"\b{_NAME}\b")
 _NUMBERS = re.compile(
     r"(?<![\w.+-])(?:"
     r"(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w-]|\.\d)"
@@ -134,9 +136,15 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     if any(c in text for c in "0123456789"):
         found += [(*m.span(m.lastgroup), m.lastgroup) for m in _NUMBERS.finditer(text)]
     if any(t in text for t in TITLES) or any(n in text for n in _GIVEN):
-        found += [(*m.span(m.lastgroup), "person") for m in _PERSON.finditer(text)]
+        persons = [m.span(m.lastgroup) for m in _PERSON.finditer(text)]
+        found += [(*span, "person") for span in persons]
+        # Later or earlier mentions by a part of the name; a surrogate is made part by part, so they still fit.
+        parts = {part for start, end in persons for part in text[start:end].split(" ")}
+        if parts:
+            found += [(*m.span(), "person") for m in _CAPITALISED.finditer(text) if m[0] in parts]
     out, end = [], 0
-    for entity in sorted(found):
+    # Of entities that start together, the longest counts.
+    for entity in sorted(found, key=lambda e: (e[0], -e[1])):
         if entity[0] >= end:
             out.append(entity)
             end = entity[1]

@@ -144,6 +144,14 @@ def test_surrogates_are_consistent(spark):
     assert len(everyone) == 1000
 
 
+def test_parts_of_names_follow_the_full_name():
+    # Made-up persons.
+    text = "Smith called. Mr. John Smith came, John's friend too. Smith paid Smithson."
+    given, family = (surrogates.surrogate("person", w, "key") for w in ("John", "Smith"))
+    assert surrogates.surrogate("person", "John Smith", "key") == f"{given} {family}"
+    assert [text[a:b] for a, b, _ in surrogates.entities(text)] == ["Smith", "John Smith", "John", "Smith"]
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     own = lambda i, k: " ".join(f"{w}{i}x{k}" for w in "abcdefghij")
     rows = [(i, f"Page {i} of 90 printed by the office\n{own(i, 0)}\n{own(i, 1)}\n{own(i, 2)}") for i in range(6)]
