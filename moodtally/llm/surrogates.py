@@ -54,7 +54,7 @@ _CAPITALISED = re.compile(rf"\b{_NAME}\b")
 _NUMBERS = re.compile(
     r"(?<![\w.+-])(?:"
     r"(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w-]|\.\d)"
-    r"|(?P<card>[3-6]\d{3}([ -]?)(?:\d{4}\3\d{4}\3\d{4}|\d{6}\3\d{5}))(?![\w-])"
+    r"|(?P<card>(?:[3-6]\d{3}|2(?:22[1-9]|2[3-9]\d|[3-6]\d\d|7[01]\d|720))([ -]?)(?:\d{4}\3\d{4}\3\d{4}|\d{6}\3\d{5}))(?![\w-])"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|\+\d{8,15})(?![\w-]))"
 )
@@ -107,6 +107,9 @@ def surrogate(kind: str, entity: str, key: str) -> str:
     if kind == "card":
         digits = re.sub(r"\D", "", entity)
         new = digits[0] + _letters(digits[1:-1], secret)
+        # Only some numbers from 2 on are cards: go on until the new one is, too.
+        while digits[0] == "2" and not "2221" <= new[:4] <= "2720":
+            new = digits[0] + _letters(new[1:], secret)
         new += str((int(digits[-1]) + _check_sum(digits[:-1] + "0") - _check_sum(new + "0")) % 10)
         return re.sub(r"\d", lambda _, d=iter(new): next(d), entity)
     if kind == "phone":

@@ -152,6 +152,14 @@ def test_parts_of_names_follow_the_full_name():
     assert [text[a:b] for a, b, _ in surrogates.entities(text)] == ["Smith", "John Smith", "John", "Smith"]
 
 
+def test_cards_that_start_with_two():
+    # Made-up numbers.
+    for number, kinds in (("2221 0000 0000 0009", ["card"]), ("2720990000000007", ["card"]), ("2220 0000 0000 0000", []), ("2721000000000000", [])):
+        assert [kind for *_, kind in surrogates.entities(f"Paid with {number} today") if kind == "card"] == kinds
+    new = {surrogates.surrogate("card", f"2300 0000 {i:04} 0000", "key") for i in range(300)}
+    assert len(new) == 300 and all("2221" <= n[:4] <= "2720" for n in new)
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     own = lambda i, k: " ".join(f"{w}{i}x{k}" for w in "abcdefghij")
     rows = [(i, f"Page {i} of 90 printed by the office\n{own(i, 0)}\n{own(i, 1)}\n{own(i, 2)}") for i in range(6)]
