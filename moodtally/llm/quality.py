@@ -88,7 +88,7 @@ def fit(
 
     At most ``max_documents`` labelled ids are read, so their list can be
     broadcast.  Means and covariances are sums that Spark aggregates.  Without
-    usable labels both classes are alike and every score is one half.
+    usable labels of both classes, these are alike and every score is one half.
     """
     sample = (
         labels.filter("doc_id is not null and quality in (0, 1)")
@@ -117,7 +117,7 @@ def fit(
     if not n.all():
         # One class only (or none): nothing to tell apart.
         same = np.stack([np.eye(d)] * 2)
-        return QualityModel(np.log((n + 1) / (n + 1).sum()), np.zeros((2, d)), same)
+        return QualityModel(np.log([0.5, 0.5]), np.zeros((2, d)), same)
     mean = first / n[:, None]
     scatter = second - n[:, None, None] * mean[:, :, None] * mean[:, None, :]
     pooled = scatter.sum(0) / n.sum()

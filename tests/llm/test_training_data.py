@@ -200,6 +200,8 @@ def test_quality_on_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in scored)
     nothing = quality.fit(table, labels.limit(0))
     assert {r[0] for r in table.select(quality.quality_score("text", nothing)).collect()} == {0.5}
+    only_poor = quality.fit(table, labels.filter("quality = 0"))
+    assert {r[0] for r in table.select(quality.quality_score("text", only_poor)).collect()} == {0.5}
 
 
 def test_secret_scan_removes_false_alarms(spark):
