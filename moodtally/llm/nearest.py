@@ -29,6 +29,8 @@ BITS = 7
 WINDOW = 0.1
 # Neighbours on a curve that one task compares at a time.
 BLOCK_VECTORS = 2048
+# Queries that one task compares with them, on average at most.
+BLOCK_QUERIES = 4096
 
 
 def hilbert_numbers(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -117,14 +119,19 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 10, curves: int
     ranks = _ranks(searched, curves).join(searched, "vec_id")
     block = lambda rank: F.floor(rank / BLOCK_VECTORS)
     rank = F.col("rank")
+    # Queries are dealt into groups of bounded size, and each gets a copy of the candidates.
+    groups = -(-searched.filter("asks").count() // BLOCK_QUERIES) or 1
     views = ranks.filter("asks").select(
         F.col("curve").alias("on_curve"),
         F.explode(F.sequence(block(F.greatest(rank - half, F.lit(0))), block(F.least(rank + half, F.lit(n - 1))))).alias("in_block"),
+        F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("in_group"),
         rank.alias("place"),
         F.col("vec_id").alias("query_id"),
         F.col("embedding").alias("x"),
     )
-    held = ranks.filter("candidate").select("curve", block(rank).alias("block"), "rank", "vec_id", "embedding")
+    held = ranks.filter("candidate").select(
+        "curve", block(rank).alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"), "rank", "vec_id", "embedding"
+    )
 
     def compared(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         a, rows = a.sort_values("vec_id"), []
@@ -137,8 +144,8 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 10, curves: int
         return pd.concat(rows) if rows else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     found = (
-        held.groupBy("curve", "block")
-        .cogroup(views.groupBy("on_curve", "in_block"))
+        held.groupBy("curve", "block", "group")
+        .cogroup(views.groupBy("on_curve", "in_block", "in_group"))
         .applyInPandas(compared, "query_id long, vec_id long, score double")
     )
     return best(found.dropDuplicates(["query_id", "vec_id"]), k, ascending=True)

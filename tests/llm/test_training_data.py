@@ -121,6 +121,15 @@ def test_vector_searches(spark):
     assert hits >= 0.9 * 5 * 15
 
 
+def test_queries_of_a_block_are_compared_in_groups(spark, monkeypatch):
+    vectors = np.random.default_rng(6).normal(size=(200, 12))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    search = lambda: sorted(map(tuple, nearest.nearest(table, table, k=3, curves=2).collect()))
+    whole = search()
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 20)
+    assert search() == whole
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block"), (None, "/", "block")], "host string, path string, verdict string")
     urls = ["http://b.A.org/xy?q", "http://a.org/y", "http://ba.org/x", "no url", None, "s://org", "x://c.net/#://org/"]
