@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtally.llm import inner_product, nearest, packing, pieces, quality, recurring_lines, similar_documents, surrogates
+from moodtally.llm import archives, inner_product, nearest, packing, pieces, quality, recurring_lines, repetitions, similar_documents, surrogates
+from moodtally.session import run_dir
 
 # Stands in for the secret of a real run, which callers pass to the operator.
 SURROGATE_KEY = "not a secret"
@@ -72,3 +73,32 @@ def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates in place of personal data."""
     documents = _table(spark, data_dir, "documents")
     return surrogates.replace_personal_data(documents.select("doc_id", "text"), SURROGATE_KEY)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives, each payload once, and what the archives say of each page."""
+    pages = _table(spark, data_dir, "pages")
+    path = run_dir(spark, "archives")
+    archives.write_archives(pages.select(F.col("page_id").alias("record_id"), F.col("url").alias("uri"), F.col("html").alias("payload")), path)
+    number = lambda name: F.regexp_extract(name, r"^<urn:record:(-?\d+)>$", 1).cast("long")
+    return archives.read_chunks(spark, path, with_data=False).filter("last").select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
+    )
+
+
+def describe_repetitions(documents: DataFrame) -> DataFrame:
+    """``doc_id``, the longest run of each text, and digests of all its runs and of the text without repetitions."""
+    found = repetitions.collapse_repetitions(documents.select("doc_id", "text"), least=12)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    # Of the longest runs, the first one with the least period.
+    order = F.transform("runs", lambda r: F.struct((-r["length"]).alias("a"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")))
+    return found.withColumn("longest", F.array_min(order)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
