@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -181,12 +182,11 @@ def pack(documents: DataFrame, tokenizer_dir: str | None = None, length: int = 2
                         cut, sequence = cut + 1, sequence + 1
                     at = to
             waiting = rest
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-            return out.astype({"doc_id": "Int64"})
+            return pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         held = 0
         for batch in batches:
-            for doc_id, text in zip(batch.doc_id.astype("Int64"), batch.text):
+            for doc_id, text in zip(batch.doc_id, batch.text):
                 ids = np.append(words.encode(text), np.uint32(END_OF_DOCUMENT))
                 waiting.append((doc_id, 0, ids, len(ids)))
                 held += len(ids)
@@ -196,7 +196,8 @@ def pack(documents: DataFrame, tokenizer_dir: str | None = None, length: int = 2
         if waiting:
             yield settled(True)
 
-    return documents.select("doc_id", "text").mapInPandas(
+    # Ids travel as text: pandas would round large numbers that stand beside a null.
+    return documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(
         packed,
-        "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
-    )
+        "doc_id string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -10,13 +10,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtally.llm import archives, inner_product, nearest, packing, pieces, quality, recurring_lines, repetitions, similar_documents, surrogates
+from moodtally.llm import (
+    archives, inner_product, nearest, packing, pieces, quality, recurring_lines, repetitions, secrets, similar_documents,
+    surrogates, url_filter,
+)
+from moodtally.llm.columns import cut
 from moodtally.session import run_dir
 
 # Stands in for the secret of a real run, which callers pass to the operator.
 SURROGATE_KEY = "not a secret"
 
 
+# A made-up policy for the hosts of the pages.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -46,6 +60,19 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on the URLs of all pages, by ``URL_RULES``."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every possible secret in the documents with its probability of being one."""
+    found = cut(secrets.candidates(_table(spark, data_dir, "documents")))
+    model = secrets.fit(secrets.label_by_form(found))
+    return secrets.score(found, model).withColumn("is_secret", F.col("probability") >= 0.5)
+
+
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding gives its text back."""
     documents = _table(spark, data_dir, "documents")
@@ -70,9 +97,13 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with surrogates in place of personal data."""
+    """Every document with surrogates in place of personal data, none of which stands for two entities."""
     documents = _table(spark, data_dir, "documents")
-    return surrogates.replace_personal_data(documents.select("doc_id", "text"), SURROGATE_KEY)
+    replaced = surrogates.replace_personal_data(documents.select("doc_id", "text"), SURROGATE_KEY)
+    collision = surrogates.surrogate_collisions(replaced).first()
+    if collision:
+        raise ValueError(f"{collision.n} entities share the surrogate {collision.surrogate}")
+    return replaced
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,9 +120,10 @@ def _templates(lines: DataFrame) -> DataFrame:
     common = (F.col("token") != FIELD) & (F.col("n") >= least(ONE_IN[-1]))
     fixed = (
         lines.filter("counted")
-        .select("leaf", "leaf_lines", F.posexplode("tokens").alias("place", "token"))
+        .select("leaf", "leaf_lines", "repeats", F.posexplode("tokens").alias("place", "token"))
         .groupBy("leaf", "leaf_lines", "place", "token")
-        .agg(F.count("*").alias("n"))
+        # Equal texts count once, together.
+        .agg(F.round(F.sum(1 / F.col("repeats"))).cast("long").alias("n"))
         .groupBy("leaf", "place")
         .agg(F.collect_list(F.when(common, F.struct("token", "n"))).alias("tokens"))
         .groupBy("leaf")
@@ -152,10 +153,15 @@ def drop_recurring_lines(documents: DataFrame, least: int = 3) -> DataFrame:
     """
     key, dropped = free_name(documents, "text_key"), free_name(documents, "dropped_lines")
     texts = documents.filter("text is not null").select(F.xxhash64("text").alias("key"), "text")
-    narrow = cut(_lines(texts).select("key", "at", "chars", "leaf", "opening").dropDuplicates(["key", "at"]))
-    copies = broadcast_if_small(cut(_copies(narrow)))
+    narrow = cut(
+        _lines(texts)
+        .groupBy("key", "at")
+        .agg(*[F.first(c).alias(c) for c in ("chars", "leaf", "opening")], F.count("*").alias("repeats"))
+    )
+    repeated = narrow.filter("repeats > 1").groupBy("key").agg(F.first("repeats").alias("repeats"))
+    copies = cut(_copies(narrow).join(repeated, "key", "full"))
     leaves = (
-        narrow.join(copies.filter("not counted"), "key", "left_anti")
+        narrow.join(broadcast_if_small(copies.filter("not counted")), "key", "left_anti")
         .groupBy("leaf", "key")
         .agg(F.count("*").alias("n"))
         .groupBy("leaf")
@@ -169,9 +175,10 @@ def drop_recurring_lines(documents: DataFrame, least: int = 3) -> DataFrame:
         .join(broadcast_if_small(cut(leaves)), "leaf")
         .withColumn("tokens", F.split("masked", " "))
         .drop("masked")
-        .join(copies, "key", "left")
+        .join(broadcast_if_small(copies), "key", "left")
         .withColumn("copy", F.col("counted").isNotNull())
         .withColumn("counted", F.coalesce("counted", F.lit(True)))
+        .withColumn("repeats", F.coalesce("repeats", F.lit(1)))
     )
     found = cut(_templates(cut(lines)))
     recurring = (

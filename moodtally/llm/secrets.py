@@ -97,6 +97,18 @@ def with_features(found: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=[f"f.{n}" for n in FEATURES], outputCol="features").transform(values).drop("f")
 
 
+def label_by_form(found: DataFrame) -> DataFrame:
+    """``found`` with ``is_secret`` where its form gives it away, else null.
+
+    Keys with a known beginning and what is assigned to a password or token are
+    secrets; plain numbers are false alarms.  A start for a corpus without
+    findings that people have judged.
+    """
+    assigned = F.concat_ws(" ", "before", "prefix").rlike("(?i)(password|token)\"? ?[=:] ?\"?$")
+    secret = F.col("value").rlike("^AKIA[A-Z0-9]{16}$") | assigned
+    return found.withColumn("is_secret", F.when(secret, True).when(F.col("value").rlike("^[0-9]+$"), False))
+
+
 def fit(findings: DataFrame, most: int = FIT_FINDINGS, trees: int = 30, seed: int = 1) -> RandomForestClassificationModel | None:
     """A forest from ``findings``: the columns of ``candidates`` and ``is_secret``.
 

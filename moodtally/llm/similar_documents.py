@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,20 +103,25 @@ def _nodes(documents: DataFrame, words: int, percent: int, frequent: dict[int, i
         best = int(need[np.argmin(10 * candidates + need)])
         return best, one + best - 1, s[order]
 
-    def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow keeps 64-bit numbers beside nulls as they are.
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.doc_id, batch.text):
-                s = shingle_set(text, words)
-                rows.append((doc_id, set_hash(s), len(s), *prefix(s)) if len(s) else (doc_id, None, 0, 0, 0, s))
-            out = pd.DataFrame(rows, columns=["doc_id", "node", "n_shingles", "need", "own", "prefix"])
-            out["prefix"] = [p.view(np.int64) for p in out.prefix]
-            out["node"] = out.node.astype("Int64")
-            out["doc_id"] = batch.doc_id.to_numpy()
-            out["text_hash"] = batch.text_hash.to_numpy()
-            yield out
-
-    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(
+            sets = [shingle_set(text, words) for text in batch["text"].to_pylist()]
+            found = [prefix(s) if len(s) else (0, 0, s) for s in sets]
+            need, own, prefixes = zip(*found) if found else ((), (), ())
+            columns = {
+                "doc_id": batch["doc_id"],
+                "text_hash": batch["text_hash"],
+                "node": pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64()),
+                "n_shingles": pa.array(map(len, sets), pa.int64()),
+                "need": pa.array(need, pa.int32()),
+                "own": pa.array(own, pa.int32()),
+                "prefix": pa.array([p.view(np.int64) for p in prefixes], pa.list_(pa.int64())),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
+    return rows.mapInArrow(
         described, "doc_id long, text_hash long, node long, n_shingles long, need int, own int, prefix array<long>"
     )
 

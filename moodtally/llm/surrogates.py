@@ -16,6 +16,8 @@ back.  ``surrogate_collisions`` checks that over a whole result.
 from __future__ import annotations
 
 import hashlib
+import json
+import os
 import re
 from functools import lru_cache
 
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtally.llm.columns import free_name
+from moodtally.llm.packing import TOKENIZER
 
 _ALPHABETS = (
     "0123456789",
@@ -60,6 +63,8 @@ _NUMBERS = re.compile(
 )
 _EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]+@[^\W_](?:[\w-]*\.)+[^\W\d_]{2,}")
 _RESERVED = re.compile(r"(?:(?:^|\.)example\.(?:com|net|org)|\.(?:example|test|invalid))$", re.I)
+# Where the surrogates of all other addresses lie.
+_OWN_DOMAIN = ".mail.example"
 
 
 def permuted(values: list[int], sizes: list[int], secret: str) -> list[int]:
@@ -100,10 +105,14 @@ def surrogate(kind: str, entity: str, key: str) -> str:
         return ".".join(map(str, permuted([int(x) for x in entity.split(".")], [256] * 4, secret)))
     if kind == "email":
         # The result lies in a reserved domain, so that it is nobody's address.
-        local, _, domain = entity.rpartition("@")
-        kept = _RESERVED.search(domain)
-        own = domain[: kept.start()] if kept else domain
-        return _letters(f"{local}@{own}", secret) + (kept[0] if kept else ".example")
+        kept = None if entity.endswith(_OWN_DOMAIN) else _RESERVED.search(entity.rpartition("@")[2])
+        if not kept:
+            return _letters(entity, secret) + _OWN_DOMAIN
+        new = entity.removesuffix(kept[0])
+        while True:
+            new = _letters(new, secret)
+            if not (new + kept[0]).endswith(_OWN_DOMAIN):
+                return new + kept[0]
     if kind == "card":
         digits = re.sub(r"\D", "", entity)
         new = digits[0] + _letters(digits[1:-1], secret)
@@ -121,18 +130,41 @@ def surrogate(kind: str, entity: str, key: str) -> str:
             if _low_starts(new) == _low_starts(own):
                 return country + new
     if kind == "person":
-        return " ".join(_given(w, key) if w in _GIVEN else _letters(w, secret) for w in entity.split(" "))
+        return " ".join(_given(w, key) if w in _GIVEN else _other_name(w, secret) for w in entity.split(" "))
     return _letters(entity, secret)
 
 
+def _other_name(name: str, secret: str) -> str:
+    """A name that isn't listed, as those stand for each other."""
+    while (name := _letters(name, secret)) in _GIVEN:
+        pass
+    return name
+
+
 def _given(name: str, key: str) -> str:
     """The next name of the same line, in an order that the key sets."""
     order = sorted(_GIVEN[name], key=lambda n: hashlib.sha256(f"{key}|{n}".encode()).digest())
     return order[(order.index(name) + 1) % len(order)]
 
 
-def entities(text: str) -> list[tuple[int, int, str]]:
-    """``start, end, kind`` of each entity, in order, none overlapping."""
+@lru_cache(4)
+def ordinary_words(tokenizer: str) -> frozenset[str]:
+    """Capitalised words that are no names when they stand alone, such as Will or May.
+
+    A tokenizer's vocabulary lists frequent words first; these have their
+    lower-case form about as early as the other one.
+    """
+    with open(tokenizer) as file:
+        place = {w[1:]: i for w, i in json.load(file)["model"]["vocab"].items() if w[0] == "\u0120"}
+    return frozenset(w for w, i in place.items() if w[:1].isupper() and place.get(w.lower(), 2 * i) < 2 * i)
+
+
+def entities(text: str, ordinary: frozenset[str] = frozenset()) -> list[tuple[int, int, str]]:
+    """``start, end, kind`` of each entity, in order, none overlapping.
+
+    Of a person's name, parts that are ``ordinary`` words don't count as
+    mentions of the person.
+    """
     found = []
     if "@" in text:
         found += [(*m.span(), "email") for m in _EMAIL.finditer(text)]
@@ -142,7 +174,7 @@ def entities(text: str) -> list[tuple[int, int, str]]:
         persons = [m.span(m.lastgroup) for m in _PERSON.finditer(text)]
         found += [(*span, "person") for span in persons]
         # Later or earlier mentions by a part of the name; a surrogate is made part by part, so they still fit.
-        parts = {part for start, end in persons for part in text[start:end].split(" ")}
+        parts = {part for start, end in persons for part in text[start:end].split(" ")} - ordinary
         if parts:
             found += [(*m.span(), "person") for m in _CAPITALISED.finditer(text) if m[0] in parts]
     out, end = [], 0
@@ -154,21 +186,27 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     return out
 
 
-def replace_personal_data(documents: DataFrame, key: str, found: str | None = "entities") -> DataFrame:
+def replace_personal_data(
+    documents: DataFrame, key: str, found: str | None = "entities", tokenizer_dir: str | None = None
+) -> DataFrame:
     """``documents`` with surrogates in ``text``, and the column ``found`` unless it is None.
 
     ``found`` lists what was replaced, as structs ``kind, start, entity_hash,
     surrogate``; ``start`` counts characters of the original text, and the hash
-    tells entities apart without showing them.  Null texts stay null.
+    tells entities apart without showing them.  A column of that name is
+    replaced, and ``n_chars``, if there is one, follows the text.  Null texts
+    stay null.  ``tokenizer_dir`` defaults to the environment variable
+    TOKENIZER_DIR; see ``ordinary_words``.
     """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     kind = "text string, found array<struct<kind:string,start:int,entity_hash:string,surrogate:string>>"
 
     @F.pandas_udf(kind)
     def replaced(texts: pd.Series) -> pd.DataFrame:
-        new, lists = [], []
+        new, lists, ordinary = [], [], ordinary_words(tokenizer)
         for text in texts:
             parts, listed, end = [], [], 0
-            for start, stop, what in entities(text) if text else ():
+            for start, stop, what in entities(text, ordinary) if text else ():
                 old = text[start:stop]
                 other = surrogate(what, old, key)
                 parts += [text[end:start], other]
@@ -181,7 +219,9 @@ def replace_personal_data(documents: DataFrame, key: str, found: str | None = "e
 
     result = free_name(documents, "replaced")
     out = documents.withColumn(result, replaced("text"))
-    columns = [F.col(f"{result}.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != found]
+    text = F.col(f"{result}.text")
+    new = {"text": text, "n_chars": F.coalesce(F.length(text), F.col("n_chars"))}
+    columns = [new[c].alias(c) if c in new else F.col(f"`{c}`") for c in documents.columns if c != found]
     return out.select(*columns, *([F.col(f"{result}.found").alias(found)] if found else []))
 
 

@@ -53,6 +53,17 @@ def test_one_document_of_each_group_stays(docs):
     assert similar_documents.without_near_copies(docs.limit(0)).count() == 0
 
 
+def test_empty_texts_leave_links_alone(spark):
+    # All in one partition, so that nulls stand beside hashes and large ids.
+    big = 2**60
+    rows = [(big + 1, BASE), (big + 3, ""), (None, None), (big + 5, BASE + " more"), (big + 7, BASE)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.component_id for r in similar_documents.similar_groups(table).collect()}
+    assert got == {None: None, big + 1: big + 1, big + 3: big + 3, big + 5: big + 1, big + 7: big + 1}
+    assert {r.doc_id for r in similar_documents.without_near_copies(table).collect()} == {None, big + 1, big + 3}
+    assert {r.doc_id for r in packing.pack(table).collect()} == {r[0] for r in rows}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
@@ -161,6 +172,21 @@ def test_parts_of_names_follow_the_full_name():
     assert [text[a:b] for a, b, _ in surrogates.entities(text)] == ["Smith", "John Smith", "John", "Smith"]
 
 
+def test_surrogate_addresses_are_distinct():
+    # Made-up addresses; the second lies in a reserved domain, the third looks like a surrogate.
+    first = "a@firm.com"
+    addresses = [first, first + ".example", surrogates.surrogate("email", first, "key"), "a@firm.mail.example", "a@example.com", "b@example.com"]
+    assert len({surrogates.surrogate("email", a, "key") for a in addresses}) == len(addresses)
+
+
+def test_ordinary_words_stay():
+    # Made-up persons.
+    ordinary = surrogates.ordinary_words(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    text = "Mr. Will Green and Mrs. May met. Will you paint it Green? We left in May. Mr. John Smith came. Smith paid."
+    found = [text[a:b] for a, b, _ in surrogates.entities(text, ordinary)]
+    assert found == ["Will Green", "May", "John Smith", "Smith"]
+
+
 def test_cards_that_start_with_two():
     # Made-up numbers.
     for number, kinds in (("2221 0000 0000 0009", ["card"]), ("2720990000000007", ["card"]), ("2220 0000 0000 0000", []), ("2721000000000000", [])):
@@ -178,6 +204,15 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(got[i] == text for i, text in rows[6:])
 
 
+@pytest.mark.parametrize("copies", [0, 50])
+def test_copies_of_a_text_count_once(spark, copies):
+    own = lambda i: "\n".join(" ".join(f"{w}{i}x{k}" for w in "abcdefghij") for k in range(3))
+    rows = [(i, f"{own(i)}\nPrinted for customer {chr(65 + i)}nn by the office") for i in range(20)]
+    rows += [(100 + i, rows[0][1]) for i in range(copies)]
+    got = recurring_lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: text.rsplit("\n", 1)[0] for i, text in rows}
+
+
 def test_recurring_lines_with_repeating_fields_go(spark):
     own = lambda i: "\n".join(" ".join(f"{w}{i}x{k}" for w in "abcdefghij") for k in range(3))
     names = ["Ann", "Bo", "Cy", "Di", "Ed", "Flo", "Gus", "Hal", "Ida", "Jo"]
@@ -232,3 +267,10 @@ def test_every_secret_of_a_word_is_found(spark):
     assert {r.value: r.prefix for r in found} == {
         "9b0b3c11aa22bb33cc44": 'authentication-service","token":"', "77ffee66dd55cc44bb33": '","key":"'
     }
+
+
+def test_findings_are_labelled_by_form(spark):
+    # Made-up credentials and numbers.
+    rows = [("", 'TOKEN = "', "9233A8EC9233A8EC"), ("", 'token = "', "9233a8ec9233a8ec"), ("card", "", "4111111111111111"), ("see", "", "release-notes-2024")]
+    found = spark.createDataFrame(rows, "before string, prefix string, value string")
+    assert [r.is_secret for r in secrets.label_by_form(found).collect()] == [True, True, False, None]
