@@ -48,7 +48,7 @@ def full_text(status_text="text", extended="extended_tweet") -> Column:
 
 def is_blank(text) -> Column:
     """True for empty text or text made of spaces only."""
-    return _col(text).rlike("^ *$")
+    return F.trim(_col(text)) == ""
 
 
 def code_point_prefix(text, width: int) -> Column:

@@ -17,6 +17,7 @@ from moodtally.operators import naive_bayes as NB
 from moodtally.operators import posts as P
 from moodtally.plans import feed, training
 from moodtally.session import run_dir, write_table
+from moodtally.sources import models
 from moodtally.sources import tally_store as TS
 
 
@@ -91,20 +92,21 @@ def promote_retrained_model(spark: SparkSession, data_dir: str, register: str |
     """Compare the model in use with one retrained on the later additions, on
     the test rows of both, and switch to the new one if it is no worse.
 
-    A switch adds the new model's path to the table ``register``, whose latest
-    row names the model in use; the previous model is kept.
+    A switch publishes the new model in the folder ``register``, where running
+    jobs look for it; the models before it are kept.  If the register has a
+    model, that is the one in use.
     """
+    register = register or run_dir(spark, "model-register")
     training.load_or_train(spark, data_dir)
-    paths = {"current": training.model_path_for(spark, data_dir), "candidate": _retrained(spark, data_dir)}
+    current = models.current(spark, register) or training.model_path_for(spark, data_dir)
+    fitted = {"current": NB.load(current), "candidate": NB.load(_retrained(spark, data_dir))}
     test = training.combined_corpus(spark, data_dir).where(F.col("split") == "test")
     # One row of two figures for each model.
-    found = {name: M.weighted_f1(NB.score(NB.load(path), test)).first() for name, path in paths.items()}
+    found = {name: M.weighted_f1(NB.score(model, test)).first() for name, model in fitted.items()}
     f1 = {name: row.weighted_f1 for name, row in found.items()}
     better = f1["candidate"] is not None and round(f1["candidate"], 6) >= round(f1["current"], 6)
     if better:
-        switch = spark.createDataFrame([(paths["candidate"],)], "path string")
-        switched = switch.withColumn("since", F.current_timestamp()).coalesce(1)
-        switched.write.mode("append").parquet(register or run_dir(spark, "model-in-use"))
+        models.publish(spark, register, fitted["candidate"])
     rows = [(name, row.n_test, row.weighted_f1, (name == "candidate") == better) for name, row in found.items()]
     return spark.createDataFrame(rows, "model string, n_test bigint, weighted_f1 double, in_use boolean")
 

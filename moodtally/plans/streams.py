@@ -19,6 +19,7 @@ from moodtally.operators import posts as P
 from moodtally.operators import tally as TL
 from moodtally.plans import feed, training
 from moodtally.session import modified_at, run_dir, stable_dir
+from moodtally.sources import models
 from moodtally.sources import tally_store as TS
 from moodtally.sources.lines import read_lines
 from moodtally.sources.tables import read_table, stream_table, table_path
@@ -75,13 +76,16 @@ def start_monitoring(
     tally_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    register: str | None = None,
 ) -> J.Run:
     """Start monitoring the feed for one key and typed query; returns at once.
 
     The key and query are data: they are tokenized by Spark and never run or
-    read as a command.
+    read as a command.  A model that has to be trained first is trained by the
+    job.  With the folder ``register`` the job always uses the newest model
+    there (see ``moodtally.sources.models``).
     """
-    model = training.load_or_train(spark, data_dir)
+    model = models.in_use(spark, lambda: training.load_or_train(spark, data_dir), register)
     request = spark.createDataFrame([(key, query)], "key string, query string")
     # One request: the index holds at most that query's tokens.
     index = P.term_index(P.subscription_terms(request), check_size=False)
@@ -168,15 +172,19 @@ def key_window_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly per-key class counts by posting time, each status once, late ones dropped (streaming)."""
-    model = training.load_or_train(spark, data_dir)
-    index = subscription_index(spark, data_dir)
     base = run_dir(spark, "event-time")
-    run = J.start_batch_counts(
+    horizon = 3600
+    start = lambda: J.start_event_time_counts(
         _stream(spark, data_dir, "statuses"),
-        lambda batch: J.event_time_matches(batch, index, model),
-        f"{base}/out",
+        subscription_index(spark, data_dir),
+        training.load_or_train(spark, data_dir),
+        base,
         f"{base}/checkpoint",
+        horizon,
     ).wait()
+    # The table has an end: a tick far behind it makes the job give out what it still holds.
+    J.tick(spark, start(), base, 4 * horizon)
+    run = start()
     return J.event_time_counts(read_partitions(spark, run.output, J.EVENT_SCHEMA, run.session_id))
 
 

@@ -132,7 +132,7 @@ def session_for(checkpoint: str) -> str:
 def start_monitor(
     statuses: DataFrame,
     index: DataFrame,
-    model: PipelineModel,
+    model: PipelineModel | Callable[[], tuple[str, PipelineModel]],
     tally_path: str,
     checkpoint: str,
     session_id: str | None = None,
@@ -142,19 +142,21 @@ def start_monitor(
     """Keyed monitoring: route, classify and tally each micro-batch.
 
     Each batch's (key, predicted_sentiment, n) goes to its own tally
-    partition, so a replayed batch overwrites itself.  ``after_write`` (if
+    partition, so a replayed batch overwrites itself.  ``model`` may be a
+    function that names and returns the model in use: it is asked before every
+    batch, so that a running job takes up a new model, and the name stands in
+    the column ``model`` of what the batch writes.  ``after_write`` (if
     given) is called with the batch id once a batch's tally is written, for
     example to publish progress.
     """
-    session_id = session_id or session_for(checkpoint)
-    scored = routed_scored(statuses, index, model)
 
     def counts(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("key", "predicted_sentiment").agg(F.count(F.lit(1)).alias("n"))
+        name, current = model() if callable(model) else (None, model)
+        scored = routed_scored(batch, index, current)
+        counted = scored.groupBy("key", "predicted_sentiment").agg(F.count(F.lit(1)).alias("n"))
+        return counted.withColumn("model", F.lit(name).cast("string"))
 
-    writer = BatchPartitionWriter(tally_path, session_id, counts, after_write)
-    query = _start(scored.writeStream.foreachBatch(writer), checkpoint, trigger)
-    return Run(query, tally_path, checkpoint, session_id)
+    return start_batch_counts(statuses, counts, tally_path, checkpoint, session_id, trigger, after_write)
 
 
 TALLY_SCHEMA = "key string, predicted_sentiment string, n bigint"
@@ -371,37 +373,79 @@ def start_status_dedup(
 
 
 EVENT_SCHEMA = "status_id bigint, received_at timestamp, created_at timestamp, key string, predicted_sentiment string"
+TICK = "received_at timestamp"
 
 
-def event_time_matches(
-    statuses: DataFrame, index: DataFrame, model: PipelineModel, allowed_lateness_seconds: int = 3600
-) -> DataFrame:
-    """What a batch adds to ``event_time_counts``: narrow rows, no texts.
+def first_in_session(statuses: DataFrame, ticks: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
+    """The first delivery of each status, given out once no other one is to come.
 
-    One row per delivery, matching key and class, and one without a key per
-    status for its first delivery.  Deliveries that come more than
-    ``allowed_lateness_seconds`` after posting are left out.
+    Spark keeps a status until ``horizon_seconds`` after its last delivery and
+    then forgets it.  The watermark is on the arrival time, as senders' clocks
+    can be wrong; deliveries may come out of order by as much.  ``ticks``
+    (``received_at``) tells the time where no status does, such as at night or at
+    the end of a table.
     """
-    on_time = statuses.where(P.delay_seconds("received_at", "created_at") <= allowed_lateness_seconds)
-    matched = routed_scored(on_time, index, model).select(
-        "status_id", "received_at", "created_at", "key", "predicted_sentiment"
-    )
-    firsts = on_time.groupBy("status_id").agg(F.min("received_at").alias("received_at"))
-    return matched.distinct().unionByName(firsts, allowMissingColumns=True)
+    horizon = f"{horizon_seconds} seconds"
+    posts = statuses.select("status_id", "received_at", F.struct("created_at", "text", "extended_tweet", "user").alias("rest"), F.lit(False).alias("tick"))
+    rows = posts.unionByName(ticks.select("received_at", F.lit(True).alias("tick")), allowMissingColumns=True)
+    first = F.min_by(F.struct("received_at", "rest", "tick"), "received_at").alias("first")
+    kept = rows.withWatermark("received_at", horizon).groupBy(F.session_window("received_at", horizon), "status_id").agg(first)
+    # Ticks have no id.  A filter on what is grouped would drop them before they move the watermark.
+    return kept.where("not first.tick").select("status_id", "first.received_at", "first.rest.*")
+
+
+def event_time_matches(firsts: DataFrame, index: DataFrame, model: PipelineModel) -> DataFrame:
+    """What a batch of first deliveries adds to ``event_time_counts``: narrow rows, no texts.
+
+    One row per delivery and matching key, and one without a key per delivery.
+    """
+    columns = ["status_id", "received_at", "created_at"]
+    matched = routed_scored(firsts, index, model).select(*columns, "key", "predicted_sentiment")
+    return matched.unionByName(firsts.select(*columns), allowMissingColumns=True)
+
 
+def event_time_counts(matches: DataFrame, allowed_lateness_seconds: int = 3600) -> DataFrame:
+    """Hourly per-key class counts by posting time, each status once, by its first delivery.
 
-def event_time_counts(matches: DataFrame) -> DataFrame:
-    """Hourly per-key class counts by posting time, each status once, by its first delivery."""
+    A status whose first delivery came more than ``allowed_lateness_seconds``
+    after posting doesn't count, even if it was delivered again.
+    """
     first = matches.groupBy(F.col("status_id").alias("id")).agg(F.min("received_at").alias("at"))
-    once = matches.where("key is not null").join(
-        first, F.col("status_id").eqNullSafe(F.col("id")) & (F.col("received_at") == F.col("at"))
-    )
+    once = matches.where(F.col("key").isNotNull() & (P.delay_seconds("received_at", "created_at") <= allowed_lateness_seconds))
+    once = once.join(first, F.col("status_id").eqNullSafe(F.col("id")) & (F.col("received_at") == F.col("at")))
     once = once.dropDuplicates(["status_id", "key"])
     return with_window(once, "created_at", "1 hour").groupBy("key", "window", "predicted_sentiment").agg(
         F.count(F.lit(1)).alias("n")
     ).select("key", *_window_cols(), "predicted_sentiment", "n")
 
 
+def start_event_time_counts(
+    statuses: DataFrame,
+    index: DataFrame,
+    model: PipelineModel,
+    path: str,
+    checkpoint: str,
+    horizon_seconds: int = 3600,
+    trigger: dict | None = None,
+) -> Run:
+    """Write what ``event_time_counts`` adds up to ``path``/matches; reads ticks from ``path``/ticks."""
+    spark = statuses.sparkSession
+    if not exists(spark, f"{path}/ticks"):
+        spark.createDataFrame([], TICK).write.parquet(f"{path}/ticks")
+    ticks = spark.readStream.schema(TICK).parquet(f"{path}/ticks")
+    firsts = first_in_session(statuses, ticks, horizon_seconds)
+    count = lambda batch: event_time_matches(batch, index, model)
+    return start_batch_counts(firsts, count, f"{path}/matches", checkpoint, trigger=trigger)
+
+
+def tick(spark: SparkSession, run: Run, path: str, seconds: int) -> None:
+    """Tell the job of ``run`` that so many seconds have passed since the last arrival that it saw."""
+    marks = [p["eventTime"]["max"] for p in run.query.recentProgress if "max" in p.get("eventTime", {})]
+    if marks:
+        now = F.to_timestamp(F.lit(max(marks))) + F.make_dt_interval(secs=F.lit(seconds))
+        spark.range(1).select(now.alias("received_at")).coalesce(1).write.mode("append").parquet(f"{path}/ticks")
+
+
 # ---------------------------------------------------------------- bounded runs
 
 

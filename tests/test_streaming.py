@@ -195,7 +195,8 @@ def test_status_dedup_keeps_first_delivery(spark, scratch):
     assert rows == [(1, 5.0), (2, 11.0), (3, 301.0)]
 
 
-def test_event_time_counts_use_the_lateness_rule(spark, scratch, index, model):
+@pytest.mark.parametrize("files_at_once", [1, 9])
+def test_event_time_counts_use_the_first_delivery(spark, scratch, index, model, files_at_once):
     folder = f"{scratch}/feed"
     write_batches(
         spark, folder, STATUS_SCHEMA,
@@ -203,16 +204,50 @@ def test_event_time_counts_use_the_lateness_rule(spark, scratch, index, model):
             # A sender's clock a day ahead must not cost later statuses their place.
             [status(9, "nothing", 9, recv=90, created=86_400)],
             [status(1, "spark good", 1, recv=100, created=50), status(2, "spark bad", 2, recv=4000, created=200)],
-            [status(1, "spark good", 1, recv=200, created=50), status(3, "rain", 3, recv=4100, created=3700)],
+            [status(1, "spark bad", 1, recv=900, created=50), status(3, "rain", 3, recv=4100, created=3700)],
+            # First delivered too late, and then again as if it were new.
+            [status(4, "rain", 4, recv=20_000, created=9_000), status(4, "rain", 4, recv=20_010, created=20_000)],
+            [status(5, "rain good", 5, recv=50_000, created=50_000)],
         ],
     )
-    feed = stream_folder(spark, folder, "statuses", max_files_per_trigger=1)
-    matches = lambda batch: J.event_time_matches(batch, index, model)
-    run = J.start_batch_counts(feed, matches, f"{scratch}/out", f"{scratch}/ck").wait()
+
+    def start():
+        feed = stream_folder(spark, folder, "statuses", max_files_per_trigger=files_at_once)
+        return J.start_event_time_counts(feed, index, model, f"{scratch}/out", f"{scratch}/ck").wait()
+
+    J.tick(spark, start(), f"{scratch}/out", 4 * 3600)
+    run = start()
+    held = [p["stateOperators"][0]["numRowsTotal"] for p in run.query.recentProgress if p["stateOperators"]]
+    assert held[-1] <= 2  # the others are forgotten
     rows = J.event_time_counts(read_partitions(spark, run.output, J.EVENT_SCHEMA))
     got = sorted((r.key, (r.window_start - T0).total_seconds(), r.predicted_sentiment, r.n) for r in rows.collect())
-    # status 2 arrived more than an hour after it was posted; status 1 counts once.
-    assert got == [("k1", 0.0, "love", 1), ("k1", 3600.0, "hate", 1), ("k2", 3600.0, "hate", 1)]
+    # Status 2 arrived more than an hour after it was posted; status 1 counts once.
+    assert got == [
+        ("k1", 0.0, "love", 1), ("k1", 3600.0, "hate", 1), ("k1", 46_800.0, "love", 1), ("k2", 3600.0, "hate", 1), ("k2", 46_800.0, "love", 1)
+    ]
+
+
+def test_a_running_job_takes_up_a_new_model(spark, scratch, index, model):
+    from moodtally.sources import models
+
+    register, folder = f"{scratch}/register", f"{scratch}/feed"
+    swapped = spark.createDataFrame([("good", "hate"), ("bad", "love")], "content string, sentiment string")
+    swapped = NB.fit(swapped, min_df=1).model
+    write_batches(spark, folder, STATUS_SCHEMA, FEED[:2])
+
+    def promote(batch_id):
+        if batch_id == 0:
+            models.publish(spark, register, swapped)
+
+    J.start_monitor(
+        stream_folder(spark, folder, "statuses", max_files_per_trigger=1),
+        index, models.in_use(spark, lambda: model, register), f"{scratch}/tally", f"{scratch}/ck", "s", after_write=promote,
+    ).wait()
+    rows = read_partitions(spark, f"{scratch}/tally", f"{J.TALLY_SCHEMA}, model string", "s").collect()
+    new = models.current(spark, register).rsplit("/", 1)[1]
+    assert {(r.batch_id, r.model) for r in rows} == {(0, "first"), (1, new)}
+    # The same post, "bad rain", in both batches.
+    assert {(r.batch_id, r.predicted_sentiment) for r in rows if r.key == "k2"} == {(0, "hate"), (1, "love")}
 
 
 def test_window_state_resumes_after_a_stop(spark, scratch):
