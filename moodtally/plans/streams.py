@@ -20,6 +20,7 @@ from moodtally.operators import tally as TL
 from moodtally.plans import feed, training
 from moodtally.session import modified_at, run_dir, stable_dir
 from moodtally.sources import models
+from moodtally.sources import tally_history as TH
 from moodtally.sources import tally_store as TS
 from moodtally.sources.lines import read_lines
 from moodtally.sources.tables import read_table, stream_table, table_path
@@ -342,6 +343,15 @@ def tally_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.read_current(spark, root).select("key", "sentiment", "n")
 
 
+def tally_store_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each finished session added to the stored tallies, as a version of its own, and the totals after it."""
+    root = run_dir(spark, "tally-history")
+    TH.write_base(spark, root, TL.stored_tallies(feed.tally_store(spark, data_dir)))
+    finished = read_table(spark, data_dir, "tally_sessions").where("ended_at is not null")
+    TH.fold(spark, root, finished, TL.without_replays(read_table(spark, data_dir, "tally_batches")))
+    return TH.changes(spark, root)
+
+
 def tally_lookup_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested key's stored tally as one JSON object ({} if none).
 

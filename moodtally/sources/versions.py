@@ -39,18 +39,29 @@ def announce(spark: SparkSession, root: str, number: int, version: str) -> None:
     out.close()
 
 
+def _named(fs, marker) -> str:
+    stream = fs.open(marker)
+    version = stream.readLine()
+    stream.close()
+    return version
+
+
+def published(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Number and path of every published version, in order."""
+    markers, fs = _fs(spark, f"{root}/{MARKERS}")
+    # A marker without a name in it is still being written.
+    found = [s.getPath() for s in fs.listStatus(markers) if s.getLen()] if fs.exists(markers) else []
+    return sorted((int(m.getName()), f"{root}/{_named(fs, m)}") for m in found)
+
+
 def newest(spark: SparkSession, root: str) -> tuple[int, str | None]:
     """Number and path of the newest published version, or 0 and None."""
     markers, fs = _fs(spark, f"{root}/{MARKERS}")
-    # A marker without a name in it is still being written.
     found = [s.getPath() for s in fs.listStatus(markers) if s.getLen()] if fs.exists(markers) else []
     if not found:
         return 0, None
     last = max(found, key=lambda path: path.getName())
-    stream = fs.open(last)
-    version = stream.readLine()
-    stream.close()
-    return int(last.getName()), f"{root}/{version}"
+    return int(last.getName()), f"{root}/{_named(fs, last)}"
 
 
 def replace(spark: SparkSession, root: str, write: Callable[[str, str | None], None]) -> str:

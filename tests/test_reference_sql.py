@@ -50,7 +50,7 @@ ODD_NAMES = [
     "top_confident_per_class", "top_per_class_vector_order", "predictions_for_class", "fit_vocabulary",
     "nb_term_likelihoods", "relay_status_lines", "classify_relayed_feed", "publish_window_counts",
     "tally_store_compaction", "key_sentiment_drivers", "window_sentiment_counts", "merge_session_into_store",
-    "monitor_live_subscriptions", "monitor_timed_sessions",
+    "monitor_live_subscriptions", "monitor_timed_sessions", "tally_store_versions",
 ]
 
 

@@ -233,7 +233,7 @@ def test_a_running_job_takes_up_a_new_model(spark, scratch, index, model):
     register, folder = f"{scratch}/register", f"{scratch}/feed"
     swapped = spark.createDataFrame([("good", "hate"), ("bad", "love")], "content string, sentiment string")
     swapped = NB.fit(swapped, min_df=1).model
-    write_batches(spark, folder, STATUS_SCHEMA, FEED[:2])
+    write_batches(spark, folder, STATUS_SCHEMA, [[status(i, "bad rain", 11, i)] for i in (1, 2)])
 
     def promote(batch_id):
         if batch_id == 0:
@@ -246,7 +246,6 @@ def test_a_running_job_takes_up_a_new_model(spark, scratch, index, model):
     rows = read_partitions(spark, f"{scratch}/tally", f"{J.TALLY_SCHEMA}, model string", "s").collect()
     new = models.current(spark, register).rsplit("/", 1)[1]
     assert {(r.batch_id, r.model) for r in rows} == {(0, "first"), (1, new)}
-    # The same post, "bad rain", in both batches.
     assert {(r.batch_id, r.predicted_sentiment) for r in rows if r.key == "k2"} == {(0, "hate"), (1, "love")}
 
 
