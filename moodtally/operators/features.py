@@ -38,10 +38,17 @@ def fit_vocabulary(
     """The ``size`` most frequent terms among those in at least ``min_df`` rows.
 
     Ranked by total count descending, then term ascending (code-point order).
+    """
+    return number_terms(term_stats(df, words_col), size, min_df)
+
+
+def number_terms(stats: DataFrame, size: int = 10000, min_df: int = 5) -> DataFrame:
+    """The vocabulary chosen from the counts of ``term_stats``.
+
     The top-``size`` selection is a bounded top-n, so the numbering window
     that follows sees at most ``size`` rows.
     """
-    stats = term_stats(df, words_col).where(F.col("doc_count") >= min_df)
+    stats = stats.where(F.col("doc_count") >= min_df)
     top = stats.orderBy(F.desc("total_count"), F.asc("term")).limit(size)
     order = Window.orderBy(F.desc("total_count"), F.asc("term"))
     return top.select(

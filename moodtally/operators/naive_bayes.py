@@ -29,12 +29,12 @@ from pyspark.ml.feature import (
     SQLTransformer,
     StringIndexerModel,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtally.functions.text import TOKEN_PATTERN
-from moodtally.operators.features import fit_vocabulary, index_labels
+from moodtally.operators.features import fit_vocabulary, index_labels, number_terms
 from moodtally.session import path_exists
 
 TEXT_COL = "content"
@@ -136,15 +136,7 @@ def fit(
             labels, inputCol="sentiment", outputCol="mt_label"
         )
         vectors = indexer.transform(counter.transform(tokens))
-        nb = NaiveBayes(
-            featuresCol=FEATURES,
-            labelCol="mt_label",
-            predictionCol=PREDICTION,
-            probabilityCol=PROBABILITY,
-            rawPredictionCol=RAW,
-            smoothing=smoothing,
-            modelType="multinomial",
-        ).fit(vectors)
+        nb = _estimator(smoothing).fit(vectors)
     finally:
         tokens.unpersist()
     decoder = IndexToString(inputCol=PREDICTION, outputCol=PREDICTED_NAME, labels=labels)
@@ -152,6 +144,53 @@ def fit(
     return FittedModel(model=model, vocabulary=vocabulary, label_index=label_index)
 
 
+def _estimator(smoothing: float) -> NaiveBayes:
+    return NaiveBayes(
+        featuresCol=FEATURES,
+        labelCol="mt_label",
+        predictionCol=PREDICTION,
+        probabilityCol=PROBABILITY,
+        rawPredictionCol=RAW,
+        smoothing=smoothing,
+        modelType="multinomial",
+    )
+
+
+def fit_counts(
+    rows: DataFrame, terms: DataFrame, vocab_size: int = 10000, min_df: int = 5, smoothing: float = 1.0
+) -> PipelineModel:
+    """The model that ``fit`` gives, from counts instead of training rows.
+
+    ``rows`` has the number ``n`` of training rows of each ``sentiment``;
+    ``terms`` has ``total_count`` and ``doc_count`` of each ``sentiment, term``.
+    """
+    totals = terms.groupBy("term").agg(F.sum("total_count").alias("total_count"), F.sum("doc_count").alias("doc_count"))
+    # Model-sized: at most vocab_size terms and one count per class.
+    vocabulary = number_terms(totals, vocab_size, min_df).orderBy("term_index").select("term", "term_index").collect()
+    if not vocabulary:
+        raise NoTerms("no term reaches the document-frequency threshold")
+    classes = rows.where("n > 0").orderBy(F.desc("n"), "sentiment").select("sentiment", "n").collect()
+    labels = [c.sentiment for c in classes]
+    names = F.array(*[F.struct(F.lit(c.sentiment).alias("sentiment"), F.lit(float(i)).alias("mt_label"), F.lit(c.n).alias("n")) for i, c in enumerate(classes)])
+    grid = rows.sparkSession.createDataFrame(vocabulary).select("term", "term_index", F.inline(names))
+    counted = grid.join(terms.select("sentiment", "term", "total_count"), ["sentiment", "term"], "left")
+    cell = F.struct("term_index", F.coalesce("total_count", F.lit(0)).cast("double").alias("count"))
+    sums = counted.groupBy("mt_label", "n").agg(F.array_sort(F.collect_list(cell))["count"].alias("sums"))
+    # A class is one row with all its counts, and one without any that stands for its other rows.
+    others = F.transform("sums", lambda _: F.lit(0.0))
+    parts = F.array(F.struct(F.col("sums"), F.lit(1.0).alias("weight")), F.struct(others.alias("sums"), (F.col("n") - 1.0).alias("weight")))
+    vectors = sums.select("mt_label", F.explode(parts).alias("p")).select("mt_label", "p.weight", array_to_vector("p.sums").alias(FEATURES))
+    nb = _estimator(smoothing).setWeightCol("weight").fit(vectors.where("weight > 0"))
+    return PipelineModel(
+        stages=[
+            SQLTransformer(statement=_TOKENIZE_SQL),
+            CountVectorizerModel.from_vocabulary([v.term for v in vocabulary], inputCol=WORDS, outputCol=FEATURES),
+            nb,
+            IndexToString(inputCol=PREDICTION, outputCol=PREDICTED_NAME, labels=labels),
+        ]
+    )
+
+
 def vectorize(df: DataFrame, vocabulary: list[str], words_col: str = "words", out: str = "features") -> DataFrame:
     """Raw term-count vectors over ``vocabulary`` (unknown terms ignored)."""
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol=words_col, outputCol=out)

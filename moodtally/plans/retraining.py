@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtally.operators import corpus as C
 from moodtally.operators import features as FE
 from moodtally.operators import metrics as M
 from moodtally.operators import naive_bayes as NB
@@ -19,6 +20,7 @@ from moodtally.plans import feed, training
 from moodtally.session import run_dir, write_table
 from moodtally.sources import models
 from moodtally.sources import tally_store as TS
+from moodtally.sources import training_counts
 
 
 FOLDS = 5
@@ -138,3 +140,29 @@ def retally_after_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     for side in ("n_before", "n_after"):
         TS.publish(spark, tallies.where(F.col(side) > 0).select("key", "sentiment", F.col(side).alias("n")), store)
     return tallies.withColumnRenamed("sentiment", "predicted_sentiment")
+
+
+def retrain_with_relabels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Correct the model with later labels, which replace a post's earlier ones.
+
+    Counts of the corpus are kept under ``root`` and changed by the additions
+    alone; the model is fitted from the counts.  Returns a summary in one row.
+    """
+    root = root or run_dir(spark, "training-counts")
+    later = C.assign_split(training.clean_additions(spark, data_dir), "tweet_id", training.SPLIT_SEED, training.TRAIN_PERCENT)
+    training_counts.take(spark, root, "corpus", training.split_corpus(spark, data_dir))
+    training_counts.take(spark, root, "additions", later)
+    model = training_counts.fit(spark, root, training.VOCAB_SIZE, training.MIN_DF, training.SMOOTHING)
+    f1 = M.weighted_f1(NB.score(model, training_counts.test_rows(spark, root)))
+    side = lambda name: F.coalesce(F.sum(F.when(F.col("split") == name, F.col("n"))), F.lit(0))
+    sizes = training_counts.label_counts(spark, root).agg(
+        F.sum("n").alias("n_clean"),
+        F.sum(F.col("n_taken") - F.col("n")).alias("n_withdrawn"),
+        side("train").alias("n_train"),
+        side("test").alias("n_test"),
+        F.lit(len(NB.model_vocabulary(model))).alias("vocabulary_size"),
+        F.array(*[F.lit(name) for name in NB.model_labels(model)]).alias("labels"),
+    )
+    return sizes.join(f1, "n_test").select(
+        "n_clean", "n_withdrawn", "n_train", "n_test", "vocabulary_size", "labels", "weighted_f1"
+    )

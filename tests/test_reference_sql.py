@@ -7,14 +7,14 @@ and repeated keys.
 import pytest
 
 import compare
-from moodtally.plans import feed, live, streams, training
+from moodtally.plans import feed, live, retraining, streams, training
 from moodtally.plans.reference_sql import available, reference_sql
 
 NAMES = available()
 
 
 def _job(name):
-    for module in (training, feed, streams, live):
+    for module in (training, retraining, feed, streams, live):
         if hasattr(module, name):
             return getattr(module, name)
     raise LookupError(name)
@@ -51,6 +51,7 @@ ODD_NAMES = [
     "nb_term_likelihoods", "relay_status_lines", "classify_relayed_feed", "publish_window_counts",
     "tally_store_compaction", "key_sentiment_drivers", "window_sentiment_counts", "merge_session_into_store",
     "monitor_live_subscriptions", "monitor_timed_sessions", "tally_store_versions",
+    "retrain_with_relabels",
 ]
 
 
