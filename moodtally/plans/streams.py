@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtally.functions.json import WINDOW_COUNT, window_count_record
+from moodtally.operators import naive_bayes as NB
 from moodtally.operators import posts as P
 from moodtally.operators import tally as TL
+from moodtally.operators.phrases import phrase_index
 from moodtally.plans import feed, training
 from moodtally.session import modified_at, run_dir, stable_dir
 from moodtally.sources import models
@@ -61,6 +63,16 @@ def monitor_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.session_tally(spark, run.output, run.session_id)
 
 
+def monitor_phrase_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key and predicted class: deliveries with all words of one of the
+    key's phrases, and how many hold them as typed."""
+    model = training.load_or_train(spark, data_dir)
+    index = phrase_index(read_table(spark, data_dir, "subscriptions"), NB.model_vocabulary(model))
+    base = run_dir(spark, "monitor-phrases")
+    run = J.start_phrase_monitor(_stream(spark, data_dir, "statuses"), index, model, f"{base}/tally", f"{base}/checkpoint").wait()
+    return J.summed_counts(spark, run, f"{J.TALLY_SCHEMA}, n_phrase bigint", ["n", "n_phrase"])
+
+
 def tally_batch_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-batch tally partitions a monitoring run wrote."""
     run = run_monitor(spark, data_dir)

@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodtally.functions.text import is_blank
+from moodtally.functions.text import is_blank, tokenize
 from moodtally.operators import naive_bayes as NB
 from moodtally.operators import posts as P
+from moodtally.operators.phrases import match_phrases
 from moodtally.streaming.sinks import (
     BatchPartitionWriter,
     exists,
@@ -191,6 +192,24 @@ def match_counts(spark: SparkSession, run: Run) -> DataFrame:
     )
 
 
+def start_phrase_monitor(
+    statuses: DataFrame, index: DataFrame, model: PipelineModel, tally_path: str, checkpoint: str, trigger: dict | None = None
+) -> Run:
+    """Monitoring by phrases (see ``operators.phrases``): per key and class ``n``
+    matching deliveries, ``n_phrase`` of them with a phrase as it was typed.
+
+    Each delivery is classified once, whatever the number of keys it matches.
+    """
+
+    def counts(batch: DataFrame) -> DataFrame:
+        posts = P.flatten_statuses(batch).select(tokenize("content").alias("tokens"))
+        scored = NB.score(model, posts, words_col="tokens")
+        found = match_phrases(scored, index, ["predicted_sentiment"]).groupBy("key", "predicted_sentiment")
+        return found.agg(F.count("*").alias("n"), F.count_if("is_phrase").alias("n_phrase"))
+
+    return start_batch_counts(statuses, counts, tally_path, checkpoint, trigger=trigger)
+
+
 def key_window_matches(statuses: DataFrame, index: DataFrame) -> DataFrame:
     """Matched deliveries per key in 20 s arrival windows sliding by 10 s."""
     routed = P.route(P.flatten_statuses(statuses), index, "content")
