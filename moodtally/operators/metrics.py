@@ -8,6 +8,7 @@ as an error instead of failing the job.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,3 +85,47 @@ def weighted_f1(
         F.coalesce(F.sum("support"), F.lit(0)).cast("bigint").alias("n_test"),
         (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("weighted_f1"),
     )
+
+
+RESAMPLES = 20_000
+
+
+def _weighted_f1(n: np.ndarray, true: np.ndarray, predicted: np.ndarray, classes: int) -> np.ndarray:
+    """``weighted_f1`` of every row of ``n``, which counts the pairs of ``true`` and ``predicted``."""
+    total = lambda keys, counts: counts @ (keys[:, None] == np.arange(classes))
+    support, said = total(true, n), total(predicted, n)
+    correct = total(true, n * (true == predicted))
+    # The harmonic mean of precision and recall is 2 * correct / (support + said).
+    f1 = 2 * correct / np.maximum(support + said, 1)
+    return (f1 * support).sum(axis=1) / n.sum(axis=1)
+
+
+def f1_gain(
+    scored: DataFrame,
+    before: str = "before",
+    after: str = "after",
+    true_col: str = "sentiment",
+    confidence: float = 0.95,
+    resamples: int = RESAMPLES,
+) -> tuple[int, float | None, float | None, float | None, float | None]:
+    """How much better the prediction ``after`` is than ``before``, and how sure that is.
+
+    Returns the number of rows, both weighted F1, and the bounds that hold the
+    gain of ``confidence`` of all resamples of the rows (bootstrap; None
+    without rows).  Rows of equal labels are alike, so a resample is a draw from
+    their counts, and its cost doesn't grow with the rows.
+    """
+    # At most the number of classes cubed.
+    groups = scored.groupBy(true_col, before, after).agg(F.count("*").alias("n")).orderBy(true_col, before, after).collect()
+    if not groups:
+        return 0, None, None, None, None
+    names = {name: i for i, name in enumerate(sorted({name for g in groups for name in g[:3]}))}
+    true, old, new = (np.array([names[g[i]] for g in groups]) for i in range(3))
+    n = np.array([g.n for g in groups])
+    f1 = lambda counts, predicted: _weighted_f1(counts, true, predicted, len(names))
+    random, gains = np.random.default_rng(0), []
+    for start in range(0, resamples, 1000):
+        drawn = random.multinomial(n.sum(), n / n.sum(), size=min(1000, resamples - start))
+        gains.append(f1(drawn, new) - f1(drawn, old))
+    low, high = np.quantile(np.concatenate(gains), [(1 - confidence) / 2, (1 + confidence) / 2])
+    return int(n.sum()), float(f1(n[None], old)[0]), float(f1(n[None], new)[0]), float(low), float(high)

@@ -113,6 +113,23 @@ def promote_retrained_model(spark: SparkSession, data_dir: str, register: str |
     return spark.createDataFrame(rows, "model string, n_test bigint, weighted_f1 double, in_use boolean")
 
 
+def promotion_significance(spark: SparkSession, data_dir: str, register: str | None = None) -> DataFrame:
+    """Whether the gain in F1 of a retrained model over the one in use is more than chance.
+
+    Compares the models of ``promote_retrained_model`` on the same rows, but
+    switches nothing.  ``low`` and ``high`` hold 95 % of the gains that other
+    test rows of this kind would show.
+    """
+    first = training.load_or_train(spark, data_dir)
+    current = models.current(spark, register) if register else None
+    test = training.combined_corpus(spark, data_dir).where(F.col("split") == "test").select("sentiment", "content")
+    old = NB.score(NB.load(current) if current else first, test).select("sentiment", "content", F.col("predicted_sentiment").alias("before"))
+    both = NB.score(NB.load(_retrained(spark, data_dir)), old).withColumnRenamed("predicted_sentiment", "after")
+    n_test, f1_current, f1_candidate, low, high = M.f1_gain(both)
+    row = (n_test, f1_current, f1_candidate, low, high, n_test > 0 and (low > 0 or high < 0))
+    return spark.createDataFrame([row], "n_test bigint, f1_current double, f1_candidate double, low double, high double, significant boolean")
+
+
 def retally_after_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and class: matched deliveries under the old model and under one
     retrained on the later additions.

@@ -19,6 +19,7 @@ from moodtally.operators import naive_bayes as NB
 from moodtally.operators import posts as P
 from moodtally.operators import tally as TL
 from moodtally.operators.phrases import phrase_index
+from moodtally.operators.sketches import frequent_items
 from moodtally.plans import feed, training
 from moodtally.session import modified_at, run_dir, stable_dir
 from moodtally.sources import models
@@ -73,6 +74,18 @@ def monitor_phrase_subscriptions(spark: SparkSession, data_dir: str) -> DataFram
     return J.summed_counts(spark, run, f"{J.TALLY_SCHEMA}, n_phrase bigint", ["n", "n_phrase"])
 
 
+def feed_vocabulary(spark: SparkSession, data_dir: str, share: float = 0.0001) -> DataFrame:
+    """Words that make up at least ``share`` of the feed, and whether the model's vocabulary has them.
+
+    Many frequent words that it lacks are a sign to retrain.
+    """
+    base = run_dir(spark, "feed-vocabulary")
+    run = J.start_term_sketches(_stream(spark, data_dir, "statuses"), f"{base}/out", f"{base}/checkpoint").wait()
+    known = training.fit_vocabulary(spark, data_dir).select("term", F.lit(True).alias("known"))
+    found = frequent_items(J.term_sketches(spark, run), share)
+    return found.join(F.broadcast(known), "term", "left").select("term", "n_est", F.coalesce("known", F.lit(False)).alias("known"))
+
+
 def tally_batch_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-batch tally partitions a monitoring run wrote."""
     run = run_monitor(spark, data_dir)

@@ -28,6 +28,7 @@ from moodtally.functions.text import is_blank, tokenize
 from moodtally.operators import naive_bayes as NB
 from moodtally.operators import posts as P
 from moodtally.operators.phrases import match_phrases
+from moodtally.operators.sketches import count_frequent
 from moodtally.streaming.sinks import (
     BatchPartitionWriter,
     exists,
@@ -210,6 +211,33 @@ def start_phrase_monitor(
     return start_batch_counts(statuses, counts, tally_path, checkpoint, trigger=trigger)
 
 
+FREQUENT_TERMS = (
+    "part bigint, total bigint, "
+    "state struct<sketch: binary, maxItemsTracked: int, itemDataType: string, itemDataTypeDDL: string>"
+)
+
+
+def start_term_sketches(statuses: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> Run:
+    """Count the frequent words of the feed in bounded memory.
+
+    Spark keeps the sketches (see ``operators.sketches``) as the stream's
+    state.  Each batch writes them as they are then, a few megabytes at most,
+    so a job that never ends should have a trigger of an hour rather than seconds.
+    """
+    session_id = session_for(checkpoint)
+    terms = P.flatten_statuses(statuses).select(F.explode(tokenize("content")).alias("term"))
+    writer = BatchPartitionWriter(output, session_id, lambda sketches: sketches)
+    stream = count_frequent(terms, "term").writeStream.outputMode("complete").foreachBatch(writer)
+    return Run(_start(stream, checkpoint, trigger), output, checkpoint, session_id)
+
+
+def term_sketches(spark: SparkSession, run: Run) -> DataFrame:
+    """The sketches as of the last batch."""
+    rows = read_partitions(spark, run.output, FREQUENT_TERMS, run.session_id)
+    last = rows.agg(F.max("batch_id").alias("last")).first().last
+    return rows.where(F.col("batch_id") == F.lit(last)).select("part", "state", "total")
+
+
 def key_window_matches(statuses: DataFrame, index: DataFrame) -> DataFrame:
     """Matched deliveries per key in 20 s arrival windows sliding by 10 s."""
     routed = P.route(P.flatten_statuses(statuses), index, "content")

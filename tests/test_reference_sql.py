@@ -51,7 +51,7 @@ ODD_NAMES = [
     "nb_term_likelihoods", "relay_status_lines", "classify_relayed_feed", "publish_window_counts",
     "tally_store_compaction", "key_sentiment_drivers", "window_sentiment_counts", "merge_session_into_store",
     "monitor_live_subscriptions", "monitor_timed_sessions", "tally_store_versions",
-    "retrain_with_relabels", "monitor_phrase_subscriptions",
+    "retrain_with_relabels", "monitor_phrase_subscriptions", "feed_vocabulary",
 ]
 
 
