@@ -4,12 +4,12 @@ Labelled posts come in portions.  A post's latest labels count: those of its
 rows with the greatest ``labelled_at``, repeats included.  Rows without
 ``labelled_at`` are older than all others.  Layout under ``root``::
 
-    rows/taken_as=<id>/bucket=<0 to 99>           the rows of one portion
+    rows/taken_as=<id>/part=<0 to 9>              the rows of one portion
     labels/taken_as=<id>, terms/taken_as=<id>     what it adds to the counts, or takes from them
     _published/<number>                           names the id of each portion taken
     models/                                       the register of models fitted from the counts
 
-Taking a portion reads only the earlier rows of its own posts, from the buckets
+Taking a portion reads only the earlier rows of its own posts, from the parts
 that these fall into.  Portions can come in any order, and one that is taken
 again, such as after a failure, changes nothing.
 """
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from moodtally.operators import naive_bayes as NB
 from moodtally.operators.joins import broadcast_if_small
 from moodtally.sources import models, versions
 
-ROWS = "tweet_id bigint, sentiment string, content string, labelled bigint, split string, bucket int"
+ROWS = "tweet_id bigint, sentiment string, content string, labelled bigint, split string, part int"
 LABELS = "portion string, split string, sentiment string, n_taken bigint, n bigint"
 TERMS = "sentiment string, term string, total_count bigint, doc_count bigint"
 
@@ -54,19 +55,23 @@ def _latest(rows: DataFrame) -> DataFrame:
 def _write_changes(spark: SparkSession, root: str, taken_as: str, portion: str) -> None:
     """Write how the rows of ``taken_as`` change the counts; a second attempt replaces the first."""
     new = spark.read.schema(ROWS).parquet(f"{root}/rows/taken_as={taken_as}")
-    buckets = [r.bucket for r in new.select("bucket").distinct().collect()]  # at most 100
+    parts = [r.part for r in new.select("part").distinct().collect()]  # at most ten
     ids = broadcast_if_small(new.select("tweet_id").distinct())
-    old = _read(spark, root, "rows", ROWS).where(F.col("bucket").isin(buckets)).join(ids, "tweet_id", "left_semi").select(*new.columns)
+    old = _read(spark, root, "rows", ROWS).where(F.col("part").isin(parts)).join(ids, "tweet_id", "left_semi").select(*new.columns)
     before = _latest(old).withColumn("weight", F.lit(-1))
-    changes = before.unionByName(_latest(old.unionByName(new)).withColumn("weight", F.lit(1))).withColumn("taken", F.lit(0))
-    labels = changes.unionByName(new.withColumn("weight", F.lit(0)).withColumn("taken", F.lit(1))).groupBy("split", "sentiment")
-    labels.agg(F.sum("taken").alias("n_taken"), F.sum("weight").cast("bigint").alias("n")).withColumn("portion", F.lit(portion)).write.mode(
-        "overwrite"
-    ).parquet(f"{root}/labels/taken_as={taken_as}")
-    train = changes.where("split = 'train'").select("sentiment", "weight", tokenize("content").alias("words"))
-    terms = FE.term_stats(train, "words", ("sentiment", "weight")).groupBy("sentiment", "term")
-    sums = [F.sum(F.col(c) * F.col("weight")).alias(c) for c in ("total_count", "doc_count")]
-    terms.agg(*sums).where("total_count != 0 or doc_count != 0").write.mode("overwrite").parquet(f"{root}/terms/taken_as={taken_as}")
+    changes = before.unionByName(_latest(old.unionByName(new)).withColumn("weight", F.lit(1))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        taken = new.withColumn("weight", F.lit(0)).withColumn("taken", F.lit(1))
+        labels = changes.withColumn("taken", F.lit(0)).unionByName(taken).groupBy(F.lit(portion).alias("portion"), "split", "sentiment")
+        labels = labels.agg(F.sum("taken").alias("n_taken"), F.sum("weight").cast("bigint").alias("n"))
+        labels.coalesce(1).write.mode("overwrite").parquet(f"{root}/labels/taken_as={taken_as}")
+        train = changes.where("split = 'train'").select("sentiment", "weight", tokenize("content").alias("words"))
+        terms = FE.term_stats(train, "words", ("sentiment", "weight")).groupBy("sentiment", "term")
+        sums = [F.sum(F.col(c) * F.col("weight")).alias(c) for c in ("total_count", "doc_count")]
+        changed = terms.agg(*sums).where("total_count != 0 or doc_count != 0")
+        changed.write.mode("overwrite").parquet(f"{root}/terms/taken_as={taken_as}")
+    finally:
+        changes.unpersist()
 
 
 def take(spark: SparkSession, root: str, portion: str, rows: DataFrame) -> bool:
@@ -77,9 +82,9 @@ def take(spark: SparkSession, root: str, portion: str, rows: DataFrame) -> bool:
     """
     labelled = F.coalesce(F.unix_micros("labelled_at"), F.lit(NEVER)) if "labelled_at" in rows.columns else F.lit(NEVER)
     taken_as = uuid.uuid4().hex
-    kept = rows.select("tweet_id", "sentiment", "content", labelled.alias("labelled"), "split", "bucket")
-    # Adaptive execution splits large buckets and joins small ones.
-    kept.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{root}/rows/taken_as={taken_as}")
+    kept = rows.select("tweet_id", "sentiment", "content", labelled.alias("labelled"), "split", F.floor(F.col("bucket") / 10).cast("int").alias("part"))
+    # Adaptive execution splits large parts and joins small ones.
+    kept.hint("rebalance", "part").write.partitionBy("part").parquet(f"{root}/rows/taken_as={taken_as}")
     for _ in range(versions.MERGE_ATTEMPTS):
         number, _ = versions.newest(spark, root)
         if not _read(spark, root, "labels", LABELS).where(F.col("portion") == portion).isEmpty():
