@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
 
 from moodtally.llm import (
@@ -109,6 +110,28 @@ def test_pieces_round_trip(docs):
     assert sorted(r.text for r in pieces.decode_documents(encoded, model).collect()) == sorted(t or "" for t in texts)
 
 
+def test_best_scored_pieces_equal_the_library(tmp_path):
+    random, letters = np.random.default_rng(11), "abcé" + pieces.SPACE
+    model = ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, True  # 1: unigram
+    model.normalizer_spec.remove_extra_whitespaces = False
+    add = lambda piece, score, kind: model.pieces.add(piece=piece, score=score, type=kind)
+    add("<unk>", 0, 2)
+    for b in range(256):
+        add(f"<0x{b:02X}>", 0, 6)
+    made = {"".join(random.choice([*letters], random.integers(1, 5))) for _ in range(120)}
+    for piece in sorted({"a", "b", pieces.SPACE, *(p for p in made if pieces.SPACE not in p[1:])}):
+        # Eighths add up exactly, so ties are ties in the library's shorter floats, too.
+        add(piece, -float(random.integers(8, 96)) / 8, 1)
+    path = tmp_path / "unigram.model"
+    path.write_bytes(model.SerializeToString())
+    library, own = SentencePieceProcessor(model_file=str(path)), pieces.PieceCodec(str(path), bpe=False)
+    texts = ["".join(random.choice([*"aabbcé xß"], random.integers(1, 40))) for _ in range(500)]
+    for text in ["", " ", "a", "ßß", "日本 a", "abc " * 2000, *texts]:
+        assert own.encode(text).tolist() == library.encode(text), text
+        assert own.decode(own.encode(text)) == text
+
+
 def test_vector_searches(spark):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(300, 12))
