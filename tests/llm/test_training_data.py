@@ -155,6 +155,20 @@ def test_vector_searches(spark):
     assert hits >= 0.9 * 5 * 15
 
 
+def test_inner_products_are_exact_for_large_and_empty_vectors(spark):
+    # Made-up vectors whose products lie far above 2**53 and differ in their last digits only.
+    big = 2.0**22
+    vectors = {0: [big, big, 1.0], **{i: [big, big, i / 256] for i in range(1, 30)}, 40: [-big, 0.0, 0.0], 41: [], 60: []}
+    table = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<double>")
+    got = {}
+    for r in inner_product.largest_products(table, table.filter("vec_id in (0, 40, 60)"), k=4).collect():
+        got[r.query_id, r["rank"]] = (r.vec_id, r.score)
+    whole = {i: [int(256 * x) for x in v] for i, v in vectors.items()}
+    for q in (0, 40, 60):
+        products = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:4]
+        assert [got[q, k + 1] for k in range(4)] == [(i, -p) for p, i in products]
+
+
 def test_queries_of_a_block_are_compared_in_groups(spark, monkeypatch):
     vectors = np.random.default_rng(6).normal(size=(200, 12))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
