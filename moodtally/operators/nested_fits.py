@@ -114,24 +114,31 @@ def predict_rounds(test: DataFrame, labels: DataFrame, likelihoods: DataFrame, l
     """
     from moodtally.operators.joins import is_small
 
+    # A test row meets every round and label.  All of that happens where the row
+    # is: rows are dealt out once, before their terms are counted.
+    parts = int(test.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     term_counts = (
-        test.select("rid", F.explode(words_col).alias("term"))
+        test.select("rid", words_col)
+        .repartition(parts, "rid")
+        .select("rid", F.explode(words_col).alias("term"))
         .groupBy("rid", "term")
         .agg(F.count(F.lit(1)).alias("x"))
     )
-    # The likelihood table is model-sized (rounds x labels x vocabulary).  When
-    # its checked size allows, it is broadcast, so a frequent term never piles
-    # up on one reducer; beyond that the shuffle join relies on adaptive skew
-    # splitting.
-    side = F.broadcast(likelihoods) if is_small(likelihoods) else likelihoods
+    # One row per round and term, with its likelihoods in label order.  When its
+    # checked size allows, this model-sized table is broadcast; beyond that the
+    # shuffle join relies on adaptive skew splitting.
+    cell = F.struct("label_index", "log_likelihood")
+    models = likelihoods.groupBy("round", "term").agg(F.array_sort(F.collect_list(cell))["log_likelihood"].alias("by_label"))
+    side = F.broadcast(models) if is_small(models) else models
     sums = (
         term_counts.join(side, "term")
-        .groupBy("rid", "round", "sentiment", "label_index")
+        .select("rid", "round", "x", F.posexplode("by_label").alias("label_index", "log_likelihood"))
+        .groupBy("rid", "round", "label_index")
         .agg(F.sum(F.col("x") * F.col("log_likelihood")).alias("s"))
     )
     # Priors and fallbacks: one row per round and class at most.
-    priors = labels.select("round", "sentiment", "log_prior")
-    raw = sums.join(F.broadcast(priors), ["round", "sentiment"]).select(
+    priors = labels.select("round", "sentiment", "label_index", "log_prior")
+    raw = sums.join(F.broadcast(priors), ["round", "label_index"]).select(
         "rid", "round", "sentiment", "label_index", (F.col("s") + F.col("log_prior")).alias("raw")
     )
     best = raw.groupBy("rid", "round").agg(
