@@ -9,6 +9,8 @@ tables and inside a streaming plan.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,19 +111,79 @@ def term_index(terms: DataFrame, check_size: bool = True) -> DataFrame:
     return broadcast_if_small(exploded) if check_size else F.broadcast(exploded)
 
 
-def route(posts: DataFrame, index: DataFrame, text_col: str = "content", keep_tokens: bool = False) -> DataFrame:
+# Keys with more terms than this are matched as a whole: n terms have 2**n - 1 subsets.
+SUBSET_TERMS = 6
+
+
+@dataclass
+class TermSets:
+    """Sets of subscription terms to count posts by, instead of by key.
+
+    The more subscriptions there are, the more of them a post matches; sets of
+    terms are far fewer and shared.  By inclusion and exclusion, the posts with
+    any term of a key are those with its single terms, less those with two of
+    them, plus those with three, and so on.  So posts are counted once per set
+    whose terms they all have, and ``per_key`` adds the counts up.
+
+    ``index`` is for ``route``, with the name of a set as ``key``; ``keys`` has
+    ``term_set, key, sign``.
+    """
+
+    index: DataFrame
+    keys: DataFrame
+
+    def per_key(self, counts: DataFrame, values: tuple[str, ...] = ("n",)) -> DataFrame:
+        """Counts per key from counts per set; other columns are grouped by."""
+        others = [c for c in counts.columns if c not in ("key", *values)]
+        rows = counts.withColumnRenamed("key", "term_set").join(self.keys, "term_set")
+        sums = [F.sum(F.col("sign") * F.col(v)).cast("bigint").alias(v) for v in values]
+        some = " or ".join(f"{v} <> 0" for v in values)
+        return rows.groupBy("key", *others).agg(*sums).where(some).select(*counts.columns)
+
+
+def term_sets(terms: DataFrame) -> TermSets:
+    """The sets for keys with their ``terms`` (see ``subscription_terms``)."""
+    few = terms.where(F.size("terms").between(1, SUBSET_TERMS))
+    subsets = F.expr(
+        "transform(sequence(1, cast(pow(2, size(terms)) as int) - 1), m -> filter(terms, (t, i) -> getbit(m, i) = 1))"
+    )
+    parts = few.select("key", F.explode(subsets).alias("terms")).select(
+        "key", "terms", F.when(F.size("terms") % 2 == 1, 1).otherwise(-1).alias("sign"), F.lit(True).alias("every")
+    )
+    many = terms.where(F.size("terms") > SUBSET_TERMS).select("key", "terms", F.lit(1).alias("sign"), F.lit(False).alias("every"))
+    # Tokens hold no spaces or commas, so names are unique.
+    name = F.when(F.col("every"), F.array_join("terms", " ")).otherwise(F.array_join("terms", ","))
+    named = parts.unionByName(many).withColumn("term_set", name)
+    sets = named.groupBy("term_set").agg(F.first("terms").alias("key_terms"), F.first("every").alias("every"))
+    rows = sets.select(F.explode("key_terms").alias("term"), F.col("term_set").alias("key"), "key_terms", "every")
+    # A set that must be there as a whole is looked up by the term that fewest sets have.
+    common = rows.groupBy("term").agg(F.count("*").alias("sets"))
+    rarest = rows.where("every").join(common, "term").groupBy("key").agg(F.min(F.struct("sets", "term"))["term"].alias("term"))
+    index = rows.join(rarest.withColumnRenamed("term", "rarest"), "key", "left").where("not every or term = rarest").drop("rarest")
+    return TermSets(broadcast_if_small(index), broadcast_if_small(named.select("term_set", "key", "sign")))
+
+
+def route(
+    posts: DataFrame, index: DataFrame, text_col: str = "content", keep_tokens: bool = False, words_col: str | None = None
+) -> DataFrame:
     """Pair each post row with every key one of whose terms is among its tokens.
 
     Each (post row, key) pair appears once: the match on the smallest shared
     term is kept.  Adds ``key`` (and ``tokens`` with ``keep_tokens``, for a
-    scorer that can reuse them); keeps all post columns.
+    scorer that can reuse them); keeps all post columns.  With the index of
+    ``TermSets``, ``key`` is a set, which may need all its terms.  Posts that
+    carry their tokens already have them in ``words_col``.
     """
-    tokens = tokenize(text_col)
+    tokens = F.col(words_col) if words_col else tokenize(text_col)
     with_tokens = posts.withColumn("_tokens", tokens)
     exploded = with_tokens.withColumn("term", F.explode(F.array_distinct("_tokens")))
     joined = exploded.join(index, "term")
     first_match = F.array_min(F.array_intersect(F.col("_tokens"), F.col("key_terms")))
-    routed = joined.where(F.col("term") == first_match).drop("term", "key_terms")
+    matches = F.col("term") == first_match
+    if "every" in index.columns:
+        whole = (F.size("key_terms") == 1) | (F.size(F.array_except("key_terms", "_tokens")) == 0)
+        matches = F.when(F.col("every"), whole).otherwise(matches)
+    routed = joined.where(matches).drop("term", "key_terms", "every")
     if keep_tokens:
         return routed.withColumnRenamed("_tokens", "tokens")
     return routed.drop("_tokens")

@@ -40,6 +40,11 @@ def subscription_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.term_index(P.subscription_terms(read_table(spark, data_dir, "subscriptions")))
 
 
+def subscription_sets(spark: SparkSession, data_dir: str) -> P.TermSets:
+    """The term sets of all subscriptions, for counting by sets instead of keys."""
+    return P.term_sets(P.subscription_terms(read_table(spark, data_dir, "subscriptions")))
+
+
 # ---------------------------------------------------------------- monitoring
 
 
@@ -50,7 +55,7 @@ def run_monitor(spark: SparkSession, data_dir: str, statuses: DataFrame | None =
     stream = statuses if statuses is not None else _stream(spark, data_dir, "statuses")
     run = J.start_monitor(
         stream,
-        index if index is not None else subscription_index(spark, data_dir),
+        index if index is not None else subscription_sets(spark, data_dir),
         model,
         f"{base}/tally",
         f"{base}/checkpoint",

@@ -118,9 +118,13 @@ def start_file_sink(
 # ---------------------------------------------------------------- monitoring
 
 
-def routed_scored(statuses: DataFrame, index: DataFrame, model: PipelineModel) -> DataFrame:
-    """Per delivery and matching key: the predicted class of the post."""
+def routed_scored(statuses: DataFrame, index: DataFrame | P.TermSets, model: PipelineModel) -> DataFrame:
+    """Per delivery and matching key (or term set): the predicted class of the post."""
     posts = P.flatten_statuses(statuses)
+    if isinstance(index, P.TermSets):
+        # Most posts have several sets, so each is classified once, before.
+        scored = NB.score(model, posts.withColumn("words", tokenize("content")).drop("content"), words_col="words")
+        return P.route(scored, index.index, words_col="words").drop("words")
     routed = P.route(posts, index, "content", keep_tokens=True)
     return NB.score(model, routed, "content", words_col="tokens").drop("tokens")
 
@@ -133,7 +137,7 @@ def session_for(checkpoint: str) -> str:
 
 def start_monitor(
     statuses: DataFrame,
-    index: DataFrame,
+    index: DataFrame | P.TermSets,
     model: PipelineModel | Callable[[], tuple[str, PipelineModel]],
     tally_path: str,
     checkpoint: str,
@@ -147,7 +151,9 @@ def start_monitor(
     partition, so a replayed batch overwrites itself.  ``model`` may be a
     function that names and returns the model in use: it is asked before every
     batch, so that a running job takes up a new model, and the name stands in
-    the column ``model`` of what the batch writes.  ``after_write`` (if
+    the column ``model`` of what the batch writes.  With ``TermSets`` as
+    ``index``, the work per post doesn't grow with the number of keys; for a few
+    keys a plain one is better, as only matches are classified.  ``after_write`` (if
     given) is called with the batch id once a batch's tally is written, for
     example to publish progress.
     """
@@ -156,6 +162,8 @@ def start_monitor(
         name, current = model() if callable(model) else (None, model)
         scored = routed_scored(batch, index, current)
         counted = scored.groupBy("key", "predicted_sentiment").agg(F.count(F.lit(1)).alias("n"))
+        if isinstance(index, P.TermSets):
+            counted = index.per_key(counted)
         return counted.withColumn("model", F.lit(name).cast("string"))
 
     return start_batch_counts(statuses, counts, tally_path, checkpoint, session_id, trigger, after_write)
@@ -247,7 +255,7 @@ def key_window_matches(statuses: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def key_class_windows(statuses: DataFrame, index: DataFrame, model: PipelineModel) -> DataFrame:
+def key_class_windows(statuses: DataFrame, index: DataFrame | P.TermSets, model: PipelineModel) -> DataFrame:
     """Per key and predicted class: matched deliveries in 20 s arrival
     windows sliding by 10 s (the live view of one subscription)."""
     scored = routed_scored(statuses, index, model)
@@ -441,7 +449,7 @@ def first_in_session(statuses: DataFrame, ticks: DataFrame, horizon_seconds: int
     return kept.where("not first.tick").select("status_id", "first.received_at", "first.rest.*")
 
 
-def event_time_matches(firsts: DataFrame, index: DataFrame, model: PipelineModel) -> DataFrame:
+def event_time_matches(firsts: DataFrame, index: DataFrame | P.TermSets, model: PipelineModel) -> DataFrame:
     """What a batch of first deliveries adds to ``event_time_counts``: narrow rows, no texts.
 
     One row per delivery and matching key, and one without a key per delivery.
@@ -468,7 +476,7 @@ def event_time_counts(matches: DataFrame, allowed_lateness_seconds: int = 3600)
 
 def start_event_time_counts(
     statuses: DataFrame,
-    index: DataFrame,
+    index: DataFrame | P.TermSets,
     model: PipelineModel,
     path: str,
     checkpoint: str,
