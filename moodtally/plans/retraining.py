@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtally.functions.text import tokenize
 from moodtally.operators import corpus as C
 from moodtally.operators import features as FE
 from moodtally.operators import metrics as M
@@ -139,11 +140,13 @@ def retally_after_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     old = training.load_or_train(spark, data_dir)
     new = NB.load(_retrained(spark, data_dir))
-    posts = feed.deliveries(spark, data_dir).select("content")
-    routed = P.route(posts, P.term_index(feed.subscription_terms(spark, data_dir)), keep_tokens=True)
-    before = NB.score(old, routed, words_col="tokens").select("key", "tokens", F.col("predicted_sentiment").alias("before"))
-    both = NB.score(new, before, words_col="tokens").select("key", "before", F.col("predicted_sentiment").alias("after"))
-    moves = write_table(spark, both.groupBy("key", "before", "after").agg(F.count("*").alias("n")), "class-moves")
+    posts = feed.deliveries(spark, data_dir).select(tokenize("content").alias("tokens"))
+    before = NB.score(old, posts, words_col="tokens").select("tokens", F.col("predicted_sentiment").alias("before"))
+    both = NB.score(new, before, words_col="tokens").select("tokens", "before", F.col("predicted_sentiment").alias("after"))
+    # Each delivery is classified once by each model, and counted by term sets.
+    sets = P.term_sets(feed.subscription_terms(spark, data_dir))
+    routed = P.route(both, sets.index, words_col="tokens").groupBy("key", "before", "after").agg(F.count("*").alias("n"))
+    moves = write_table(spark, sets.per_key(routed), "class-moves")
     sides = F.explode(
         F.array(
             F.struct(F.col("before").alias("sentiment"), F.col("n").alias("n_before"), F.lit(0).alias("n_after")),
