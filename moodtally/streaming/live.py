@@ -3,7 +3,7 @@
 Statuses and requests are two streams of one job.  Their own times alone decide
 which request a delivery counts for, however late either of them comes and
 however they fall into batches.  So what one stream brings is kept for the
-other: each batch appends its deliveries (time and tokens) and its requests to
+other: each batch appends its deliveries (time, tokens and class) and its requests to
 tables of its own, and is matched with what earlier batches left there:
 
 * new deliveries with all requests that are still open at their time;
@@ -27,7 +27,7 @@ from moodtally.streaming.jobs import DAY_MICROS, Run, _start, session_for
 from moodtally.streaming.sinks import read_partitions, write_batch_partition
 
 REQUEST = "key string, query string, requested_at timestamp"
-DELIVERY = "received_at timestamp, tokens array<string>"
+DELIVERY = "received_at timestamp, tokens array<string>, predicted_sentiment string"
 COUNTS = "key string, requested_at timestamp, predicted_sentiment string, n bigint"
 
 
@@ -92,10 +92,12 @@ class LiveWriter:
         return rows.where(F.col("batch_id") < batch_id).drop("session_id", "batch_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, batch = batch.sparkSession, batch.persist()
+        spark = batch.sparkSession
+        asked = batch.where("request is not null").select("request.*").persist()
+        # Classified once each, however many requests they match, now or later.
+        new = NB.score(self.model, batch.where("delivery is not null").select("delivery.*"), words_col="tokens")
+        new = new.select("received_at", "tokens", "predicted_sentiment").persist()
         try:
-            new = batch.where("delivery is not null").select("delivery.*")
-            asked = batch.where("request is not null").select("request.*")
             day = F.floor(F.unix_micros("received_at") / F.lit(DAY_MICROS)).cast("bigint")
             write_batch_partition(new.withColumn("day", day), f"{self.path}/deliveries", self.session_id, batch_id, between=("day",))
             write_batch_partition(asked, f"{self.path}/requests", self.session_id, batch_id)
@@ -115,11 +117,11 @@ class LiveWriter:
                 same = known.join(broadcast_if_small(asked.select("key").distinct()), "key", "left_semi")
                 late = broadcast_if_small(request_index(asked, same, self.ids, self.seconds))
                 found = found.unionByName(match(kept.drop("day").withColumn("kept", F.lit(True)), late, self.seconds))
-            scored = NB.score(self.model, found, words_col="tokens")
-            counts = scored.groupBy(*self.ids, "predicted_sentiment").agg(F.count("*").alias("n"))
+            counts = found.groupBy(*self.ids, "predicted_sentiment").agg(F.count("*").alias("n"))
             write_batch_partition(counts, f"{self.path}/tally", self.session_id, batch_id)
         finally:
-            batch.unpersist()
+            new.unpersist()
+            asked.unpersist()
 
 
 def start_live_monitor(

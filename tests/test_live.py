@@ -92,3 +92,10 @@ def test_a_batch_that_runs_again_changes_nothing(spark, scratch, model):
     tally = spark.read.parquet(f"{scratch}/tally").groupBy("key", "predicted_sentiment").agg(F.sum("n").alias("n"))
     assert {(r.key, r.predicted_sentiment): r.n for r in tally.collect()} == LIVE
 
+
+
+def test_deliveries_are_kept_with_their_class(spark, scratch, model):
+    rows = live.both_streams(spark.createDataFrame(STATUSES, STATUS_SCHEMA), spark.createDataFrame(REQUESTS, SUBSCRIPTIONS_SCHEMA))
+    live.LiveWriter(scratch, "s", model, ["key"], None)(rows, 0)
+    kept = spark.read.parquet(f"{scratch}/deliveries")
+    assert kept.where("predicted_sentiment is not null").count() == len(STATUSES)
