@@ -189,25 +189,29 @@ def key_window_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_window_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subscription key: predicted classes of matched deliveries in 20 s
-    arrival windows sliding by 10 s."""
+    arrival windows sliding by 10 s.
+
+    Batches write counts per term set.  They are dealt out by window before they
+    become counts per key, so that the many rows of keys are never shuffled.
+    """
     model = training.load_or_train(spark, data_dir)
-    index = subscription_index(spark, data_dir)
-    return _counts(
-        spark,
-        "key-class-windows",
-        _stream(spark, data_dir, "statuses"),
-        lambda batch: J.key_class_windows(batch, index, model),
-        f"key string, {_CLASS_WINDOW}",
-    )
+    sets = subscription_sets(spark, data_dir)
+    base = run_dir(spark, "key-class-windows")
+    count = lambda batch: J.key_class_windows(batch, sets, model)
+    run = J.start_batch_counts(_stream(spark, data_dir, "statuses"), count, f"{base}/out", f"{base}/checkpoint").wait()
+    rows = read_partitions(spark, run.output, f"key string, {_CLASS_WINDOW}", run.session_id).drop("session_id", "batch_id")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return sets.per_key(rows.repartition(parts, "window_start"))
 
 
 def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly per-key class counts by posting time, each status once, late ones dropped (streaming)."""
     base = run_dir(spark, "event-time")
     horizon = 3600
+    sets = subscription_sets(spark, data_dir)
     start = lambda: J.start_event_time_counts(
         _stream(spark, data_dir, "statuses"),
-        subscription_index(spark, data_dir),
+        sets,
         training.load_or_train(spark, data_dir),
         base,
         f"{base}/checkpoint",
