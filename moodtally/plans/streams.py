@@ -220,7 +220,7 @@ def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     # The table has an end: a tick far behind it makes the job give out what it still holds.
     J.tick(spark, start(), base, 4 * horizon)
     run = start()
-    return J.event_time_counts(read_partitions(spark, run.output, J.EVENT_SCHEMA, run.session_id))
+    return sets.per_key(J.event_time_counts(read_partitions(spark, run.output, J.EVENT_SCHEMA, run.session_id)))
 
 
 def dedup_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
