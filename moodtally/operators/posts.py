@@ -9,6 +9,7 @@ tables and inside a streaming plan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -115,6 +116,19 @@ def term_index(terms: DataFrame, check_size: bool = True) -> DataFrame:
 SUBSET_TERMS = 6
 
 
+@dataclass
+class SetIndex:
+    """What ``route`` needs to find the term sets of a post.
+
+    ``rows`` has ``lookup, key, key_terms, every``: a set that must be there as
+    a whole is looked up by its term or by its two rarest terms, so that a post
+    meets few sets in vain however many there are.  ``words`` are all terms.
+    """
+
+    rows: DataFrame
+    words: list[str]
+
+
 @dataclass
 class TermSets:
     """Sets of subscription terms to count posts by, instead of by key.
@@ -129,7 +143,7 @@ class TermSets:
     ``term_set, key, sign``.
     """
 
-    index: DataFrame
+    index: SetIndex
     keys: DataFrame
 
     def per_key(self, counts: DataFrame, values: tuple[str, ...] = ("n",)) -> DataFrame:
@@ -141,8 +155,12 @@ class TermSets:
         return rows.groupBy("key", *others).agg(*sums).where(some).select(*counts.columns)
 
 
-def term_sets(terms: DataFrame) -> TermSets:
-    """The sets for keys with their ``terms`` (see ``subscription_terms``)."""
+def term_sets(terms: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda table: table) -> TermSets:
+    """The sets for keys with their ``terms`` (see ``subscription_terms``).
+
+    Jobs that use them again and again, such as streams, can have their tables
+    stored by ``keep``, which returns the stored table.
+    """
     few = terms.where(F.size("terms").between(1, SUBSET_TERMS))
     subsets = F.expr(
         "transform(sequence(1, cast(pow(2, size(terms)) as int) - 1), m -> filter(terms, (t, i) -> getbit(m, i) = 1))"
@@ -155,16 +173,38 @@ def term_sets(terms: DataFrame) -> TermSets:
     name = F.when(F.col("every"), F.array_join("terms", " ")).otherwise(F.array_join("terms", ","))
     named = parts.unionByName(many).withColumn("term_set", name)
     sets = named.groupBy("term_set").agg(F.first("terms").alias("key_terms"), F.first("every").alias("every"))
-    rows = sets.select(F.explode("key_terms").alias("term"), F.col("term_set").alias("key"), "key_terms", "every")
-    # A set that must be there as a whole is looked up by the term that fewest sets have.
+    columns = [F.col("term_set").alias("key"), "key_terms", "every"]
+    rows = sets.select(F.explode("key_terms").alias("term"), *columns)
     common = rows.groupBy("term").agg(F.count("*").alias("sets"))
-    rarest = rows.where("every").join(common, "term").groupBy("key").agg(F.min(F.struct("sets", "term"))["term"].alias("term"))
-    index = rows.join(rarest.withColumnRenamed("term", "rarest"), "key", "left").where("not every or term = rarest").drop("rarest")
-    return TermSets(broadcast_if_small(index), broadcast_if_small(named.select("term_set", "key", "sign")))
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct("sets", "term"))), 1, 2)["term"]
+    whole = rows.where("every").join(common, "term").groupBy("key").agg(
+        F.array_join(F.array_sort(rarest), " ").alias("lookup"), F.first("key_terms").alias("key_terms")
+    )
+    index = whole.select("lookup", "key", "key_terms", F.lit(True).alias("every")).unionByName(
+        rows.where("not every").withColumnRenamed("term", "lookup")
+    )
+    # The subscribed words alone, like a vocabulary: tasks look each word of a post up in a hash set.
+    words = [r.term for r in common.select("term").collect()]
+    keys = named.select("term_set", "key", "sign")
+    return TermSets(SetIndex(broadcast_if_small(keep(index)), words), broadcast_if_small(keep(keys)))
+
+
+def subscribed_words(tokens, index: SetIndex):
+    """Column: the sorted distinct words of ``tokens`` that any term set has."""
+    return F.array_sort(F.array_distinct(F.filter(tokens, lambda t: t.isin(index.words))))
+
+
+def _route_to_sets(posts: DataFrame, index: SetIndex, tokens) -> DataFrame:
+    pairs = "transform(_words, (a, i) -> transform(slice(_words, i + 2, size(_words)), b -> concat(a, ' ', b)))"
+    found = posts.withColumn("_words", subscribed_words(tokens, index))
+    joined = found.withColumn("lookup", F.explode(F.expr(f"concat(_words, flatten({pairs}))"))).join(index.rows, "lookup")
+    whole = (F.size("key_terms") <= 2) | (F.size(F.array_except("key_terms", "_words")) == 0)
+    first_match = F.col("lookup") == F.array_min(F.array_intersect("_words", "key_terms"))
+    return joined.where(F.when(F.col("every"), whole).otherwise(first_match)).drop("lookup", "key_terms", "every", "_words")
 
 
 def route(
-    posts: DataFrame, index: DataFrame, text_col: str = "content", keep_tokens: bool = False, words_col: str | None = None
+    posts: DataFrame, index: DataFrame | SetIndex, text_col: str = "content", keep_tokens: bool = False, words_col: str | None = None
 ) -> DataFrame:
     """Pair each post row with every key one of whose terms is among its tokens.
 
@@ -175,15 +215,13 @@ def route(
     carry their tokens already have them in ``words_col``.
     """
     tokens = F.col(words_col) if words_col else tokenize(text_col)
+    if isinstance(index, SetIndex):
+        return _route_to_sets(posts.withColumn("tokens", tokens) if keep_tokens else posts, index, tokens)
     with_tokens = posts.withColumn("_tokens", tokens)
     exploded = with_tokens.withColumn("term", F.explode(F.array_distinct("_tokens")))
     joined = exploded.join(index, "term")
     first_match = F.array_min(F.array_intersect(F.col("_tokens"), F.col("key_terms")))
-    matches = F.col("term") == first_match
-    if "every" in index.columns:
-        whole = (F.size("key_terms") == 1) | (F.size(F.array_except("key_terms", "_tokens")) == 0)
-        matches = F.when(F.col("every"), whole).otherwise(matches)
-    routed = joined.where(matches).drop("term", "key_terms", "every")
+    routed = joined.where(F.col("term") == first_match).drop("term", "key_terms")
     if keep_tokens:
         return routed.withColumnRenamed("_tokens", "tokens")
     return routed.drop("_tokens")

@@ -19,7 +19,7 @@ from moodtally.operators import naive_bayes as NB
 from moodtally.operators import posts as P
 from moodtally.operators import sketches as SK
 from moodtally.operators import tally as TL
-from moodtally.operators.joins import broadcast_if_small, is_small
+from moodtally.operators.joins import is_small
 from moodtally.plans import training
 from moodtally.session import run_dir, write_table
 from moodtally.sources.kept_tables import upsert_authors, upsert_subscriptions
@@ -117,10 +117,9 @@ def subscription_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFram
     posts = deliveries(spark, data_dir).select("status_id", P.utc_date("created_at").alias("post_date"), "content")
     per_day = posts.groupBy("post_date").agg(F.countDistinct("status_id").alias("n_posts"))
     sets = P.term_sets(subscription_terms(spark, data_dir))
-    terms = broadcast_if_small(sets.index.select(F.explode("key_terms").alias("term")).distinct())
-    words = posts.select("status_id", "post_date", F.explode(F.array_distinct(tokenize("content"))).alias("term"))
+    words = posts.select("status_id", "post_date", F.explode(P.subscribed_words(tokenize("content"), sets.index)).alias("term"))
     # The subscribed words of a status, whichever of its deliveries has them.
-    found = words.join(terms, "term").groupBy("status_id", "post_date").agg(F.array_sort(F.collect_set("term")).alias("words"))
+    found = words.groupBy("status_id", "post_date").agg(F.array_sort(F.collect_set("term")).alias("words"))
     alike = found.groupBy("post_date", "words").agg(F.count(F.lit(1)).alias("n"))
     n_keys = sets.keys.groupBy(F.col("term_set").alias("key")).agg(F.sum("sign").alias("n_keys"))
     per_set = P.route(alike, sets.index, words_col="words").groupBy("post_date", "key").agg(F.sum("n").alias("n"))

@@ -21,7 +21,7 @@ from moodtally.operators import tally as TL
 from moodtally.operators.phrases import phrase_index
 from moodtally.operators.sketches import frequent_items
 from moodtally.plans import feed, training
-from moodtally.session import modified_at, run_dir, stable_dir
+from moodtally.session import modified_at, run_dir, stable_dir, write_table
 from moodtally.sources import models
 from moodtally.sources import tally_history as TH
 from moodtally.sources import tally_store as TS
@@ -42,7 +42,9 @@ def subscription_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_sets(spark: SparkSession, data_dir: str) -> P.TermSets:
     """The term sets of all subscriptions, for counting by sets instead of keys."""
-    return P.term_sets(P.subscription_terms(read_table(spark, data_dir, "subscriptions")))
+    terms = P.subscription_terms(read_table(spark, data_dir, "subscriptions"))
+    # Every batch reads them.
+    return P.term_sets(terms, keep=lambda table: write_table(spark, table, "term-sets"))
 
 
 # ---------------------------------------------------------------- monitoring

@@ -1,5 +1,6 @@
 """Counting posts by term sets instead of by key, on posts and keys made up for these tests."""
 
+import itertools
 import random
 
 from pyspark.sql import functions as F
@@ -29,3 +30,13 @@ def test_a_post_meets_no_more_term_sets_when_more_keys_ask_for_them(spark):
         routed = P.route(posts, sets.index)
         assert sorted(r.key for r in routed.collect()) == ["rain", "rain snow", "snow"]
         assert sets.per_key(routed.groupBy("key").agg(F.count("*").alias("n"))).where("n = 1").count() == n
+
+
+def test_a_post_looks_up_few_sets_in_vain(spark):
+    words = [f"w{i:02}" for i in range(12)]
+    queries = [(" ".join(three),) * 2 for three in itertools.combinations(words, 3)]
+    sets = P.term_sets(P.subscription_terms(spark.createDataFrame(queries, "key string, query string")))
+    met = sets.index.rows.groupBy("lookup").count()
+    # Each of the 220 sets of three stands under one of 66 pairs, beside the pair itself.
+    assert met.agg(F.max("count")).first()[0] <= 11
+    assert sets.index.rows.count() == 12 + 66 + 220
