@@ -71,6 +71,16 @@ def test_components_of_a_long_path(spark):
     assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
+def test_new_words_of_a_text_are_encoded_together(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    words, calls = packing.WordEncoder(path), []
+    encoded = words._encoded
+    monkeypatch.setattr(words, "_encoded", lambda texts: calls.extend(texts) or encoded(texts))
+    for text in (" ".join(f"né{i}x-{i}'ll\nĠ{i}" for i in range(500)), "one two\n three ", " x", ""):
+        assert words.encode(text).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(calls) < 12
+
+
 def test_packing_keeps_every_token(docs):
     encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
     rows = packing.pack(docs, length=256).toPandas()
