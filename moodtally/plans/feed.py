@@ -19,7 +19,7 @@ from moodtally.operators import naive_bayes as NB
 from moodtally.operators import posts as P
 from moodtally.operators import sketches as SK
 from moodtally.operators import tally as TL
-from moodtally.operators.joins import is_small
+from moodtally.operators.joins import broadcast_if_small, is_small
 from moodtally.plans import training
 from moodtally.session import run_dir, write_table
 from moodtally.sources.kept_tables import upsert_authors, upsert_subscriptions
@@ -372,6 +372,26 @@ def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return SK.top_terms(tokens, "term", 20, F.sum("weight"))
 
 
+def _possible_drivers(drives: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """``asked, predicted_sentiment, term``: all words that can be among the first ``k`` of a query, and few others.
+
+    ``drives`` has the ``drive`` of words in the posts with one term (``key``).
+    In the posts with any term of a query, a word's drive is at least that with
+    each single term and at most their sum.  So ``k`` words reach the ``k``-th
+    drive of the best term, and a word that does has its share of it with some term.
+    """
+    best = Window.partitionBy("key", "predicted_sentiment").orderBy(F.desc("drive"))
+    kth = drives.withColumn("at", F.row_number().over(best)).where(F.col("at") <= k)
+    kth = kth.groupBy("key", "predicted_sentiment").agg(F.when(F.count("*") == k, F.min("drive")).otherwise(0.0).alias("kth"))
+    terms = asked.select("asked", F.size("terms").alias("n_terms"), F.explode("terms").alias("key"))
+    reached = terms.join(kth, "key").groupBy("asked", "predicted_sentiment", "n_terms").agg(F.max("kth").alias("kth"))
+    # Drives are compared after rounding to 6 decimals.
+    least = reached.select("asked", "predicted_sentiment", (F.col("kth") / F.col("n_terms") - 1e-5).alias("least"))
+    bounds = broadcast_if_small(terms.join(least, "asked").select("asked", "key", "predicted_sentiment", "least"))
+    found = drives.join(bounds, ["key", "predicted_sentiment"]).where(F.col("drive") >= F.col("least"))
+    return found.select("asked", "predicted_sentiment", "term").distinct()
+
+
 def key_sentiment_drivers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per subscription key and predicted class, the ``k`` words that pushed
     the key's posts most towards the class.
@@ -380,30 +400,48 @@ def key_sentiment_drivers(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     than in the whole training text.
     """
     model = training.load_or_train(spark, data_dir)
-    posts = P.once_each(deliveries(spark, data_dir).select("status_id", "received_at", "content"))
-    routed = P.route(posts, P.term_index(subscription_terms(spark, data_dir)), keep_tokens=True)
-    scored = NB.score(model, routed, words_col="tokens")
     vocabulary = training.fit_vocabulary(spark, data_dir)
     everything = Window.partitionBy()
     overall = F.log((F.col("total_count") + 1) / (F.sum("total_count").over(everything) + F.count("*").over(everything)))
     likelihoods = training.nb_term_likelihoods(spark, data_dir).select(
         F.col("sentiment").alias("predicted_sentiment"), "term", "log_likelihood"
     )
-    # One row per class and term of the vocabulary, which has a fixed size.
+    # One row per class and term of the vocabulary, which has a fixed size.  The others push away from the class.
     pushes = likelihoods.join(F.broadcast(vocabulary.select("term", overall.alias("overall"))), "term").select(
         "predicted_sentiment", "term", (F.col("log_likelihood") - F.col("overall")).alias("push")
     )
+    pushes = F.broadcast(write_table(spark, pushes.where("push > 0"), "pushes"))
+
+    # Keys that ask for the same terms have the same words, so these are ranked once for all of them.
+    keys = subscription_terms(spark, data_dir).select("key", "terms", F.array_join("terms", " ").alias("asked"))
+    keys = write_table(spark, keys, "asked-terms")
+    sets = P.term_sets(keys.select(F.col("asked").alias("key"), "terms").distinct(), lambda table: write_table(spark, table, "term-sets"))
+    posts = P.once_each(deliveries(spark, data_dir).select("status_id", "received_at", "content"))
+    posts = posts.select("weight", tokenize("content").alias("tokens")).where(F.exists("tokens", lambda t: t.isin(sets.index.words)))
+    scored = NB.score(model, posts, words_col="tokens").select("weight", "tokens", "predicted_sentiment")
     counts = (
-        scored.select("key", "predicted_sentiment", F.explode("tokens").alias("term"), "weight")
-        .join(F.broadcast(vocabulary.select("term")), "term")
+        P.route(scored, sets.index, words_col="tokens")
+        .select("key", "predicted_sentiment", F.explode("tokens").alias("term"), "weight")
+        .join(pushes.select("predicted_sentiment", "term"), ["predicted_sentiment", "term"])
         .groupBy("key", "predicted_sentiment", "term")
         .agg(F.sum("weight").alias("n"))
     )
-    drives = counts.join(F.broadcast(pushes), ["predicted_sentiment", "term"]).withColumn("drive", F.col("n") * F.col("push"))
+    counts = write_table(spark, counts, "term-set-words")
+    drive = F.col("n") * F.col("push")
+    asked = keys.select("asked", "terms").distinct()
+    few = _possible_drivers(counts.join(pushes, ["predicted_sentiment", "term"]).withColumn("drive", drive), asked, k)
+    # All counts of these words, and those of long queries, which are counted as a whole.
+    parts = counts.withColumnRenamed("key", "term_set").join(sets.keys.withColumnRenamed("key", "asked"), "term_set")
+    long = F.size(F.split("asked", " ")) > P.SUBSET_TERMS
+    columns = ["asked", "predicted_sentiment", "term"]
+    parts = parts.where(long).unionByName(parts.where(~long).join(broadcast_if_small(few), columns, "left_semi").select(*parts.columns))
+    sums = parts.groupBy(*columns).agg(F.sum(F.col("sign") * F.col("n")).cast("bigint").alias("n"))
+    drives = sums.join(pushes, ["predicted_sentiment", "term"]).withColumn("drive", drive)
     rounded = F.round("drive", 6)
-    order = Window.partitionBy("key", "predicted_sentiment").orderBy(rounded.desc(), "term")
+    order = Window.partitionBy("asked", "predicted_sentiment").orderBy(rounded.desc(), "term")
     ranked = drives.where(rounded > 0).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("key", "predicted_sentiment", "rank", "term", "n", "drive")
+    found = ranked.join(broadcast_if_small(keys.select("key", "asked")), "asked")
+    return found.select("key", "predicted_sentiment", "rank", "term", "n", "drive")
 
 
 # ---------------------------------------------------------------- tallies

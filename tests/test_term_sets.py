@@ -2,10 +2,12 @@
 
 import itertools
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from moodtally.operators import posts as P
+from moodtally.plans import feed
 
 
 def test_counts_by_term_sets_equal_counts_by_key(spark):
@@ -40,3 +42,21 @@ def test_a_post_looks_up_few_sets_in_vain(spark):
     # Each of the 220 sets of three stands under one of 66 pairs, beside the pair itself.
     assert met.agg(F.max("count")).first()[0] <= 11
     assert sets.index.rows.count() == 12 + 66 + 220
+
+
+def test_few_words_can_be_first_of_a_query_and_none_is_missed(spark):
+    pick, terms, k = random.Random(5), "abcd", 3
+    # Words are met once or more in posts with some of the terms; rare ones are many.
+    posts = [(pick.sample(terms, pick.randrange(1, 4)), f"w{int(pick.paretovariate(0.7)) % 200}") for _ in range(2000)]
+    drive = lambda asked: Counter(w for has, w in posts if set(has) & set(asked))
+    drives = [(t, "joy", w, float(n)) for t in terms for w, n in drive(t).items()]
+    asked = [("".join(q), list(q)) for n in (1, 2, 3) for q in itertools.combinations(terms, n)]
+    found = feed._possible_drivers(
+        spark.createDataFrame(drives, "key string, predicted_sentiment string, term string, drive double"),
+        spark.createDataFrame(asked, "asked string, terms array<string>"), k,
+    ).collect()
+    for name, query in asked:
+        kept = {r.term for r in found if r.asked == name}
+        every = drive(query)
+        assert {w for w, n in every.items() if n >= sorted(every.values())[-k]} <= kept
+        assert len(kept) < len(every) / 2
